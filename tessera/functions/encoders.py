@@ -1,0 +1,76 @@
+"""Text encoders for review vectors.
+
+The default is the native hashed token vector (tessera.operators.text). A pretrained
+sentence encoder plugs in through `predict_batch_udf`: it is loaded once per Python
+worker and fed Arrow batches of texts, so the model never runs row by row.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+import numpy as np
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, FloatType
+
+from tessera.config import TEXT_VECTOR_DIM
+
+
+def encode_texts(
+    df: DataFrame,
+    id_col: str,
+    text_col: str,
+    encoder: Callable[[], Callable[[np.ndarray], np.ndarray]] | None = None,
+    dim: int = TEXT_VECTOR_DIM,
+    batch_size: int = 64,
+) -> DataFrame:
+    """(id, vector) per row. Null text is encoded as ''.
+
+    `encoder` is a zero-argument factory returning a function from an array of texts to
+    a (rows, dim) float array — the shape `predict_batch_udf` expects; it is called once
+    per worker. Without one, the hashed token vector is used.
+    """
+    if encoder is None:
+        from tessera.operators.text import text_features
+
+        out = text_features(df.select(id_col, text_col), None, id_col, text_col, None, "vector", dim)
+        return out.select(id_col, F.col("vector").cast("array<float>").alias("vector"))
+    from pyspark.ml.functions import predict_batch_udf
+
+    udf = predict_batch_udf(encoder, return_type=ArrayType(FloatType()), batch_size=batch_size)
+    return df.select(id_col, udf(F.coalesce(F.col(text_col), F.lit(""))).alias("vector"))
+
+
+def onnx_sentence_encoder(model_path: str, tokenizer_path: str, max_length: int = 256):
+    """Factory for a mean-pooled ONNX sentence encoder (e.g. an exported MiniLM).
+
+    Both files must be readable on every worker. Returns the factory expected by
+    `encode_texts`."""
+
+    def make():
+        import onnxruntime as ort
+        from tokenizers import Tokenizer
+
+        session = ort.InferenceSession(model_path)
+        tok = Tokenizer.from_file(tokenizer_path)
+        tok.enable_truncation(max_length)
+        tok.enable_padding()
+        input_names = {i.name for i in session.get_inputs()}
+
+        def predict(texts: np.ndarray) -> np.ndarray:
+            enc = tok.encode_batch([str(t) for t in texts])
+            ids = np.array([e.ids for e in enc], dtype=np.int64)
+            mask = np.array([e.attention_mask for e in enc], dtype=np.int64)
+            feeds = {"input_ids": ids, "attention_mask": mask}
+            if "token_type_ids" in input_names:
+                feeds["token_type_ids"] = np.zeros_like(ids)
+            hidden = session.run(None, feeds)[0]
+            summed = (hidden * mask[..., None]).sum(axis=1)
+            pooled = summed / np.clip(mask.sum(axis=1, keepdims=True), 1, None)
+            norm = np.linalg.norm(pooled, axis=1, keepdims=True)
+            return (pooled / np.clip(norm, 1e-12, None)).astype(np.float32)
+
+        return predict
+
+    return make
