@@ -38,6 +38,10 @@ def encode_texts(
         return out.select(id_col, F.col("vector").cast("array<float>").alias("vector"))
     from pyspark.ml.functions import predict_batch_udf
 
+    from tessera.session import ship_package
+
+    ship_package(df.sparkSession)
+
     udf = predict_batch_udf(encoder, return_type=ArrayType(FloatType()), batch_size=batch_size)
     return df.select(id_col, udf(F.coalesce(F.col(text_col), F.lit(""))).alias("vector"))
 

@@ -80,3 +80,96 @@ def tokenize_pii(spark: SparkSession, data_dir: str, secret: str = "test-secret"
     """Each account's e-mail replaced by a stable, secret-keyed token."""
     acc = read_table(spark, data_dir, "user_accounts")
     return acc.select(surrogate_id("id").alias("user_id"), email_token("email", secret).alias("email_token"))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables stating what the jobs above return.
+
+SESSIONIZE_SQL = """
+WITH ev AS (
+  SELECT DISTINCT ON (event_id) event_id, user_id, ts FROM user_events
+  WHERE user_id IS NOT NULL AND ts IS NOT NULL
+),
+g AS (
+  SELECT *, coalesce(epoch_us(ts) - epoch_us(lag(ts) OVER w), 0) AS gap_us
+  FROM ev WINDOW w AS (PARTITION BY user_id ORDER BY ts, event_id)
+)
+SELECT event_id, user_id, ts, gap_us / 60000000.0 AS gap_minutes,
+       CAST(sum(CASE WHEN gap_us > 1800000000 THEN 1 ELSE 0 END)
+            OVER (PARTITION BY user_id ORDER BY ts, event_id ROWS UNBOUNDED PRECEDING) AS BIGINT) AS session_index
+FROM g
+"""
+
+ACTIVITY_SPAN_SQL = """
+SELECT user_id, count(DISTINCT event_type) AS distinct_event_types, count(DISTINCT session_id) AS distinct_sessions,
+       min(ts) AS first_event_at, max(ts) AS last_event_at
+FROM user_events WHERE user_id IS NOT NULL GROUP BY user_id
+"""
+
+GIVEN_SESSION_DURATIONS_SQL = """
+WITH s AS (
+  SELECT user_id, session_id, epoch_us(max(ts)) - epoch_us(min(ts)) AS d
+  FROM user_events WHERE user_id IS NOT NULL AND session_id IS NOT NULL AND ts IS NOT NULL
+  GROUP BY user_id, session_id
+)
+SELECT user_id, count(*) AS sessions, avg(d) / 60000000.0 AS avg_session_minutes FROM s GROUP BY user_id
+"""
+
+ACCOUNT_AGE_DAYS_SQL = """
+SELECT substr(md5(CAST(id AS VARCHAR)), 1, 12) AS user_id,
+       CAST(trunc((epoch_us(TIMESTAMP '2024-07-01 00:00:00') - epoch_us(created_at)) / 86400000000.0) AS BIGINT) AS account_age_days
+FROM user_accounts
+"""
+
+SURROGATE_IDS_SQL = "SELECT id, substr(md5(CAST(id AS VARCHAR)), 1, 12) AS user_id FROM user_accounts"
+
+ENTITY_INDEX_SQL = """
+SELECT id, substr(md5(CAST(id AS VARCHAR)), 1, 12) AS user_id,
+       row_number() OVER (ORDER BY substr(md5(CAST(id AS VARCHAR)), 1, 12), id) - 1 AS position
+FROM user_accounts
+"""
+
+TOKENIZE_PII_SQL = r"""
+SELECT substr(md5(CAST(id AS VARCHAR)), 1, 12) AS user_id,
+       CASE WHEN email IS NULL THEN NULL
+            ELSE sha256('test-secret:' || lower(regexp_replace(email, '^\s+|\s+$', '', 'g'))) END AS email_token
+FROM user_accounts
+"""
+
+POINT_IN_TIME_FEATURES_SQL = """
+WITH labels AS (SELECT DISTINCT user_id, labeled_at, churned FROM churn_outcomes WHERE churned IS NOT NULL),
+ev AS (SELECT DISTINCT ON (event_id) * FROM user_events WHERE user_id IS NOT NULL AND ts IS NOT NULL)
+SELECT l.user_id, l.labeled_at, l.churned,
+       count(e.event_type) AS total_events,
+       count(*) FILTER (WHERE e.event_type = 'purchase') AS purchase_count,
+       CAST((epoch_us(l.labeled_at) - epoch_us(max(e.ts) FILTER (WHERE e.event_type IS NOT NULL))) // 86400000000 AS BIGINT) AS last_active_days
+FROM labels l LEFT JOIN ev e ON e.user_id = l.user_id AND e.ts <= l.labeled_at
+GROUP BY l.user_id, l.labeled_at, l.churned
+"""
+
+EVENT_METADATA_FEATURES_SQL = """
+WITH ev AS (
+  SELECT DISTINCT ON (event_id) user_id, event_type, metadata,
+         coalesce(CASE WHEN json_valid(metadata) THEN json_type(metadata) = 'OBJECT' END, false) AS valid
+  FROM user_events WHERE user_id IS NOT NULL
+),
+m AS (
+  SELECT *,
+    CASE WHEN valid THEN json_extract_string(metadata, '$.product_id') END AS product_id,
+    CASE WHEN valid THEN json_extract_string(metadata, '$.payment_method') END AS payment_method,
+    CASE WHEN valid AND json_type(metadata, '$.rating') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
+         THEN CAST(json_extract(metadata, '$.rating') AS DOUBLE) END AS rating
+  FROM ev
+),
+pm AS (
+  SELECT user_id, payment_method, count(*) AS n FROM m
+  WHERE valid AND event_type = 'purchase' AND payment_method IS NOT NULL GROUP BY ALL
+),
+top AS (SELECT user_id, arg_min(payment_method, (-n, payment_method)) AS top_payment_method FROM pm GROUP BY user_id)
+SELECT m.user_id,
+       count(DISTINCT product_id) AS distinct_products,
+       any_value(top.top_payment_method) AS top_payment_method,
+       avg(rating) FILTER (WHERE event_type = 'rating_given') AS avg_rating_given,
+       count(*) FILTER (WHERE metadata IS NOT NULL AND NOT valid) AS malformed_metadata
+FROM m LEFT JOIN top USING (user_id) GROUP BY m.user_id
+"""

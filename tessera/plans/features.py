@@ -12,7 +12,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.config import DEFAULT_ACCOUNT_AS_OF, dataset_path
+from tessera.config import DEFAULT_ACCOUNT_AS_OF, EVENT_TYPES, dataset_path
 from tessera.operators import materialize, profile, reviews, sessions
 from tessera.sources.tables import read_table, write_if_absent, write_table
 
@@ -155,8 +155,9 @@ def train_only_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile group whose age and income medians come from training users only."""
     from tessera.plans.models import split_frame
 
+    split = write_table(split_frame(spark, data_dir), dataset_path(spark, data_dir, "split"))
+    train_users = split.where(F.col("split") == "train").select("user_id")
     user_table = prepare_user_table(spark, data_dir)
-    train_users = split_frame(spark, data_dir).where(F.col("split") == "train").select("user_id")
     fitted = profile.ProfileImputer.fit(user_table.join(train_users, "user_id", "left_semi"))
     return fitted.transform(user_table)
 
@@ -164,3 +165,85 @@ def train_only_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vocabulary of each categorical profile column, in code-point order, with counts."""
     return profile.category_vocabulary(profile_frame(spark, data_dir))
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables (one view per table name) stating what the
+# jobs above return; the tests compare each job with its statement.
+
+_EVENT_VECTOR_SQL = ",\n".join(f"  count(*) FILTER (WHERE event_type = '{t}') AS event_vector_{t}" for t in EVENT_TYPES)
+
+PREPARE_USER_TABLE_SQL = """
+SELECT substr(md5(CAST(id AS VARCHAR)), 1, 12) AS user_id,
+       age, gender, region AS location,
+       CASE WHEN isnan(income) THEN NULL ELSE income END AS income,
+       education, loyalty_status,
+       CAST(trunc((epoch_us(TIMESTAMP '2024-07-01 00:00:00') - epoch_us(created_at)) / 86400000000.0) AS BIGINT) AS account_age_days,
+       coalesce(loyalty_status IN ('Gold', 'Silver'), false) AS premium,
+       device
+FROM user_accounts
+"""
+
+USER_PROFILE_FEATURES_SQL = f"""
+WITH t AS ({PREPARE_USER_TABLE_SQL}),
+m AS (SELECT median(CAST(age AS DOUBLE)) AS age_m, median(income) AS income_m FROM t)
+SELECT user_id,
+       coalesce(CAST(age AS DOUBLE), age_m) AS age,
+       coalesce(gender, 'Unknown') AS gender,
+       coalesce(location, 'Unknown') AS location,
+       coalesce(income, income_m) AS income,
+       coalesce(education, 'Unknown') AS education,
+       coalesce(loyalty_status, 'Unknown') AS loyalty_status,
+       coalesce(account_age_days, 0) AS account_age_days,
+       premium,
+       coalesce(device, 'Unknown') AS device
+FROM t, m
+"""
+
+_ACTIVITY_BASE_SQL = """
+WITH ev AS (SELECT DISTINCT ON (event_id) event_id, user_id, ts, event_type FROM user_events),
+anchor AS (SELECT max(ts) AS a FROM user_events),
+g AS (
+  SELECT *, lag(ts) OVER (PARTITION BY user_id ORDER BY ts ASC NULLS LAST, event_id) AS prev
+  FROM ev WHERE user_id IS NOT NULL
+)
+"""
+
+USER_ACTIVITY_FEATURES_SQL = _ACTIVITY_BASE_SQL + f"""
+, s AS (
+  SELECT *, CASE WHEN ts IS NULL OR prev IS NULL THEN 0
+                 ELSE ((epoch_us(ts) - epoch_us(prev)) // 1000000) % 86400 END AS secs
+  FROM g
+)
+SELECT user_id,
+  count(event_type) AS total_events,
+  count(*) FILTER (WHERE event_type = 'purchase') AS purchase_count,
+  count(*) FILTER (WHERE event_type = 'add_to_cart') AS add_to_cart_count,
+  1 + count(*) FILTER (WHERE secs > 1800) AS session_count,
+  sum(secs) / 60.0 / (1 + count(*) FILTER (WHERE secs > 1800)) AS avg_session_length,
+  coalesce(CAST((epoch_us(any_value(a)) - epoch_us(max(ts))) // 86400000000 AS BIGINT), 0) AS last_active_days,
+{_EVENT_VECTOR_SQL}
+FROM s, anchor GROUP BY user_id
+"""
+
+USER_ACTIVITY_FEATURES_ELAPSED_SQL = _ACTIVITY_BASE_SQL + f"""
+, s AS (
+  SELECT *, CASE WHEN ts IS NULL OR prev IS NULL THEN NULL ELSE epoch_us(ts) - epoch_us(prev) END AS gap_us
+  FROM g
+)
+SELECT user_id,
+  count(event_type) AS total_events,
+  count(*) FILTER (WHERE event_type = 'purchase') AS purchase_count,
+  count(*) FILTER (WHERE event_type = 'add_to_cart') AS add_to_cart_count,
+  1 + count(*) FILTER (WHERE gap_us > 1800000000) AS session_count,
+  (coalesce(epoch_us(max(ts)) - epoch_us(min(ts)), 0) - coalesce(sum(gap_us) FILTER (WHERE gap_us > 1800000000), 0))
+    / 60000000.0 / (1 + count(*) FILTER (WHERE gap_us > 1800000000)) AS avg_session_length,
+  coalesce(CAST((epoch_us(any_value(a)) - epoch_us(max(ts))) // 86400000000 AS BIGINT), 0) AS last_active_days,
+{_EVENT_VECTOR_SQL}
+FROM s, anchor GROUP BY user_id
+"""
+
+CHURN_LABELS_SQL = """
+SELECT user_id, CAST(arg_max(churned, (labeled_at, churned)) AS BIGINT) AS churned
+FROM churn_outcomes WHERE churned IS NOT NULL GROUP BY user_id
+"""

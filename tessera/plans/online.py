@@ -89,3 +89,49 @@ def publish_to_external_store(spark: SparkSession, data_dir: str, client_factory
     if client_factory is None:
         client_factory = FileHashStore.factory(dataset_path(spark, data_dir, "external_store", new_version()))
     return publish_hashes(snap, client_factory, batch_size)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables stating what the jobs above return.
+
+_STATE_SQL = "state AS (SELECT key, field, arg_max(value, written_at) AS value FROM stored_features GROUP BY key, field)"
+
+LOOKUP_FEATURES_SQL = f"""
+WITH {_STATE_SQL}
+SELECT r.request_id, r.user_id, s.field, s.value
+FROM feature_requests r JOIN state s ON s.key = 'user:' || r.user_id
+WHERE r.feature_name IS NULL
+"""
+
+LOOKUP_SINGLE_FEATURE_SQL = f"""
+WITH {_STATE_SQL}
+SELECT r.request_id, r.user_id, r.feature_name, s.value
+FROM feature_requests r JOIN state s ON s.key = 'user:' || r.user_id AND s.field = r.feature_name
+"""
+
+LOOKUP_MISSES_SQL = f"""
+WITH {_STATE_SQL},
+keys AS (SELECT DISTINCT key FROM state)
+SELECT request_id, user_id, feature_name,
+       CASE WHEN user_id IS NULL OR NOT EXISTS (SELECT 1 FROM keys k WHERE k.key = 'user:' || r.user_id) THEN 'unknown_key'
+            WHEN feature_name IS NOT NULL AND NOT EXISTS (
+              SELECT 1 FROM state s WHERE s.key = 'user:' || r.user_id AND s.field = r.feature_name) THEN 'unknown_field'
+       END AS reason
+FROM feature_requests r
+WHERE reason IS NOT NULL
+"""
+
+LOOKUP_FEATURE_GROUP_SQL = f"""
+WITH {_STATE_SQL}
+SELECT r.request_id, r.user_id, s.field, s.value
+FROM feature_requests r JOIN state s ON s.key = 'user:' || r.user_id
+WHERE r.feature_name IS NULL
+  AND (s.field IN ('total_events', 'purchase_count', 'add_to_cart_count', 'session_count', 'avg_session_length',
+                   'last_active_days') OR starts_with(s.field, 'event_vector_'))
+"""
+
+SNAPSHOT_AS_OF_SQL = """
+SELECT key, field, arg_max(value, written_at) AS value, max(written_at) AS written_at
+FROM stored_features WHERE written_at <= TIMESTAMP '2024-06-01 00:00:00'
+GROUP BY key, field
+"""

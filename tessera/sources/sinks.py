@@ -24,6 +24,9 @@ from pyspark.sql import functions as F
 
 def publish_hashes(snapshot: DataFrame, client_factory: Callable[[], object], batch_size: int = 500) -> DataFrame:
     """Sends one hash per key; returns (key, fields) for every key sent."""
+    from tessera.session import ship_package
+
+    ship_package(snapshot.sparkSession)
     hashes = snapshot.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("field", "value"))).alias("fields"))
 
     def push(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
