@@ -247,3 +247,61 @@ CHURN_LABELS_SQL = """
 SELECT user_id, CAST(arg_max(churned, (labeled_at, churned)) AS BIGINT) AS churned
 FROM churn_outcomes WHERE churned IS NOT NULL GROUP BY user_id
 """
+
+# The review table, scores and hashed vectors as the review-job statements define them.
+def _review_group_sql() -> str:
+    from tessera.plans.reviews import _SCORES_SQL, _TOKENS_SQL, PREPARE_REVIEW_TABLE_SQL
+
+    return f"""
+rt AS ({PREPARE_REVIEW_TABLE_SQL}),
+{_SCORES_SQL},
+rtk AS (SELECT review_id, user_id, {_TOKENS_SQL} AS toks FROM rt),
+rtu AS (SELECT review_id, unnest(toks) AS tok FROM rtk),
+h AS (
+  SELECT review_id, ('0x' || substr(md5(tok), 1, 8))::BIGINT % 16 AS i,
+         CASE WHEN substr(md5(tok), 9, 1) <= '7' THEN 1 ELSE -1 END AS s
+  FROM rtu
+),
+raw AS (SELECT rtk.review_id, rtk.user_id, g.i, coalesce(sum(h.s), 0) AS v
+        FROM rtk CROSS JOIN range(16) g(i) LEFT JOIN h ON h.review_id = rtk.review_id AND h.i = g.i
+        GROUP BY ALL),
+nrm AS (SELECT review_id, sqrt(sum(v * v)) AS len FROM raw GROUP BY review_id),
+vec AS (SELECT raw.user_id, raw.i, CASE WHEN len > 0 THEN v / len ELSE 0.0 END AS x FROM raw JOIN nrm USING (review_id)),
+tv AS (SELECT user_id, list(CAST(m AS FLOAT) ORDER BY i) AS topic_vector
+       FROM (SELECT user_id, i, avg(x) AS m FROM vec GROUP BY user_id, i) GROUP BY user_id),
+ranchor AS (SELECT max(review_time) AS a FROM rt),
+rg AS (
+  SELECT rt.user_id,
+         coalesce(avg(rating), 0.0) AS avg_rating,
+         count(rating) AS total_reviews,
+         coalesce(avg(text_length), 0.0) AS avg_text_length,
+         coalesce(avg(score), 0.0) AS avg_sentiment_score,
+         any_value(tv.topic_vector) AS topic_vector,
+         coalesce(CAST((epoch_us(any_value(a)) - epoch_us(max(review_time))) // 86400000000 AS BIGINT), 0) AS last_review_days
+  FROM rt JOIN scores USING (review_id) LEFT JOIN tv USING (user_id), ranchor
+  GROUP BY rt.user_id
+)"""
+
+
+USER_REVIEW_FEATURES_SQL = "WITH " + _review_group_sql() + "\nSELECT * FROM rg"
+
+_EVENT_VECTOR_COLUMNS = ", ".join(f"a.event_vector_{t}" for t in EVENT_TYPES)
+
+TRAINING_DATASET_SQL = f"""
+WITH p AS ({USER_PROFILE_FEATURES_SQL}),
+a AS ({USER_ACTIVITY_FEATURES_SQL}),
+l AS ({CHURN_LABELS_SQL}),
+{_review_group_sql()},
+j AS (SELECT p.*, a.* EXCLUDE (user_id), rg.* EXCLUDE (user_id), l.churned
+      FROM p LEFT JOIN a USING (user_id) LEFT JOIN rg USING (user_id) LEFT JOIN l USING (user_id)),
+mx AS (SELECT max(last_active_days) AS la, max(last_review_days) AS lr FROM j)
+SELECT user_id, age, gender, location, income, education, loyalty_status, account_age_days, premium, device,
+       coalesce(total_events, 0) AS total_events, coalesce(purchase_count, 0) AS purchase_count,
+       coalesce(add_to_cart_count, 0) AS add_to_cart_count, coalesce(session_count, 0) AS session_count,
+       coalesce(avg_session_length, 0.0) AS avg_session_length, coalesce(last_active_days, la) AS last_active_days,
+       {", ".join(f"event_vector_{t}" for t in EVENT_TYPES)},
+       coalesce(avg_rating, 0.0) AS avg_rating, coalesce(total_reviews, 0) AS total_reviews,
+       coalesce(avg_text_length, 0.0) AS avg_text_length, coalesce(avg_sentiment_score, 0.0) AS avg_sentiment_score,
+       topic_vector, coalesce(last_review_days, lr) AS last_review_days, churned
+FROM j, mx
+"""

@@ -133,3 +133,80 @@ def registry_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     reg = read_table(spark, data_dir, "feature_registry")
     groups = features.build_groups(spark, data_dir)
     return registry.conformance(reg, groups)
+
+
+# ---------------------------------------------------------------- reference SQL
+# DuckDB statements over the raw tables stating what the jobs above return.
+
+VALUE_DISTRIBUTION_SQL = """
+WITH c AS (SELECT loyalty_status AS value, count(*) AS count FROM user_accounts WHERE loyalty_status IS NOT NULL GROUP BY 1)
+SELECT value, count, count / sum(count) OVER () AS share,
+       CAST(row_number() OVER (ORDER BY count DESC, value) AS INTEGER) AS rank
+FROM c
+"""
+
+HISTOGRAM_SQL = """
+WITH v AS (SELECT income AS x FROM user_accounts WHERE income IS NOT NULL AND NOT isnan(income)),
+s AS (SELECT min(x) AS lo, max(x) AS hi FROM v),
+b AS (SELECT CAST(least(floor((x - lo) / ((hi - lo) / 50)), 49) AS INTEGER) AS bin FROM v, s),
+g AS (SELECT CAST(i AS INTEGER) AS bin FROM range(50) r(i))
+SELECT g.bin, lo + g.bin * ((hi - lo) / 50) AS lower, lo + (g.bin + 1) * ((hi - lo) / 50) AS upper,
+       (SELECT count(*) FROM b WHERE b.bin = g.bin) AS count
+FROM g, s
+"""
+
+HEAD_SAMPLE_SQL = "SELECT * FROM user_accounts ORDER BY id LIMIT 20"
+
+FRESHNESS_REPORT_SQL = """
+WITH latest AS (
+  SELECT 'user_table' AS source_table, max(updated_at) AS latest_at FROM user_accounts
+  UNION ALL SELECT 'event_logs', max(ts) FROM user_events
+  UNION ALL SELECT 'review_table', make_timestamp(max(unix_review_time) * 1000000) FROM product_reviews
+  UNION ALL SELECT 'target_table', max(labeled_at) FROM churn_outcomes
+),
+g AS (SELECT DISTINCT group_name, source_table, freshness FROM feature_registry)
+SELECT group_name, source_table, freshness, latest_at,
+       CAST(trunc((epoch_us(TIMESTAMP '2024-07-02 00:00:00') - epoch_us(latest_at)) / 3600000000.0) AS BIGINT) AS age_hours,
+       CASE WHEN freshness = 'static' THEN false
+            WHEN regexp_matches(freshness, '^[0-9]+d$')
+            THEN trunc((epoch_us(TIMESTAMP '2024-07-02 00:00:00') - epoch_us(latest_at)) / 3600000000.0)
+                 > CAST(rtrim(freshness, 'd') AS BIGINT) * 24 END AS stale
+FROM g LEFT JOIN latest USING (source_table)
+"""
+
+_PERIOD_COUNTS_SQL = """
+ev AS (SELECT DISTINCT ON (event_id) * FROM user_events WHERE user_id IS NOT NULL AND event_type IS NOT NULL AND ts IS NOT NULL),
+pu AS (SELECT user_id, count(*) FILTER (WHERE ts < TIMESTAMP '2024-04-01') AS b,
+              count(*) FILTER (WHERE ts >= TIMESTAMP '2024-04-01') AS c FROM ev GROUP BY user_id)
+"""
+
+DRIFT_PSI_SQL = f"""
+WITH {_PERIOD_COUNTS_SQL},
+bins AS (SELECT CAST(i AS INTEGER) AS bin, CAST(2 ** i AS BIGINT) AS lower FROM range(11) r(i)),
+binned AS (
+  SELECT CASE WHEN b > 0 THEN least(CAST(floor(log2(b) + 1e-9) AS INTEGER), 10) END AS bb,
+         CASE WHEN c > 0 THEN least(CAST(floor(log2(c) + 1e-9) AS INTEGER), 10) END AS cb
+  FROM pu
+),
+sh AS (
+  SELECT bin, lower,
+         (SELECT count(*) FROM binned WHERE bb = bin) / (SELECT count(bb) FROM binned) AS p,
+         (SELECT count(*) FROM binned WHERE cb = bin) / (SELECT count(cb) FROM binned) AS q
+  FROM bins
+),
+f AS (SELECT bin, lower, CASE WHEN p = 0 THEN 0.0001 ELSE p END AS p, CASE WHEN q = 0 THEN 0.0001 ELSE q END AS q FROM sh)
+SELECT bin, lower, p AS baseline_share, q AS current_share, (q - p) * ln(q / p) AS contribution,
+       sum((q - p) * ln(q / p)) OVER () AS psi
+FROM f
+"""
+
+DRIFT_KS_SQL = f"""
+WITH {_PERIOD_COUNTS_SQL},
+vals AS (SELECT DISTINCT v FROM (SELECT b AS v FROM pu WHERE b > 0 UNION ALL SELECT c FROM pu WHERE c > 0)),
+n AS (SELECT count(*) FILTER (WHERE b > 0) AS nb, count(*) FILTER (WHERE c > 0) AS nc FROM pu),
+d AS (
+  SELECT abs((SELECT count(*) FROM pu WHERE b > 0 AND b <= v) / nb - (SELECT count(*) FROM pu WHERE c > 0 AND c <= v) / nc) AS diff
+  FROM vals, n
+)
+SELECT (SELECT max(diff) FROM d) AS d, nb AS n_baseline, nc AS n_current FROM n
+"""
