@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import ntz_literal, whole_hours
+from tessera.operators.ranking import global_row_number, global_running_sum
 
 
 def null_profile(df: DataFrame) -> DataFrame:
@@ -27,10 +28,8 @@ def value_distribution(df: DataFrame, column: str) -> DataFrame:
     x = F.col(column).cast("string")
     counts = df.where(x.isNotNull()).groupBy(x.alias("value")).agg(F.count("*").cast("long").alias("count"))
     total = df.select(F.count(F.col(column))).scalar()
-    w = Window.orderBy(F.col("count").desc(), F.col("value"))
-    return counts.select(
-        "value", "count", (F.col("count") / total).cast("double").alias("share"), F.row_number().over(w).cast("int").alias("rank")
-    )
+    ranked = global_row_number(counts, [F.col("count").desc(), F.col("value")], "rank")
+    return ranked.select("value", "count", (F.col("count") / total).cast("double").alias("share"), F.col("rank").cast("int"))
 
 
 def histogram(df: DataFrame, column: str, bins: int = 50) -> DataFrame:
@@ -113,7 +112,8 @@ def psi_bins(max_power: int = 10) -> list[tuple[int, int, int | None]]:
 def population_stability(baseline: DataFrame, current: DataFrame, value_col: str = "value", floor_share: float = 1e-4) -> DataFrame:
     """PSI of a positive count between two populations over doubling bins.
 
-    bin = floor(log2(value)), capped at the last bin; shares of 0 become `floor_share`."""
+    bin = floor(log2(value)), capped at the last bin, found with integer comparisons;
+    shares of 0 become `floor_share`."""
     spark = baseline.sparkSession
     bins = psi_bins()
     last = len(bins) - 1
@@ -140,8 +140,8 @@ def population_stability(baseline: DataFrame, current: DataFrame, value_col: str
 def ks_statistic(baseline: DataFrame, current: DataFrame, value_col: str = "value") -> DataFrame:
     """Two-sample Kolmogorov-Smirnov d of a numeric value.
 
-    Counts per distinct value from both samples, running sums in value order (a window
-    over distinct values, which for counts is bounded by the largest count)."""
+    Counts per distinct value from both samples, then running sums in value order,
+    computed range-partitioned (see tessera.operators.ranking)."""
     spark = baseline.sparkSession
     nb = baseline.select(F.count("*")).first()[0]
     nc = current.select(F.count("*")).first()[0]
@@ -150,8 +150,8 @@ def ks_statistic(baseline: DataFrame, current: DataFrame, value_col: str = "valu
     b = baseline.groupBy(F.col(value_col).alias("v")).agg(F.count("*").alias("_b"))
     c = current.groupBy(F.col(value_col).alias("v")).agg(F.count("*").alias("_c"))
     both = b.join(c, "v", "full_outer").fillna(0, ["_b", "_c"])
-    w = Window.orderBy("v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    cdf = both.select((F.sum("_b").over(w) / F.lit(nb) - F.sum("_c").over(w) / F.lit(nc)).alias("_diff"))
+    cum = global_running_sum(global_running_sum(both, [F.col("v")], "_b", "_cb"), [F.col("v")], "_c", "_cc")
+    cdf = cum.select((F.col("_cb") / F.lit(nb) - F.col("_cc") / F.lit(nc)).alias("_diff"))
     return cdf.agg(F.max(F.abs("_diff")).cast("double").alias("d")).select(
         "d", F.lit(nb).cast("long").alias("n_baseline"), F.lit(nc).cast("long").alias("n_current")
     )
