@@ -162,6 +162,13 @@ def train_only_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     return fitted.transform(user_table)
 
 
+def auto_encode(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training table encoded by column type into named numeric features, long form."""
+    from tessera.operators.encoding import auto_encode as encode
+
+    return encode(training_dataset(spark, data_dir))
+
+
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Vocabulary of each categorical profile column, in code-point order, with counts."""
     return profile.category_vocabulary(profile_frame(spark, data_dir))

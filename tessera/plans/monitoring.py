@@ -97,10 +97,11 @@ def approx_profile_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     return parts[0].unionByName(parts[1])
 
 
-def validate_raw_schemas(spark: SparkSession, data_dir: str, fail: bool = False) -> DataFrame:
+def validate_raw_schemas(spark: SparkSession, data_dir: str, fail: bool = True) -> DataFrame:
     """Expected columns and types of the raw inputs, found type and status per column.
 
-    With fail=True a missing or mistyped required column raises before anything runs."""
+    A missing or mistyped required column raises before anything runs (fail=False
+    returns the report instead)."""
     report = registry.validate_schemas({t: read_table(spark, data_dir, t) for t in registry.EXPECTED_SCHEMAS}, spark)
     if fail:
         registry.raise_on_schema_errors(report)
