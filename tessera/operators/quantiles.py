@@ -2,9 +2,12 @@
 
 Spark's exact ``percentile``/``median`` aggregates merge a map of every distinct value
 into a single buffer, which does not scale to a continuous column with billions of
-rows. ``exact_quantiles`` instead narrows in on the wanted ranks:
+rows. ``exact_quantiles`` instead:
 
-1. count the values and sketch ~1000 approximate quantiles (``percentile_approx``);
+0. aggregates (value, count) pairs; when there are at most `final_limit` distinct values
+   (ages, ratings, counts), those pairs answer every quantile at once. Otherwise it
+   narrows in on the wanted ranks:
+1. sketch ~1000 approximate quantiles (``percentile_approx``) of the current range;
 2. bucket the values by those cut points (``Bucketizer``, a binary search per row) and
    count per bucket — a table of at most ~1000 rows;
 3. keep only the bucket that holds the wanted rank and repeat inside it, until the
@@ -32,21 +35,32 @@ def _values(df: DataFrame, column: str) -> DataFrame:
     return df.select(x.alias("_x")).where(F.col("_x").isNotNull() & ~F.isnan("_x"))
 
 
-def _kth(values: DataFrame, k: int, final_limit: int, sketch_points: int) -> float:
+def _small_counts(values: DataFrame, final_limit: int) -> list[tuple[float, int]] | None:
+    """Sorted (value, count) pairs when there are at most `final_limit` distinct values."""
+    rows = values.groupBy("_x").count().limit(final_limit + 1).collect()
+    if len(rows) > final_limit:
+        return None
+    return sorted((float(r["_x"]), int(r["count"])) for r in rows)
+
+
+def _kth_of_counts(pairs: list[tuple[float, int]], k: int) -> float:
+    acc = 0
+    for v, c in pairs:
+        acc += c
+        if acc > k:
+            return v
+    raise ValueError("rank outside the value range")
+
+
+def _kth(values: DataFrame, k: int, final_limit: int, sketch_points: int, known_large: bool = False) -> float:
     """The k-th smallest (0-based) value of the single-column frame `values` (_x)."""
     lo, hi = -math.inf, math.inf
     base = 0  # number of values below the current range
     current = values
-    for _ in range(8):
-        counts = current.groupBy("_x").count()
-        small = counts.limit(final_limit + 1).count() <= final_limit
-        if small:
-            acc = base
-            for row in counts.orderBy("_x").toLocalIterator():
-                acc += row["count"]
-                if acc > k:
-                    return float(row["_x"])
-            raise ValueError("rank outside the value range")
+    for step in range(8):
+        pairs = None if (step == 0 and known_large) else _small_counts(current, final_limit)
+        if pairs is not None:
+            return _kth_of_counts(pairs, k - base)
         probs = [i / sketch_points for i in range(1, sketch_points)]
         cuts = current.agg(F.percentile_approx("_x", probs, 10 * sketch_points).alias("c")).first()["c"]
         splits = sorted(set(float(c) for c in cuts if lo < c < hi))
@@ -55,12 +69,10 @@ def _kth(values: DataFrame, k: int, final_limit: int, sketch_points: int) -> flo
             return float(current.agg(F.min("_x")).first()[0])
         edges = [lo] + splits + [hi]
         bucketizer = Bucketizer(splits=[-math.inf] + splits + [math.inf], inputCol="_x", outputCol="_b")
-        per_bucket = (
-            bucketizer.transform(current).groupBy("_b").count().orderBy("_b").collect()
-        )
+        per_bucket = bucketizer.transform(current).groupBy("_b").count().collect()
         acc = base
         chosen = None
-        for row in per_bucket:
+        for row in sorted(per_bucket, key=lambda r: r["_b"]):
             if acc + row["count"] > k:
                 chosen = int(row["_b"])
                 break
@@ -91,14 +103,17 @@ def exact_quantiles(
     q = 0.5 gives the median: the mean of the two middle values when n is even.
     """
     vals = _values(df, column)
-    n = vals.count()
+    pairs = _small_counts(vals, final_limit)
+    n = sum(c for _, c in pairs) if pairs is not None else vals.count()
     if n == 0:
         return [None for _ in probabilities], 0
     cache: dict[int, float] = {}
 
     def kth(k: int) -> float:
         if k not in cache:
-            cache[k] = _kth(vals, k, final_limit, sketch_points)
+            cache[k] = (
+                _kth_of_counts(pairs, k) if pairs is not None else _kth(vals, k, final_limit, sketch_points, known_large=True)
+            )
         return cache[k]
 
     out = []

@@ -100,6 +100,7 @@ def text_features(
         F.col("_z.t0").alias("_t0"), F.col("_z.t1").alias("_t1"), F.col("_z.t2").alias("_t2"), F.col("_z.t3").alias("_t3"),
     )
     aggs = [F.first(F.col(c)).alias(c) for c in carried]
+    token_cols = []
     if score_col is not None:
         if lexicon is None:
             raise ValueError("a lexicon is needed for the sentiment score")
@@ -120,13 +121,17 @@ def text_features(
             F.lit(False),
         )
         m = F.when(negated, F.lit(NEGATION_FACTOR)).otherwise(F.lit(1.0))
-        contribution = (v + F.signum(v) * boost) * m
-        aggs.append(F.coalesce(F.sum(contribution), F.lit(0.0)).alias("_s"))
+        token_cols.append(((v + F.signum(v) * boost) * m).alias("_contrib"))
+        aggs.append(F.coalesce(F.sum("_contrib"), F.lit(0.0)).alias("_s"))
     if vector_col is not None:
         h = F.md5(F.col("_t0"))
-        idx = F.pmod(F.conv(F.substring(h, 1, 8), 16, 10).cast("long"), F.lit(dim))
-        sign = F.when(F.substring(h, 9, 1) <= F.lit("7"), F.lit(1)).otherwise(F.lit(-1))
-        aggs += [F.coalesce(F.sum(F.when(idx == F.lit(j), sign)), F.lit(0)).alias(f"_r{j}") for j in range(dim)]
+        token_cols.append(F.pmod(F.conv(F.substring(h, 1, 8), 16, 10).cast("long"), F.lit(dim)).alias("_idx"))
+        token_cols.append(F.when(F.substring(h, 9, 1) <= F.lit("7"), F.lit(1)).otherwise(F.lit(-1)).alias("_sign"))
+        aggs += [
+            F.coalesce(F.sum(F.when(F.col("_idx") == F.lit(j), F.col("_sign"))), F.lit(0)).alias(f"_r{j}") for j in range(dim)
+        ]
+    # per-token values are computed once in a projection, then summed per row
+    exploded = exploded.select(id_col, *carried, *token_cols)
     per_row = exploded.groupBy(id_col).agg(*aggs)
     out = [F.col(id_col), *[F.col(c) for c in carried]]
     if score_col is not None:
