@@ -312,3 +312,40 @@ SELECT user_id, age, gender, location, income, education, loyalty_status, accoun
        topic_vector, coalesce(last_review_days, lr) AS last_review_days, churned
 FROM j, mx
 """
+
+
+def _joined_groups_sql() -> str:
+    return f"""
+p AS ({USER_PROFILE_FEATURES_SQL}),
+a AS ({USER_ACTIVITY_FEATURES_SQL}),
+l AS ({CHURN_LABELS_SQL}),
+{_review_group_sql()},
+j AS (SELECT p.*, a.* EXCLUDE (user_id), rg.* EXCLUDE (user_id), l.churned
+      FROM p LEFT JOIN a USING (user_id) LEFT JOIN rg USING (user_id) LEFT JOIN l USING (user_id))"""
+
+
+IMPUTE_BY_PATTERN_SQL = f"""
+WITH {_joined_groups_sql()},
+m AS (SELECT median(avg_sentiment_score) AS ms, median(last_review_days) AS mr FROM j)
+SELECT user_id, age, gender, location, income, education, loyalty_status, account_age_days, premium, device,
+       coalesce(total_events, 0) AS total_events, coalesce(purchase_count, 0) AS purchase_count,
+       coalesce(add_to_cart_count, 0) AS add_to_cart_count, coalesce(session_count, 0) AS session_count,
+       avg_session_length, last_active_days,
+       {", ".join(f"coalesce(event_vector_{t}, 0) AS event_vector_{t}" for t in EVENT_TYPES)},
+       avg_rating, coalesce(total_reviews, 0) AS total_reviews, avg_text_length,
+       coalesce(avg_sentiment_score, ms) AS avg_sentiment_score, topic_vector,
+       coalesce(last_review_days, CAST(trunc(mr) AS BIGINT)) AS last_review_days, churned
+FROM j, m
+"""
+
+CATEGORY_VOCABULARY_SQL = f"""
+WITH p AS ({USER_PROFILE_FEATURES_SQL}),
+v AS (
+  SELECT 'gender' AS column_name, gender AS value FROM p UNION ALL SELECT 'location', location FROM p
+  UNION ALL SELECT 'education', education FROM p UNION ALL SELECT 'loyalty_status', loyalty_status FROM p
+  UNION ALL SELECT 'device', device FROM p
+),
+c AS (SELECT column_name, value, count(*) AS count FROM v GROUP BY ALL)
+SELECT column_name, value, CAST(row_number() OVER (PARTITION BY column_name ORDER BY value) - 1 AS INTEGER) AS index, count
+FROM c
+"""

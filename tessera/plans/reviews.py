@@ -190,3 +190,16 @@ m AS (
 )
 SELECT month, reviews, avg_sentiment, avg_sentiment - lag(avg_sentiment) OVER (ORDER BY month) AS change FROM m
 """
+
+REVIEW_DISPERSION_SQL = rf"""
+WITH rt AS ({PREPARE_REVIEW_TABLE_SQL}),
+{_SCORES_SQL}
+SELECT rt.user_id,
+       avg(rating) AS rating_mean, stddev_samp(rating) AS rating_std,
+       avg(text_length) AS length_mean, stddev_samp(text_length) AS length_std,
+       avg(score) AS sentiment_mean, stddev_samp(score) AS sentiment_std,
+       avg(len(regexp_extract_all(review_text, '\S+'))) AS words_mean,
+       CAST(sum(len(regexp_extract_all(review_text, '\S+'))) AS BIGINT) AS words_total,
+       avg(helpful_yes / (total_votes + 1.0)) AS helpfulness_mean
+FROM rt JOIN scores USING (review_id) GROUP BY rt.user_id
+"""
