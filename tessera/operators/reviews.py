@@ -39,9 +39,18 @@ REVIEW_TABLE_COLUMNS = (
 REVIEW_DATE_FORMATS = ("MM dd, yyyy", "yyyy-MM-dd")
 
 
+# Vote columns some exports lack; an absent one reads as 0.
+OPTIONAL_VOTE_COLUMNS = ("helpful_yes", "total_vote")
+
+
+def ensure_vote_columns(reviews: DataFrame) -> DataFrame:
+    missing = [c for c in OPTIONAL_VOTE_COLUMNS if c not in reviews.columns]
+    return reviews.withColumns({c: F.lit(0).cast("long") for c in missing}) if missing else reviews
+
+
 def distinct_reviews(reviews: DataFrame) -> DataFrame:
     """One row per review_id (repeated rows of a review are exact copies)."""
-    return reviews.dropDuplicates(["review_id"])
+    return ensure_vote_columns(reviews).dropDuplicates(["review_id"])
 
 
 def entity_index(

@@ -19,8 +19,8 @@ from tessera.operators.joins import broadcast_if_small, has_at_most
 NEGATION_FACTOR = -0.74
 # Normalisation constant of the compound score S / sqrt(S^2 + alpha).
 SCORE_ALPHA = 15.0
-# Largest lexicon shipped with the plan as a map.
-LEXICON_ROW_LIMIT = 1_000_000
+# Largest lexicon broadcast to every task (or shipped with the plan as a map).
+LEXICON_ROW_LIMIT = 200_000
 
 
 def lexicon_map(lexicon: DataFrame) -> Column:

@@ -57,6 +57,13 @@ def prepare_user_table(spark: SparkSession, data_dir: str, as_of: _dt.datetime =
     return write_table(user_table_frame(spark, data_dir, as_of), dataset_path(spark, data_dir, "user_table"))
 
 
+def prepare_target_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw accounts -> target_table: a churn label derived from the satisfaction score."""
+    return write_table(
+        profile.prepare_target_table(read_table(spark, data_dir, "user_accounts")), dataset_path(spark, data_dir, "target_table")
+    )
+
+
 def user_profile_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile group: imputed profile attributes, one row per account."""
     user_table = prepare_user_table(spark, data_dir)
@@ -349,3 +356,13 @@ c AS (SELECT column_name, value, count(*) AS count FROM v GROUP BY ALL)
 SELECT column_name, value, CAST(row_number() OVER (PARTITION BY column_name ORDER BY value) - 1 AS INTEGER) AS index, count
 FROM c
 """
+
+PREPARE_TARGET_TABLE_SQL = """
+WITH k AS (SELECT substr(md5(CAST(id AS VARCHAR)), 1, 12) AS user_id, satisfaction_score FROM user_accounts)
+SELECT user_id, satisfaction_score,
+       CAST(coalesce(('0x' || substr(md5('42:label:' || user_id), 1, 13))::BIGINT / 4503599627370496.0
+                     < CASE WHEN satisfaction_score <= 3 THEN 1.0 WHEN satisfaction_score = 4 THEN 0.7
+                            WHEN satisfaction_score = 5 THEN 0.5 WHEN satisfaction_score = 6 THEN 0.3 ELSE 0.0 END,
+                     false) AS BIGINT) AS churned
+FROM k
+"""

@@ -212,3 +212,13 @@ def test_entity_index_is_dense_in_key_order(spark):
     out = reviews.entity_index(keys, prefix_len=2).collect()
     ordered = sorted(out, key=lambda r: (r["user_id"], r["id"]))
     assert [r["position"] for r in ordered] == list(range(399))
+
+
+def test_churn_from_satisfaction_rules(spark):
+    rows = [(f"u{i}", s) for i, s in enumerate([1, 3, 7, None, 10, 0])]
+    df = spark.createDataFrame(rows, "user_id string, satisfaction_score int")
+    got = [r[0] for r in df.select(profile.churn_from_satisfaction()).collect()]
+    assert got == [1, 1, 0, 0, 0, 1]
+    many = spark.createDataFrame([(f"k{i}", 5) for i in range(4000)], "user_id string, satisfaction_score int")
+    share = many.select(F.avg(profile.churn_from_satisfaction())).first()[0]
+    assert 0.45 < share < 0.55
