@@ -10,6 +10,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZType, TimestampType
 
 from tessera.config import TEXT_VECTOR_DIM
 from tessera.functions.columns import tokens
@@ -99,7 +100,13 @@ def text_features(
         id_col, *carried,
         F.col("_z.t0").alias("_t0"), F.col("_z.t1").alias("_t1"), F.col("_z.t2").alias("_t2"), F.col("_z.t3").alias("_t3"),
     )
-    aggs = [F.first(F.col(c)).alias(c) for c in carried]
+    # Carried columns are functionally dependent on the id. Variable-width ones become
+    # grouping keys, fixed-width ones are carried with first(): both keep the per-row
+    # aggregate a hash aggregate (no sort of the token rows).
+    fixed_width = (NumericType, BooleanType, TimestampType, TimestampNTZType, DateType)
+    types = dict((f.name, f.dataType) for f in df.schema.fields)
+    keys = [id_col] + [c for c in carried if not isinstance(types[c], fixed_width)]
+    aggs = [F.first(F.col(c)).alias(c) for c in carried if c not in keys]
     token_cols = []
     if score_col is not None:
         if lexicon is None:
@@ -132,7 +139,7 @@ def text_features(
         ]
     # per-token values are computed once in a projection, then summed per row
     exploded = exploded.select(id_col, *carried, *token_cols)
-    per_row = exploded.groupBy(id_col).agg(*aggs)
+    per_row = exploded.groupBy(*keys).agg(*aggs)
     out = [F.col(id_col), *[F.col(c) for c in carried]]
     if score_col is not None:
         out.append((F.col("_s") / F.sqrt(F.col("_s") * F.col("_s") + F.lit(SCORE_ALPHA))).alias(score_col))
