@@ -59,8 +59,10 @@ def _bucketed(
     ev = ev.withColumn("_us", us.cast("long")).withColumn(
         "_bucket", F.floor(F.col("_us") / F.lit(bucket_micros)).cast("long")
     )
-    # Copies of an event share user and time, hence bucket: dedupe inside the partitioning.
-    return ev.repartition("_user", "_bucket").dropDuplicates(["_user", "_bucket", "_id"])
+    # Copies of an event are identical rows with the same user and time, hence bucket:
+    # a distinct inside the (user, bucket) partitioning removes them with a hash
+    # aggregate and no extra exchange.
+    return ev.repartition("_user", "_bucket").distinct()
 
 
 def _with_local_gaps(ev: DataFrame) -> DataFrame:
