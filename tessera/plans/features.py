@@ -18,6 +18,12 @@ from tessera.sources.tables import read_table, write_if_absent, write_table
 
 GROUPS = ("user_profile_features", "user_activity_features", "user_review_features", "churn_labels")
 
+# Columns of the training table, in order.
+TRAINING_COLUMNS = (
+    "user_id", "age", "gender", "location", "income", "education", "loyalty_status", "account_age_days", "premium",
+    "device", *materialize.ACTIVITY_COLUMNS, *materialize.REVIEW_COLUMNS, "churned",
+)
+
 
 # ---------------------------------------------------------------- lazy builders
 

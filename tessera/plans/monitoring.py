@@ -211,3 +211,17 @@ d AS (
 )
 SELECT (SELECT max(diff) FROM d) AS d, nb AS n_baseline, nc AS n_current FROM n
 """
+
+
+def _null_profile_sql() -> str:
+    columns = ", ".join(f"CAST({c} AS VARCHAR) AS {c}" for c in features.TRAINING_COLUMNS)
+    return f"""
+WITH td AS ({features.TRAINING_DATASET_SQL}),
+t AS (SELECT {columns} FROM td),
+u AS (SELECT * FROM t UNPIVOT INCLUDE NULLS (v FOR column_name IN ({", ".join(features.TRAINING_COLUMNS)})))
+SELECT column_name, count(*) FILTER (WHERE v IS NULL) / count(*) AS null_fraction
+FROM u GROUP BY column_name HAVING count(*) FILTER (WHERE v IS NULL) > 0
+"""
+
+
+NULL_PROFILE_SQL = _null_profile_sql()
