@@ -53,14 +53,24 @@ TEST_SHARE = 0.2
 
 
 def categorical_vocabulary(df: DataFrame, columns: Sequence[str] = CATEGORICAL_PROFILE_COLUMNS) -> dict[str, list[str]]:
-    """Distinct non-null values of each column in code-point order (size-checked)."""
-    vocab = {}
+    """Distinct non-null values of each column in code-point order (size-checked).
+
+    One distinct aggregate over (column, value) pairs for all columns together."""
+    pairs = df.select(
+        F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in columns])).alias("p")
+    ).select("p.c", "p.v").where(F.col("v").isNotNull()).distinct()
+    limit = VOCABULARY_LIMIT * len(columns)
+    rows = pairs.limit(limit + 1).collect()
+    if len(rows) > limit:
+        raise ValueError(f"categorical columns have more than {VOCABULARY_LIMIT} distinct values each")
+    vocab: dict[str, list[str]] = {c: [] for c in columns}
+    for r in rows:
+        vocab[r["c"]].append(r["v"])
     for c in columns:
-        values = df.where(F.col(c).isNotNull()).select(F.col(c).cast("string").alias("v")).distinct()
-        rows = values.orderBy("v").limit(VOCABULARY_LIMIT + 1).collect()
-        if len(rows) > VOCABULARY_LIMIT:
+        if len(vocab[c]) > VOCABULARY_LIMIT:
             raise ValueError(f"column {c} has more than {VOCABULARY_LIMIT} distinct values")
-        vocab[c] = [r["v"] for r in rows]
+        # code-point order: Python orders str by code point
+        vocab[c].sort()
     return vocab
 
 
@@ -96,30 +106,27 @@ def stratified_split(matrix: DataFrame, seed: int = SPLIT_SEED, test_share: floa
     """Per label, the round(test_share * n) rows with the smallest u go to 'test'.
 
     u = first 13 hex digits of md5('<seed>:split:<user_id>') / 2**52, ties by user_id.
-    Instead of a window per label (one task per class), the cut-off u of each class is
-    found with the distributed rank search of tessera.operators.quantiles.
+    Instead of a window per label (one task per class), the cut-off (u, user_id) of each
+    class is found with the distributed rank search of tessera.operators.quantiles, and
+    every row is compared with it.
     """
     keyed = matrix.select("user_id", "label", unit_uniform(seed, "split", "user_id").alias("_u"))
-    labels = [r["label"] for r in keyed.groupBy("label").count().orderBy("label").collect()]
-    conditions = []
-    for lab in labels:
-        part = keyed.where(F.col("label").eqNullSafe(F.lit(lab)))
-        n = part.count()
+    sizes = {r["label"]: r["count"] for r in keyed.groupBy("label").count().collect()}
+    cutoffs = {}
+    for lab, n in sizes.items():
         k = int(math.floor(test_share * n + 0.5))
         if k == 0:
             continue
+        part = keyed.where(F.col("label").eqNullSafe(F.lit(lab)))
         cut = _kth(part.select(F.col("_u").alias("_x")), k - 1, 100_000, 1000)
         below = part.where(F.col("_u") < F.lit(cut)).count()
-        # rows tied at the cut-off u: take the smallest user_ids
+        # rows tied at the cut-off u: the k - below smallest user_ids go to test
         ties = part.where(F.col("_u") == F.lit(cut)).select("user_id").orderBy("user_id").limit(k - below).collect()
-        tie_ids = [r["user_id"] for r in ties]
-        cond = F.col("label").eqNullSafe(F.lit(lab)) & (
-            (F.col("_u") < F.lit(cut)) | ((F.col("_u") == F.lit(cut)) & F.col("user_id").isin(*tie_ids))
-        )
-        conditions.append(cond)
+        cutoffs[lab] = (cut, ties[-1]["user_id"])
     is_test = F.lit(False)
-    for c in conditions:
-        is_test = is_test | c
+    for lab, (cu, cid) in cutoffs.items():
+        before = (F.col("_u") < F.lit(cu)) | ((F.col("_u") == F.lit(cu)) & (F.col("user_id") <= F.lit(cid)))
+        is_test = is_test | (F.col("label").eqNullSafe(F.lit(lab)) & before)
     return keyed.select("user_id", "label", F.when(is_test, F.lit("test")).otherwise(F.lit("train")).alias("split"))
 
 
