@@ -107,3 +107,19 @@ def test_sessionize_matches_brute_force_for_any_bucket_width(spark, events, buck
     got = sessions.sessionize(events_frame(spark, rows), bucket_hours=bucket_hours).collect()
     want = _brute_force_sessions(rows)
     assert {r["event_id"]: (round(r["gap_minutes"] * 60_000_000), r["session_index"]) for r in got} == want
+
+
+def test_activity_ignores_input_order_and_partitioning(spark):
+    from conftest import data_dir
+    from tessera.sources.tables import read_table
+
+    ev = read_table(spark, data_dir("odd"), "user_events")
+    base = {tuple(r) for r in sessions.activity_measures(ev).collect()}
+    shuffled = ev.repartition(7).sortWithinPartitions("event_id", ascending=False)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    try:
+        again = {tuple(r) for r in sessions.activity_measures(shuffled, bucket_hours=0.5).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert again == base
