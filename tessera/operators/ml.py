@@ -74,13 +74,6 @@ def categorical_vocabulary(df: DataFrame, columns: Sequence[str] = CATEGORICAL_P
     return vocab
 
 
-def feature_names(vocab: dict[str, list[str]], dim: int = TEXT_VECTOR_DIM) -> list[str]:
-    names = ["has_reviewed", *NUMERIC_FEATURES, *[f"topic_vector_{i}" for i in range(dim)]]
-    for c, values in vocab.items():
-        names += [f"{c}_{v}" for v in values]
-    return names
-
-
 def model_matrix(training: DataFrame, labelled_only: bool = True, vocab: dict[str, list[str]] | None = None, dim: int = TEXT_VECTOR_DIM) -> DataFrame:
     """Numeric feature array and label per training row.
 

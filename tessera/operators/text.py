@@ -1,9 +1,9 @@
 """Text features: lexicon sentiment and hashed text vectors.
 
-Both run as native higher-order array expressions over each review's token array,
-inside whole-stage code generation: no explode, no shuffle, no Python worker.
-The sentiment lexicon is turned into one map value by a scalar subquery after a
-row-count check, so what travels with the plan has a proven size bound.
+Both are built from each row's tokens with native operators: tokens are exploded with
+their three predecessors, the lexicon (size-checked) is broadcast-joined once per role,
+and per-token contributions and hashed signs are summed back per row with a hash
+aggregate. No Python runs on the executors.
 """
 
 from __future__ import annotations
@@ -14,58 +14,16 @@ from pyspark.sql.types import BooleanType, DateType, NumericType, TimestampNTZTy
 
 from tessera.config import TEXT_VECTOR_DIM
 from tessera.functions.columns import tokens
-from tessera.operators.joins import broadcast_if_small, has_at_most
+from tessera.operators.joins import broadcast_if_small
 
 # Multiplier applied to a word when one of the three tokens before it is a negator.
 NEGATION_FACTOR = -0.74
 # Normalisation constant of the compound score S / sqrt(S^2 + alpha).
 SCORE_ALPHA = 15.0
-# Largest lexicon broadcast to every task (or shipped with the plan as a map).
+# Largest lexicon broadcast to every task.
 LEXICON_ROW_LIMIT = 200_000
 
 
-def lexicon_map(lexicon: DataFrame) -> Column:
-    """The lexicon as a map token -> struct(valence, kind), evaluated once (scalar subquery)."""
-    if not has_at_most(lexicon, LEXICON_ROW_LIMIT):
-        raise ValueError(f"sentiment lexicon has more than {LEXICON_ROW_LIMIT} rows")
-    entries = lexicon.where(F.col("token").isNotNull()).select(
-        F.struct(
-            F.col("token").alias("key"),
-            F.struct(F.col("valence").cast("double").alias("valence"), F.col("kind")).alias("value"),
-        ).alias("e")
-    )
-    return entries.agg(F.map_from_entries(F.collect_list("e"))).scalar()
-
-
-def sentiment_score(token_array: Column, lex: Column) -> Column:
-    """Compound score in (-1, 1) of a token array; 0 when no token is a lexicon word.
-
-    A word of valence v contributes (v + sign(v) * b) * m, where b is the valence of the
-    token just before it when that token is a booster (or dampener), and m is the
-    negation factor when any of the three tokens before it is a negator.
-    """
-
-    def entry(i: Column) -> Column:
-        return F.when(i >= 0, F.try_element_at(lex, F.get(token_array, i)))
-
-    def contribution(t: Column, i: Column) -> Column:
-        e = F.try_element_at(lex, t)
-        v = F.when(e.getField("kind") == F.lit("word"), e.getField("valence"))
-        prev = entry(i - 1)
-        boost = F.coalesce(F.when(prev.getField("kind") == F.lit("booster"), prev.getField("valence")), F.lit(0.0))
-        negated = F.coalesce(
-            (entry(i - 1).getField("kind") == F.lit("negator"))
-            | (entry(i - 2).getField("kind") == F.lit("negator"))
-            | (entry(i - 3).getField("kind") == F.lit("negator")),
-            F.lit(False),
-        )
-        m = F.when(negated, F.lit(NEGATION_FACTOR)).otherwise(F.lit(1.0))
-        return F.coalesce((v + F.signum(v) * boost) * m, F.lit(0.0))
-
-    s = F.aggregate(F.transform(token_array, contribution), F.lit(0.0), lambda acc, x: acc + x)
-    return s / F.sqrt(s * s + F.lit(SCORE_ALPHA))
-
-
 def text_features(
     df: DataFrame,
     lexicon: DataFrame | None,
@@ -157,62 +115,11 @@ def score_reviews(reviews: DataFrame, lexicon: DataFrame, text_col: str = "revie
     return text_features(reviews, lexicon, id_col, text_col, out_col, None, keep_text=True)
 
 
-def score_reviews_inline(reviews: DataFrame, lexicon: DataFrame, text_col: str = "review_text", out_col: str = "score") -> DataFrame:
-    """Row-wise variant of score_reviews using array lambdas and a map-valued lexicon.
-
-    No shuffle, but map lookups are linear scans: meant for small lexicons."""
-    # The map is bound to a column first: subqueries may not sit inside lambdas.
-    return (
-        reviews.withColumn("_lex", lexicon_map(lexicon))
-        .withColumn("_toks", tokens(text_col))
-        .withColumn(out_col, sentiment_score(F.col("_toks"), F.col("_lex")))
-        .drop("_toks", "_lex")
-    )
-
-
-def hashed_vector(token_array: Column, dim: int = TEXT_VECTOR_DIM) -> Column:
-    """Signed feature hashing of tokens, L2-normalised (zeros when no token).
-
-    Per token, h = md5 hex; index = (first 8 hex digits as an integer) mod dim;
-    sign = +1 when the 9th hex digit is 0-7, else -1.
-    """
-    hashed = F.transform(
-        token_array,
-        lambda t: F.struct(
-            F.pmod(F.conv(F.substring(F.md5(t), 1, 8), 16, 10).cast("long"), F.lit(dim)).alias("i"),
-            F.when(F.substring(F.md5(t), 9, 1) <= F.lit("7"), F.lit(1)).otherwise(F.lit(-1)).alias("s"),
-        ),
-    )
-    return F.transform(
-        F.sequence(F.lit(0), F.lit(dim - 1)),
-        lambda j: F.aggregate(
-            hashed, F.lit(0), lambda acc, h: acc + F.when(h.getField("i") == j, h.getField("s")).otherwise(F.lit(0))
-        ),
-    )
-
-
-def normalise(raw: Column) -> Column:
-    norm = F.sqrt(F.aggregate(raw, F.lit(0.0), lambda acc, x: acc + x * x))
-    return F.when(norm > 0, F.transform(raw, lambda x: x / norm)).otherwise(
-        F.transform(raw, lambda x: F.lit(0.0))
-    )
-
-
 def embed_reviews(reviews: DataFrame, text_col: str = "review_text", out_col: str = "text_vector", dim: int = TEXT_VECTOR_DIM, id_col: str = "review_id") -> DataFrame:
     """Adds the hashed, L2-normalised text vector (array<double>) of `text_col`."""
     return text_features(reviews, None, id_col, text_col, None, out_col, dim, keep_text=True)
 
 
-def embed_reviews_inline(reviews: DataFrame, text_col: str = "review_text", out_col: str = "text_vector", dim: int = TEXT_VECTOR_DIM) -> DataFrame:
-    """Row-wise variant of embed_reviews using array lambdas (no shuffle)."""
-    return (
-        reviews.withColumn("_toks", tokens(text_col))
-        .withColumn("_raw", hashed_vector(F.col("_toks"), dim))
-        .withColumn(out_col, normalise(F.col("_raw")))
-        .drop("_toks", "_raw")
-    )
-
-
 def mean_vector(vector_col: str, dim: int = TEXT_VECTOR_DIM) -> Column:
     """Aggregate: component-wise mean of fixed-length vectors, as array<float>.
 

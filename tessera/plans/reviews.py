@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera.config import dataset_path, new_version
 from tessera.operators import reviews, text
-from tessera.plans import features
 from tessera.sources.tables import read_table
 
 
@@ -19,7 +18,9 @@ def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mean_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user: mean hashed text vector of the user's reviews and their count."""
-    return reviews.mean_embedding(features.review_table_frame(spark, data_dir))
+    from tessera.plans.features import review_table_frame
+
+    return reviews.mean_embedding(review_table_frame(spark, data_dir))
 
 
 def embed_text(spark: SparkSession, data_dir: str, encoder=None) -> DataFrame:
@@ -50,7 +51,9 @@ def review_text_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def review_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per user: mean and spread of rating, length and sentiment; words; helpfulness."""
-    return reviews.review_dispersion(features.review_table_frame(spark, data_dir), read_table(spark, data_dir, "sentiment_lexicon"))
+    from tessera.plans.features import review_table_frame
+
+    return reviews.review_dispersion(review_table_frame(spark, data_dir), read_table(spark, data_dir, "sentiment_lexicon"))
 
 
 def sentiment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -63,7 +66,9 @@ def review_topics(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
     reviews' hashed text vectors."""
     from tessera.operators.topics import review_topics as topics
 
-    return topics(features.review_table_frame(spark, data_dir), k=k)
+    from tessera.plans.features import review_table_frame
+
+    return topics(review_table_frame(spark, data_dir), k=k)
 
 
 def csv_export_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
