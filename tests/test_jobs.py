@@ -1,5 +1,6 @@
 """Laws of whole jobs on the small and the irregular data sets."""
 
+import json
 import math
 import os
 
@@ -167,3 +168,55 @@ def test_auto_encode_features(spark):
     assert got[("u1", "f")] == 1.0 and got[("u3", "f")] == 0.0 and got[("u2", "f")] is None
     assert got[("u1", "v_1")] == 2.0 and got[("u3", "v_1")] is None and got[("u2", "v_0")] is None
     assert len(got) == 3 * 6
+
+
+def test_snapshot_values_decode_to_training_values(spark):
+    training = features.training_dataset(spark, SMALL)
+    rows = {r["user_id"]: r.asDict() for r in training.collect()}
+    snap = online.online_snapshot(spark, SMALL).collect()
+    fields = {f.name: f.dataType.simpleString() for f in training.schema.fields}
+    assert {r["field"] for r in snap} == set(fields) - {"user_id", "churned"}
+    assert len(snap) == len(rows) * (len(fields) - 2)
+    for r in snap:
+        want = rows[r["key"][len("user:"):]][r["field"]]
+        t, v = fields[r["field"]], r["value"]
+        if want is None:
+            assert v == ""
+        elif t == "boolean":
+            assert v == ("True" if want else "False")
+        elif t.startswith("array"):
+            assert json.loads(v) == pytest.approx([float(x) for x in want], rel=1e-6)
+        elif t in ("double", "float"):
+            assert math.isclose(float(v), want, rel_tol=1e-12) or (math.isnan(want) and math.isnan(float(v)))
+        elif t == "bigint":
+            assert int(v) == want
+        else:
+            assert v == want
+
+
+def test_fallback_answers_from_store_then_training_table(spark):
+    import duckdb
+
+    from tessera.operators.online import encode_value
+
+    answers = {r["request_id"]: (r["value"], r["source"]) for r in online.lookup_with_fallback(spark, SMALL).collect()}
+    store = {
+        (k, f): v
+        for k, f, v in duckdb.sql(
+            f"select key, field, arg_max(value, written_at) from '{SMALL}/stored_features.parquet' group by 1, 2"
+        ).fetchall()
+    }
+    training = features.training_dataset(spark, SMALL)
+    encoded = training.select("user_id", *[encode_value(F.col(f.name), f.dataType).alias(f.name) for f in training.schema.fields if f.name != "user_id"])
+    offline = {r["user_id"]: r.asDict() for r in encoded.collect()}
+    requests = read_table(spark, SMALL, "feature_requests").where(F.col("feature_name").isNotNull()).collect()
+    assert set(answers) == {r["request_id"] for r in requests}
+    for r in requests:
+        key = None if r["user_id"] is None else "user:" + r["user_id"]
+        if key is not None and (key, r["feature_name"]) in store:
+            want = (store[(key, r["feature_name"])], "online")
+        elif r["user_id"] in offline and r["feature_name"] in offline[r["user_id"]]:
+            want = (offline[r["user_id"]][r["feature_name"]], "offline")
+        else:
+            want = (None, None)
+        assert answers[r["request_id"]] == want
