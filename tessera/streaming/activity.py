@@ -53,7 +53,8 @@ def closed_sessions(events: DataFrame, gap_minutes: int = 30, lateness: str = "2
     `gap_minutes` pass between neighbours. `lateness` bounds how late an event may arrive."""
     ev = (
         events.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
-        .withColumn("_t", F.col("ts").cast("timestamp"))
+        # event time as an instant read as UTC wall-clock: gaps do not depend on the session zone
+        .withColumn("_t", F.timestamp_micros(epoch_micros("ts")))
         .withWatermark("_t", lateness)
         .dropDuplicates(["event_id", "_t"])
     )
