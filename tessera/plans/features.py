@@ -14,10 +14,20 @@ from pyspark.sql import functions as F
 
 from tessera.config import DEFAULT_ACCOUNT_AS_OF, EVENT_TYPES, dataset_path
 from tessera.operators import materialize, profile, reviews, sessions
-from tessera.sources.tables import read_table, write_if_absent, write_table
+from tessera.sources.tables import (
+    input_fingerprint,
+    read_table,
+    record_fingerprint,
+    reuse_or_build,
+    write_if_absent,
+    write_table,
+)
 
 GROUPS = ("user_profile_features", "user_activity_features", "user_review_features", "churn_labels")
 
+# Raw tables the training table is derived from.
+TRAINING_INPUTS = ("user_accounts", "user_events", "product_reviews", "churn_outcomes", "sentiment_lexicon")
+
 # Columns of the training table, in order.
 TRAINING_COLUMNS = (
     "user_id", "age", "gender", "location", "income", "education", "loyalty_status", "account_age_days", "premium",
@@ -116,19 +126,32 @@ def build_groups(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
 
 def training_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     """The wide training table: the four groups joined on user_id, gaps filled."""
+    fingerprint = input_fingerprint(spark, data_dir, TRAINING_INPUTS)
     g = build_groups(spark, data_dir)
     table = materialize.training_dataset(
         g["user_profile_features"], g["user_activity_features"], g["user_review_features"], g["churn_labels"],
         keep_review_marker=True,
     )
-    written = write_table(table, dataset_path(spark, data_dir, "training_dataset"))
+    path = dataset_path(spark, data_dir, "training_dataset")
+    written = write_table(table, path)
+    record_fingerprint(spark, path, fingerprint)
     return written.drop("_has_review")
 
 
 def training_table_with_marker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training table plus `_has_review` (whether the user had a review-group row)."""
-    training_dataset(spark, data_dir)
-    return spark.read.parquet(dataset_path(spark, data_dir, "training_dataset"))
+    """The training table plus `_has_review` (whether the user had a review-group row).
+
+    Jobs that only read the training table (snapshots, models, reports) reuse the one
+    already written when its input files are unchanged, and build it otherwise."""
+    path = dataset_path(spark, data_dir, "training_dataset")
+    fingerprint = input_fingerprint(spark, data_dir, TRAINING_INPUTS)
+    reuse_or_build(spark, path, fingerprint, lambda: training_dataset(spark, data_dir))
+    return spark.read.parquet(path)
+
+
+def current_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training table as training_dataset returns it, reused when inputs are unchanged."""
+    return training_table_with_marker(spark, data_dir).drop("_has_review")
 
 
 def build_missing_groups(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
@@ -179,7 +202,7 @@ def auto_encode(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training table encoded by column type into named numeric features, long form."""
     from tessera.operators.encoding import auto_encode as encode
 
-    return encode(training_dataset(spark, data_dir))
+    return encode(current_training_table(spark, data_dir))
 
 
 def category_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -17,7 +17,7 @@ from tessera.sources.tables import RAW_TABLES, read_table
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Null share of every training-table column that has nulls."""
-    return monitor.null_profile(features.training_dataset(spark, data_dir))
+    return monitor.null_profile(features.current_training_table(spark, data_dir))
 
 
 def value_distribution(spark: SparkSession, data_dir: str, column: str = "loyalty_status", table: str = "user_accounts") -> DataFrame:

@@ -26,7 +26,7 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def online_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows as online records (key user:<id>, field, text value); label left out."""
-    return online.snapshot(features.training_dataset(spark, data_dir))
+    return online.snapshot(features.current_training_table(spark, data_dir))
 
 
 def online_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -67,7 +67,7 @@ def decode_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single-feature requests answered online, else from the offline training table."""
     return online.lookup_with_fallback(
-        _requests(spark, data_dir), _state(spark, data_dir), features.training_dataset(spark, data_dir)
+        _requests(spark, data_dir), _state(spark, data_dir), features.current_training_table(spark, data_dir)
     )
 
 

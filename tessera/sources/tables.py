@@ -65,3 +65,40 @@ def write_if_absent(spark: SparkSession, path: str, build) -> tuple[DataFrame, b
     if is_complete(spark, path):
         return spark.read.parquet(path), False
     return write_table(build(), path), True
+
+
+def input_fingerprint(spark: SparkSession, folder: str, names) -> str:
+    """Order-independent fingerprint of the files behind raw tables: path, size and
+    modification time of every file, hashed and summed on the executors (one small
+    aggregate per table; file contents are not read)."""
+    from pyspark.sql import functions as F
+
+    parts = []
+    for name in sorted(names):
+        meta = spark.read.format("binaryFile").load(table_path(folder, name)).select("path", "modificationTime", "length")
+        row = meta.agg(
+            F.count("*").alias("n"),
+            F.coalesce(F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)")), F.lit(0)).alias("h"),
+        ).first()
+        parts.append(f"{name}:{row['n']}:{row['h']}")
+    return "|".join(parts)
+
+
+def reuse_or_build(spark: SparkSession, path: str, fingerprint: str, build) -> DataFrame:
+    """The table at `path` when it was completely written from inputs with the same
+    fingerprint; otherwise `build()` (which must write `path`) runs and the fingerprint
+    is recorded next to the table."""
+    marker = f"{path.rstrip('/')}.inputs"
+    if is_complete(spark, path) and is_complete(spark, marker):
+        stored = spark.read.parquet(marker).first()
+        if stored is not None and stored["fingerprint"] == fingerprint:
+            return spark.read.parquet(path)
+    table = build()
+    record_fingerprint(spark, path, fingerprint)
+    return table
+
+
+def record_fingerprint(spark: SparkSession, path: str, fingerprint: str) -> None:
+    """Records the inputs a table at `path` was built from (a one-row sibling table)."""
+    marker = f"{path.rstrip('/')}.inputs"
+    spark.createDataFrame([(fingerprint,)], "fingerprint string").coalesce(1).write.mode("overwrite").parquet(marker)

@@ -220,3 +220,19 @@ def test_fallback_answers_from_store_then_training_table(spark):
         else:
             want = (None, None)
         assert answers[r["request_id"]] == want
+
+
+def test_training_table_is_reused_only_while_inputs_are_unchanged(spark, tmp_path):
+    folder = str(tmp_path / "raw")
+    for name in ("user_accounts", "user_events", "product_reviews", "churn_outcomes", "sentiment_lexicon"):
+        read_table(spark, SMALL, name).write.parquet(f"{folder}/{name}.parquet")
+    first = {r["user_id"]: r["churned"] for r in features.current_training_table(spark, folder).collect()}
+    again = {r["user_id"]: r["churned"] for r in features.current_training_table(spark, folder).collect()}
+    assert again == first
+    # relabel every outcome as churned: the table must be rebuilt from the new file
+    outcomes = read_table(spark, folder, "churn_outcomes").withColumn("churned", F.lit(1)).collect()
+    spark.createDataFrame(outcomes, read_table(spark, folder, "churn_outcomes").schema).write.mode("overwrite").parquet(
+        f"{folder}/churn_outcomes.parquet"
+    )
+    after = {r["user_id"]: r["churned"] for r in features.current_training_table(spark, folder).collect()}
+    assert set(after.values()) <= {1, None} and after != first
