@@ -46,6 +46,7 @@ def _bucketed(
     id_col: str,
     bucket_hours: float,
     extra: Sequence[str] = (),
+    require_time: bool = False,
 ) -> DataFrame:
     """Events with a non-null user, once per id, partitioned by (user, time bucket)."""
     bucket_micros = int(bucket_hours * MICROS_PER_HOUR)
@@ -59,6 +60,9 @@ def _bucketed(
     ev = ev.withColumn("_us", us.cast("long")).withColumn(
         "_bucket", F.floor(F.col("_us") / F.lit(bucket_micros)).cast("long")
     )
+    if require_time:
+        # stated before the exchange, so every plan over these rows shares one shuffle
+        ev = ev.where(F.col("_bucket").isNotNull())
     # Copies of an event are identical rows with the same user and time, hence bucket:
     # a distinct inside the (user, bucket) partitioning removes them with a hash
     # aggregate and no extra exchange.
@@ -186,7 +190,7 @@ def sessionize(
     over `gap_minutes`.
     """
     gap_limit_us = int(gap_minutes * MICROS_PER_MINUTE)
-    ev = _bucketed(events.where(F.col(ts_col).isNotNull()), user_col, ts_col, id_col, bucket_hours)
+    ev = _bucketed(events, user_col, ts_col, id_col, bucket_hours, require_time=True)
     w1 = Window.partitionBy("_user", "_bucket").orderBy("_us", "_id")
     ev = ev.withColumn("_gap_us", F.col("_us") - F.lag("_us").over(w1))
     ev = ev.withColumn("_local_breaks", F.sum(F.coalesce((F.col("_gap_us") > F.lit(gap_limit_us)).cast("int"), F.lit(0))).over(
