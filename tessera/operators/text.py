@@ -53,9 +53,11 @@ def text_features(
     exploded = base.select(
         F.col(id_col),
         *[F.col(c) for c in carried],
-        F.explode_outer(F.arrays_zip(F.col("_toks").alias("t0"), shifted[0].alias("t1"), shifted[1].alias("t2"), shifted[2].alias("t3"))).alias("_z"),
+        F.posexplode_outer(
+            F.arrays_zip(F.col("_toks").alias("t0"), shifted[0].alias("t1"), shifted[1].alias("t2"), shifted[2].alias("t3"))
+        ).alias("_pos", "_z"),
     ).select(
-        id_col, *carried,
+        id_col, *carried, "_pos",
         F.col("_z.t0").alias("_t0"), F.col("_z.t1").alias("_t1"), F.col("_z.t2").alias("_t2"), F.col("_z.t3").alias("_t3"),
     )
     # Carried columns are functionally dependent on the id. Variable-width ones become
@@ -79,6 +81,11 @@ def text_features(
                 f"_t{k}",
                 "left",
             )
+            if k == 0 and vector_col is None:
+                # Only lexicon words contribute; keep one row per text so every id survives.
+                exploded = exploded.where(
+                    (F.col("_k0") == F.lit("word")) | F.col("_pos").isNull() | (F.col("_pos") == F.lit(0))
+                )
         v = F.when(F.col("_k0") == F.lit("word"), F.col("_v0"))
         boost = F.coalesce(F.when(F.col("_k1") == F.lit("booster"), F.col("_v1")), F.lit(0.0))
         negated = F.coalesce(
