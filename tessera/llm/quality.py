@@ -34,11 +34,11 @@ SYMBOLS = "#*$%&|<>"
 
 # For each signal, its value and the smallest difference from the median that matters.
 SIGNALS = {
-    "symbols": (F.col("n_symbols") / F.col("n_words"), 0.3),
-    "capitals": (F.col("n_capitals") / F.col("word_chars"), 0.3),
-    "repeats": (F.col("n_repeat_words") / F.col("n_words"), 0.1),
-    "same_lines": (F.col("n_dup_lines") / F.col("n_lines"), 0.3),
-    "long_words": (F.col("word_chars") / F.col("n_words"), 8.0),
+    "symbols": ("try_divide(n_symbols, n_words)", 0.3),
+    "capitals": ("try_divide(n_capitals, word_chars)", 0.3),
+    "repeats": ("try_divide(n_repeat_words, n_words)", 0.1),
+    "same_lines": ("try_divide(n_dup_lines, n_lines)", 0.3),
+    "long_words": ("try_divide(word_chars, n_words)", 8.0),
 }
 
 
@@ -108,7 +108,7 @@ def measure(docs: DataFrame) -> DataFrame:
 
 def learned_limits(measured: DataFrame) -> DataFrame:
     """Limits of each (lang, source) in `measured`: one column for each signal."""
-    valued = measured.where("n_words > 0").select("lang", "source", *[value.alias(name) for name, (value, _) in SIGNALS.items()])
+    valued = measured.where("n_words > 0").select("lang", "source", *[F.expr(value).alias(name) for name, (value, _) in SIGNALS.items()])
     groups = checkpointed(
         valued.groupBy("lang", "source").agg(F.count("*").alias("n"), *[F.kll_sketch_agg_double(s).alias(s) for s in SIGNALS])
     )
@@ -123,7 +123,9 @@ def learned_limits(measured: DataFrame) -> DataFrame:
         return middle + (middle - low) * SPREADS + least
 
     least = {name: difference for name, (_, difference) in SIGNALS.items()}
-    corpus = merged("all").select(*[limit(F.col(f"all_{s}"), least[s]).alias(s) for s in SIGNALS]).first()
+    corpus = merged("all").where("all_n > 0").select(*[limit(F.col(f"all_{s}"), least[s]).alias(s) for s in SIGNALS]).first()
+    if corpus is None:
+        return groups.select("lang", "source", *[F.lit(0.0).alias(f"{s}_limit") for s in SIGNALS])
     own = {s: F.when(F.col("n") >= MIN_GROUP, F.col(s)).when(F.col("lang_n") >= MIN_GROUP, F.col(f"lang_{s}")) for s in SIGNALS}
     return groups.join(merged("lang", F.col("lang").alias("lang_name")), F.col("lang").eqNullSafe(F.col("lang_name"))).select(
         "lang", "source", *[F.coalesce(limit(own[s], least[s]), F.lit(corpus[s])).alias(f"{s}_limit") for s in SIGNALS]
@@ -139,7 +141,7 @@ def quality_report(docs: DataFrame) -> DataFrame:
     same = F.col("lang").eqNullSafe(F.col("limit_lang")) & F.col("source").eqNullSafe(F.col("limit_source"))
     within = F.lit(True)
     for name, (value, _) in SIGNALS.items():
-        within = within & F.coalesce(value <= F.col(f"{name}_limit"), F.lit(True))
+        within = within & F.coalesce(F.expr(value) <= F.col(f"{name}_limit"), F.lit(True))
     return measured.join(broadcast_if_small(checkpointed(limits)), same, "left").select(
         "doc_id",
         "n_words",

@@ -25,16 +25,17 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import sentencepiece
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
+from tessera.llm.common import slices
 from tessera.session import ship_package
 
 SPACE = "▁"
 MODEL = "piece_bpe_32k.model"
 LONG_WORD = 200
 # Words remembered by a task before it starts anew; bounds its memory.
-REMEMBERED = 300_000
+REMEMBERED = 200_000
+OUT = ["doc_id", "n_tokens", "tokens", "text"]
 _WORD = re.compile(f"{SPACE}+[^{SPACE}]*")
 _BASE = np.uint64(0xD6E8FEB86659FD93)
 
@@ -170,37 +171,25 @@ def decode_ids(ids: np.ndarray, texts: list[bytes]) -> str:
     return b"".join([texts[i] for i in ids.tolist()])[1:].decode("utf-8", "replace")
 
 
-def encoder(docs: DataFrame, path: str | None = None) -> tuple[Column, Column]:
-    """Two functions of columns for `docs`: text to token ids, and token ids to text."""
-    ship_package(docs.sparkSession)
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(load_pieces(path)))
-
-    @F.arrow_udf("array<int>")
-    def encode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        pieces, known = Pieces(*shared.value), {}
-        for batch in batches:
-            parts = []
-            for i in range(0, len(batch), 500):
-                ids = encode_texts(batch[i : i + 500].to_pylist(), pieces, known)
-                sizes = np.array([0 if x is None else len(x) for x in ids])
-                offsets = pa.array(np.append(0, np.cumsum(sizes)), pa.int32(), mask=np.array([x is None for x in ids] + [False]))
-                parts.append(pa.ListArray.from_arrays(offsets, np.concatenate([x for x in ids if x is not None] or [np.zeros(0, np.int32)])))
-            yield pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
-
-    @F.arrow_udf("string")
-    def decode(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        texts = shared.value[4]
-        for batch in batches:
-            yield pa.array((decode_ids(x.values.to_numpy(), texts) if x.is_valid else None for x in batch), pa.string())
-
-    return encode, decode
+def _token_lists(ids: list[np.ndarray | None]) -> pa.ListArray:
+    offsets = np.append(0, np.cumsum([0 if x is None else len(x) for x in ids]))
+    missing = np.array([x is None for x in ids] + [False])
+    values = np.concatenate([np.zeros(0, np.int32), *(x for x in ids if x is not None)])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32(), mask=missing), values)
 
 
 def encode_documents(docs: DataFrame, path: str | None = None) -> DataFrame:
     """Per document: doc_id, n_tokens, tokens, and the text decoded from them."""
-    encode, decode = encoder(docs, path)
-    return (
-        docs.select("doc_id", encode(F.col("text")).alias("tokens"))
-        .select("doc_id", F.coalesce(F.size("tokens"), F.lit(0)).alias("n_tokens"), "tokens")
-        .withColumn("text", decode(F.col("tokens")))
-    )
+    ship_package(docs.sparkSession)
+    shared = docs.sparkSession.sparkContext.broadcast(tuple(load_pieces(path)))
+
+    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces, known = Pieces(*shared.value), {}
+        for batch in slices(batches, "text"):
+            ids = encode_texts(batch["text"].to_pylist(), pieces, known)
+            texts = [None if x is None else decode_ids(x, pieces.texts) for x in ids]
+            sizes = pa.array([0 if x is None else len(x) for x in ids], pa.int32())
+            yield pa.record_batch([batch["doc_id"], sizes, _token_lists(ids), pa.array(texts, pa.string())], OUT)
+
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    return docs.select("doc_id", "text").mapInArrow(encode, f"doc_id {kind}, n_tokens int, tokens array<int>, text string")
