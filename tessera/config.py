@@ -50,15 +50,16 @@ STORE_CONF = "spark.tessera.store.dir"
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The shared folder of the cluster: the session's checkpoint directory."""
+    """The shared folder of the cluster: the same in every session with the same settings.
+
+    Checkpoints go to a folder of the application below it, which Spark names."""
     sc = spark.sparkContext
-    path = sc.getCheckpointDir()
-    if path:
-        return path
     path = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir")
-    if path:
+    current = sc.getCheckpointDir()
+    if current is None and path:
         sc.setCheckpointDir(path)
-        return sc.getCheckpointDir() or path
+    if path or current:
+        return (path or current.rstrip("/").rpartition("/")[0]).rstrip("/")
     raise RuntimeError(
         "No shared folder: set spark.checkpoint.dir (or call SparkContext.setCheckpointDir) "
         "to a directory every executor can reach."

@@ -2,12 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, NumericType, StringType
 
-from tessera.operators.ml import VOCABULARY_LIMIT
-
 
 def auto_encode(table: DataFrame, key_col: str = "user_id") -> DataFrame:
     """(key, feature, value) for every row and generated feature.
@@ -15,10 +13,9 @@ def auto_encode(table: DataFrame, key_col: str = "user_id") -> DataFrame:
     Arrays c give c_0, c_1, ... (as many as the longest array); text columns c give
     c_<value> for each distinct non-null value (1.0 when equal, 0.0 otherwise or when
     null); booleans give 1.0/0.0; numeric columns keep their name. Null numbers and a
-    null array's elements give null. Vocabularies are size-checked before they shape
-    the plan; the unpivot itself is row-wise.
+    null array's elements give null. The unpivot is row-wise.
     """
-    cols = []
+    cols, flags = [], []
     for f in table.schema.fields:
         if f.name == key_col:
             continue
@@ -27,21 +24,25 @@ def auto_encode(table: DataFrame, key_col: str = "user_id") -> DataFrame:
             width = table.select(F.max(F.size(c))).first()[0] or 0
             cols += [F.get(c, i).cast("double").alias(f"{f.name}_{i}") for i in range(width)]
         elif isinstance(f.dataType, StringType):
-            values = table.where(c.isNotNull()).select(c.alias("v")).distinct().orderBy("v").limit(VOCABULARY_LIMIT + 1).collect()
-            if len(values) > VOCABULARY_LIMIT:
-                raise ValueError(f"column {f.name} has more than {VOCABULARY_LIMIT} distinct values")
-            cols += [
-                F.when(c == F.lit(r["v"]), F.lit(1.0)).otherwise(F.lit(0.0)).alias(f"{f.name}_{r['v']}") for r in values
-            ]
+            values = [r["v"] for r in table.where(c.isNotNull()).select(c.alias("v")).distinct().orderBy("v").collect()]
+            if values:
+                flags.append((f.name, values))
         elif isinstance(f.dataType, BooleanType):
             cols.append(c.cast("double").alias(f.name))
         elif isinstance(f.dataType, NumericType):
             cols.append(c.cast("double").alias(f.name))
-    wide = table.select(F.col(key_col), *cols)
-    names = [n for n in wide.columns if n != key_col]
-    renamed = wide.toDF(key_col, *[f"_c{i}" for i in range(len(names))])
-    long = renamed.select(
-        key_col,
-        F.explode(F.array(*[F.struct(F.lit(n).alias("feature"), F.col(f"_c{i}").alias("value")) for i, n in enumerate(names)])).alias("_f"),
-    )
+    names = table.select(*cols).columns if cols else []
+    single = [F.struct(F.lit(n).alias("feature"), c.alias("value")) for n, c in zip(names, cols)]
+
+    def flagged(name: str, values: list[str]) -> Column:
+        return F.transform(
+            F.lit(values),
+            lambda v: F.struct(
+                F.concat(F.lit(f"{name}_"), v).alias("feature"),
+                F.coalesce((F.col(name) == v).cast("double"), F.lit(0.0)).alias("value"),
+            ),
+        )
+
+    groups = ([F.array(*single)] if single else []) + [flagged(name, values) for name, values in flags]
+    long = table.select(F.col(key_col), F.explode(F.concat(*groups)).alias("_f"))
     return long.select(key_col, F.col("_f.feature").alias("feature"), F.col("_f.value").cast("double").alias("value"))

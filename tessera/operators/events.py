@@ -22,13 +22,17 @@ def event_metadata_features(events: DataFrame) -> DataFrame:
     Parsing is native (from_json); the favourite method is an arg-max over a partial
     (user, method) count, so no user's rows are gathered in one place.
     """
-    ev = distinct_events(events).where(F.col("user_id").isNotNull())
-    as_map = F.from_json(F.col("metadata"), "map<string,string>")
+    # Repeated deliveries are equal in every column, so a few columns tell them apart without sorting rows.
+    ev = events.where(F.col("user_id").isNotNull()).select("event_id", "user_id", "event_type", "metadata").distinct()
+    # In brackets the text must be a list of one object: trailing text, lists and single quotes fail.
+    listed = F.from_json(
+        F.concat(F.lit("["), F.col("metadata"), F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"}
+    )
     fields = F.from_json(F.col("metadata"), METADATA_SCHEMA)
     ev = ev.select(
         "user_id",
         "event_type",
-        as_map.isNotNull().alias("_valid"),
+        F.coalesce((F.size(listed) == 1) & F.get(listed, 0).isNotNull(), F.lit(False)).alias("_valid"),
         F.col("metadata").isNotNull().alias("_present"),
         fields.alias("_m"),
     )

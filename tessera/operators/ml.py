@@ -46,34 +46,31 @@ COUNT_FEATURES = (
     "total_reviews",
     *[f"event_vector_{t}" for t in EVENT_TYPES],
 )
-# Largest vocabulary of one categorical column turned into one-hot flags.
-VOCABULARY_LIMIT = 10_000
 SPLIT_SEED = 42
 TEST_SHARE = 0.2
 
 
 def categorical_vocabulary(df: DataFrame, columns: Sequence[str] = CATEGORICAL_PROFILE_COLUMNS) -> dict[str, list[str]]:
-    """Distinct non-null values of each column in code-point order (size-checked).
+    """Distinct non-null values of each column in code-point order.
 
     One distinct aggregate over (column, value) pairs for all columns together."""
     pairs = df.select(
         F.explode(F.array(*[F.struct(F.lit(c).alias("c"), F.col(c).cast("string").alias("v")) for c in columns])).alias("p")
     ).select("p.c", "p.v").where(F.col("v").isNotNull()).distinct()
-    limit = VOCABULARY_LIMIT * len(columns)
-    rows = pairs.limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"categorical columns have more than {VOCABULARY_LIMIT} distinct values each")
     vocab: dict[str, list[str]] = {c: [] for c in columns}
-    for r in rows:
+    for r in pairs.collect():
         vocab[r["c"]].append(r["v"])
     for c in columns:
-        if len(vocab[c]) > VOCABULARY_LIMIT:
-            raise ValueError(f"column {c} has more than {VOCABULARY_LIMIT} distinct values")
         # code-point order: Python orders str by code point
         vocab[c].sort()
     return vocab
 
 
+def one_hot(value: Column, vocabulary: list[str]) -> Column:
+    """1.0 at the place of `value` in the vocabulary, 0.0 elsewhere: one array comparison for any number of values."""
+    return F.transform(F.lit(vocabulary), lambda v: value.eqNullSafe(v).cast("double"))
+
+
 def model_matrix(training: DataFrame, labelled_only: bool = True, vocab: dict[str, list[str]] | None = None, dim: int = TEXT_VECTOR_DIM) -> DataFrame:
     """Numeric feature array and label per training row.
 
@@ -90,9 +87,8 @@ def model_matrix(training: DataFrame, labelled_only: bool = True, vocab: dict[st
         parts.append(F.coalesce(x, F.lit(0.0)) if c in COUNT_FEATURES else x)
     tv = F.col("topic_vector")
     parts += [F.coalesce(F.get(tv, i).cast("double"), F.lit(0.0)) for i in range(dim)]
-    for c, values in vocab.items():
-        parts += [F.col(c).eqNullSafe(F.lit(v)).cast("double") for v in values]
-    return rows.select("user_id", F.array(*parts).alias("features"), F.col("churned").cast("int").alias("label"))
+    flags = [one_hot(F.col(c), values) for c, values in vocab.items() if values]
+    return rows.select("user_id", F.concat(F.array(*parts), *flags).alias("features"), F.col("churned").cast("int").alias("label"))
 
 
 def stratified_split(matrix: DataFrame, seed: int = SPLIT_SEED, test_share: float = TEST_SHARE) -> DataFrame:

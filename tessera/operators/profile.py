@@ -107,31 +107,3 @@ def category_vocabulary(profile: DataFrame, columns=CATEGORICAL_PROFILE_COLUMNS)
         (F.row_number().over(w) - 1).cast("int").alias("index"),
         F.col("count").cast("long"),
     )
-
-
-# Churn probability by satisfaction score for the scores between the sure and the never cases.
-CHURN_PROBABILITY_BY_SCORE = {4: 0.7, 5: 0.5, 6: 0.3}
-
-
-def churn_from_satisfaction(score: str = "satisfaction_score", key: str = "user_id", seed: int = 42) -> "F.Column":
-    """Label derived from a satisfaction score: 1 for scores up to 3; 4, 5 and 6 churn with
-    probability 0.7, 0.5 and 0.3; anything else, null included, gives 0.
-
-    The draw is a deterministic uniform of (seed, 'label', key), so the label does not
-    depend on partitioning or reruns."""
-    from tessera.functions.columns import unit_uniform
-
-    s = F.col(score)
-    u = unit_uniform(seed, "label", key)
-    p = F.lit(0.0)
-    for value, prob in CHURN_PROBABILITY_BY_SCORE.items():
-        p = F.when(s == F.lit(value), F.lit(prob)).otherwise(p)
-    p = F.when(s <= F.lit(3), F.lit(1.0)).otherwise(p)
-    return F.coalesce((u < p).cast("long"), F.lit(0)).cast("long")
-
-
-def prepare_target_table(accounts: DataFrame, seed: int = 42) -> DataFrame:
-    """Raw accounts -> target table: surrogate key, satisfaction score and a churn label
-    derived from the score (see churn_from_satisfaction). Row-wise, no shuffle."""
-    keyed = accounts.select(surrogate_id("id").alias("user_id"), F.col("satisfaction_score").cast("int"))
-    return keyed.select("user_id", "satisfaction_score", churn_from_satisfaction(seed=seed).alias("churned"))

@@ -57,16 +57,23 @@ def _kth(values: DataFrame, k: int, final_limit: int, sketch_points: int, known_
     lo, hi = -math.inf, math.inf
     base = 0  # number of values below the current range
     current = values
-    for step in range(8):
-        pairs = None if (step == 0 and known_large) else _small_counts(current, final_limit)
+    while True:
+        pairs = None if known_large else _small_counts(current, final_limit)
+        known_large = False
         if pairs is not None:
             return _kth_of_counts(pairs, k - base)
         probs = [i / sketch_points for i in range(1, sketch_points)]
         cuts = current.agg(F.percentile_approx("_x", probs, 10 * sketch_points).alias("c")).first()["c"]
         splits = sorted(set(float(c) for c in cuts if lo < c < hi))
         if not splits:
-            # every value in the range is equal
-            return float(current.agg(F.min("_x")).first()[0])
+            # One value fills nearly all of the range: it holds the rank, or the rank lies above it.
+            edge = float(current.agg(F.min("_x")).first()[0])
+            equal = current.where(F.col("_x") == F.lit(edge)).count()
+            if k < base + equal:
+                return edge
+            base, lo = base + equal, edge
+            current = current.where(F.col("_x") > F.lit(edge))
+            continue
         edges = [lo] + splits + [hi]
         bucketizer = Bucketizer(splits=[-math.inf] + splits + [math.inf], inputCol="_x", outputCol="_b")
         per_bucket = bucketizer.transform(current).groupBy("_b").count().collect()
@@ -87,7 +94,6 @@ def _kth(values: DataFrame, k: int, final_limit: int, sketch_points: int, known_
             cond = cond & (F.col("_x") < F.lit(hi_new))
         current = current.where(cond)
         lo, hi = lo_new, hi_new
-    raise RuntimeError("quantile search did not converge")
 
 
 def exact_quantiles(
@@ -142,10 +148,9 @@ def approx_quantiles(df: DataFrame, column: str, probabilities: Sequence[float],
         F.percentile_approx("_x", list(probabilities), accuracy).alias("_v"),
         F.count("*").alias("n"),
     )
-    return agg.select(
-        F.posexplode("_v").alias("_i", "value"), "n"
-    ).select(
-        F.element_at(F.array(*[F.lit(float(q)) for q in probabilities]), F.col("_i") + 1).alias("quantile"),
-        "value",
+    wanted = F.array(*[F.struct(F.lit(float(q)).alias("quantile"), F.lit(i).alias("i")) for i, q in enumerate(probabilities)])
+    return agg.select("_v", "n", F.explode(wanted).alias("q")).select(
+        "q.quantile",
+        F.get("_v", F.col("q.i")).alias("value"),
         F.col("n").cast("long").alias("n"),
     )

@@ -10,9 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BooleanType, IntegralType, NumericType, StringType
 
-from tessera.operators.joins import has_at_most
 
-REGISTRY_ROW_LIMIT = 100_000
 
 # Declared type of each registry dtype.
 DTYPE_TO_SPARK = {
@@ -67,8 +65,6 @@ def raise_on_schema_errors(report: DataFrame) -> None:
 
 
 def registry_rows(registry: DataFrame, group: str | None = None) -> list:
-    if not has_at_most(registry, REGISTRY_ROW_LIMIT):
-        raise ValueError("feature registry is larger than expected")
     rows = registry.where(F.col("group_name") == F.lit(group)) if group is not None else registry
     return rows.collect()
 

@@ -11,7 +11,7 @@ from tessera.config import DEFAULT_ACCOUNT_AS_OF, DEFAULT_REFRESH_CUTOFF, datase
 from tessera.functions.columns import ntz_literal, surrogate_id
 from tessera.operators import events, profile, reviews, sessions
 from tessera.operators.pii import email_token
-from tessera.sources.tables import read_table, write_table
+from tessera.sources.tables import input_fingerprint, read_table, reuse_or_build, write_table
 
 
 def sessionize(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -43,20 +43,23 @@ def refresh_entities(spark: SparkSession, data_dir: str, cutoff: _dt.datetime =
     """Recomputes the activity group only for users with events ingested at or after
     `cutoff`; other users keep their rows from the build over earlier arrivals.
 
-    The previous build is written first; the refreshed rows are checkpointed (lineage
-    cut in the shared checkpoint folder) before they replace it, so the table is never
-    overwritten while a plan still reads it.
+    The build over earlier arrivals is stored and read again while the log is unchanged,
+    so a refresh computes the chosen users only.
     """
     ev = read_table(spark, data_dir, "user_events")
     cut = ntz_literal(cutoff)
     path = dataset_path(spark, data_dir, "user_activity_features_refreshed")
-    previous = write_table(sessions.activity_measures(ev.where(F.col("ingested_at") < cut)), path)
+    previous = reuse_or_build(
+        spark,
+        f"{path}_before",
+        f"{cutoff} {input_fingerprint(spark, data_dir, ['user_events'])}",
+        lambda: sessions.activity_measures(ev.where(F.col("ingested_at") < cut)),
+    )
     chosen = ev.where((F.col("ingested_at") >= cut) & F.col("user_id").isNotNull()).select("user_id").distinct()
     anchor = ev.select(F.max("ts")).scalar()
     fresh = sessions.activity_measures(ev.join(chosen, "user_id", "left_semi"), anchor=anchor)
     kept = previous.join(chosen, "user_id", "left_anti")
-    refreshed = kept.unionByName(fresh).checkpoint()
-    return write_table(refreshed, path)
+    return write_table(kept.unionByName(fresh), path)
 
 
 def account_age_days(spark: SparkSession, data_dir: str, as_of: _dt.datetime = DEFAULT_ACCOUNT_AS_OF) -> DataFrame:

@@ -17,8 +17,7 @@ from tessera.operators import materialize, profile, reviews, sessions
 from tessera.sources.tables import (
     input_fingerprint,
     read_table,
-    record_fingerprint,
-    reuse_or_build,
+    current_table,
     write_if_absent,
     write_table,
 )
@@ -73,13 +72,6 @@ def prepare_user_table(spark: SparkSession, data_dir: str, as_of: _dt.datetime =
     return write_table(user_table_frame(spark, data_dir, as_of), dataset_path(spark, data_dir, "user_table"))
 
 
-def prepare_target_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw accounts -> target_table: a churn label derived from the satisfaction score."""
-    return write_table(
-        profile.prepare_target_table(read_table(spark, data_dir, "user_accounts")), dataset_path(spark, data_dir, "target_table")
-    )
-
-
 def user_profile_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profile group: imputed profile attributes, one row per account."""
     user_table = prepare_user_table(spark, data_dir)
@@ -132,10 +124,7 @@ def training_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
         g["user_profile_features"], g["user_activity_features"], g["user_review_features"], g["churn_labels"],
         keep_review_marker=True,
     )
-    path = dataset_path(spark, data_dir, "training_dataset")
-    written = write_table(table, path)
-    record_fingerprint(spark, path, fingerprint)
-    return written.drop("_has_review")
+    return write_table(table, dataset_path(spark, data_dir, "training_dataset"), fingerprint).drop("_has_review")
 
 
 def training_table_with_marker(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,8 +134,11 @@ def training_table_with_marker(spark: SparkSession, data_dir: str) -> DataFrame:
     already written when its input files are unchanged, and build it otherwise."""
     path = dataset_path(spark, data_dir, "training_dataset")
     fingerprint = input_fingerprint(spark, data_dir, TRAINING_INPUTS)
-    reuse_or_build(spark, path, fingerprint, lambda: training_dataset(spark, data_dir))
-    return spark.read.parquet(path)
+    table = current_table(spark, path, fingerprint)
+    if table is None:
+        training_dataset(spark, data_dir)
+        table = current_table(spark, path, fingerprint)
+    return table
 
 
 def current_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -154,6 +146,17 @@ def current_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return training_table_with_marker(spark, data_dir).drop("_has_review")
 
 
+def group_columns(spark: SparkSession, data_dir: str, group: str) -> list[str]:
+    """The features of a group, from the plan that builds it."""
+    frames = {
+        "user_profile_features": lambda: user_table_frame(spark, data_dir, DEFAULT_ACCOUNT_AS_OF),
+        "user_activity_features": lambda: activity_frame(spark, data_dir, sessions.COMPAT),
+        "user_review_features": lambda: review_group_frame(spark, data_dir),
+        "churn_labels": lambda: labels_frame(spark, data_dir),
+    }
+    return [c for c in frames[group]().columns if c != "user_id"]
+
+
 def build_missing_groups(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Builds every feature group whose table is missing or incomplete; finished groups
     are left alone, so a stopped run resumes where it stopped.
@@ -385,13 +388,3 @@ c AS (SELECT column_name, value, count(*) AS count FROM v GROUP BY ALL)
 SELECT column_name, value, CAST(row_number() OVER (PARTITION BY column_name ORDER BY value) - 1 AS INTEGER) AS index, count
 FROM c
 """
-
-PREPARE_TARGET_TABLE_SQL = """
-WITH k AS (SELECT substr(md5(CAST(id AS VARCHAR)), 1, 12) AS user_id, satisfaction_score FROM user_accounts)
-SELECT user_id, satisfaction_score,
-       CAST(coalesce(('0x' || substr(md5('42:label:' || user_id), 1, 13))::BIGINT / 4503599627370496.0
-                     < CASE WHEN satisfaction_score <= 3 THEN 1.0 WHEN satisfaction_score = 4 THEN 0.7
-                            WHEN satisfaction_score = 5 THEN 0.5 WHEN satisfaction_score = 6 THEN 0.3 ELSE 0.0 END,
-                     false) AS BIGINT) AS churned
-FROM k
-"""

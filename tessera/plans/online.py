@@ -9,8 +9,9 @@ from __future__ import annotations
 import datetime as _dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tessera.config import DEFAULT_SNAPSHOT_AS_OF, dataset_path, new_version
+from tessera.config import DEFAULT_SNAPSHOT_AS_OF, dataset_path
 from tessera.operators import online
 from tessera.plans import features
 from tessera.sources.tables import read_table, write_table
@@ -20,6 +21,12 @@ def _state(spark: SparkSession, data_dir: str) -> DataFrame:
     return online.store_state(read_table(spark, data_dir, "stored_features"))
 
 
+def _requested_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store's state for requested keys: others are dropped before the push history is aggregated."""
+    keys = _requests(spark, data_dir).select(online.store_key().alias("key")).distinct()
+    return online.store_state(read_table(spark, data_dir, "stored_features").join(keys, "key", "left_semi"))
+
+
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feature_requests")
 
@@ -34,29 +41,28 @@ def online_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
     The new state is written whole to a fresh version folder, never over what it reads."""
     new_state = online.upsert(_state(spark, data_dir), online_snapshot(spark, data_dir))
-    return write_table(new_state, dataset_path(spark, data_dir, "online_store", new_version()))
+    return write_table(new_state, dataset_path(spark, data_dir, "online_store"))
 
 
 def lookup_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored field for each all-feature request."""
-    return online.lookup_all(_requests(spark, data_dir), _state(spark, data_dir))
+    return online.lookup_all(_requests(spark, data_dir), _requested_state(spark, data_dir))
 
 
 def lookup_single_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stored value for each single-feature request that finds its key and field."""
-    return online.lookup_single(_requests(spark, data_dir), _state(spark, data_dir))
+    return online.lookup_single(_requests(spark, data_dir), _requested_state(spark, data_dir))
 
 
 def lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests that find nothing in the store, with the reason."""
-    return online.lookup_misses(_requests(spark, data_dir), _state(spark, data_dir))
+    return online.lookup_misses(_requests(spark, data_dir), _requested_state(spark, data_dir))
 
 
 def lookup_feature_group(spark: SparkSession, data_dir: str, group: str = "user_activity_features") -> DataFrame:
     """One feature group's stored fields for each all-feature request."""
-    if group != "user_activity_features":
-        raise ValueError(f"no field list for group {group!r}")
-    return online.lookup_group(_requests(spark, data_dir), _state(spark, data_dir))
+    fields = features.group_columns(spark, data_dir, group)
+    return online.lookup_group(_requests(spark, data_dir), _requested_state(spark, data_dir), fields, ())
 
 
 def decode_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,9 +72,10 @@ def decode_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Single-feature requests answered online, else from the offline training table."""
-    return online.lookup_with_fallback(
-        _requests(spark, data_dir), _state(spark, data_dir), features.current_training_table(spark, data_dir)
-    )
+    requests = _requests(spark, data_dir)
+    users = requests.select("user_id").distinct()
+    offline = features.current_training_table(spark, data_dir).join(users, "user_id", "left_semi")
+    return online.lookup_with_fallback(requests, _requested_state(spark, data_dir), offline)
 
 
 def snapshot_as_of(spark: SparkSession, data_dir: str, as_of: _dt.datetime = DEFAULT_SNAPSHOT_AS_OF) -> DataFrame:
@@ -80,15 +87,18 @@ def publish_to_external_store(spark: SparkSession, data_dir: str, client_factory
     """Pushes every snapshot record into an external key-value service from the executors.
 
     `client_factory` builds a client on each executor (see tessera.sources.sinks); by
-    default the records go to a file-backed hash store under the dataset's folder.
-    Returns per-key field counts of what was sent.
+    default Spark writes the hashes to a table under the dataset's folder. All is sent when
+    this returns; the result is a stored report with the number of fields sent for each key.
     """
-    from tessera.sources.sinks import FileHashStore, publish_hashes
+    from tessera.sources.sinks import hashes, publish_hashes
 
     snap = online_snapshot(spark, data_dir)
     if client_factory is None:
-        client_factory = FileHashStore.factory(dataset_path(spark, data_dir, "external_store", new_version()))
-    return publish_hashes(snap, client_factory, batch_size)
+        sent = write_table(hashes(snap), dataset_path(spark, data_dir, "external_store"))
+        report = sent.select("key", F.size("fields").cast("long").alias("fields"))
+    else:
+        report = publish_hashes(snap, client_factory, batch_size)
+    return write_table(report, dataset_path(spark, data_dir, "publish_report"))
 
 
 # ---------------------------------------------------------------- reference SQL

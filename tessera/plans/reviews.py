@@ -23,17 +23,6 @@ def mean_embedding(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.mean_embedding(review_table_frame(spark, data_dir))
 
 
-def embed_text(spark: SparkSession, data_dir: str, encoder=None) -> DataFrame:
-    """A dense vector per distinct review; blank text is encoded too.
-
-    `encoder` is an optional sentence encoder (see tessera.functions.encoders); by
-    default the hashed, L2-normalised token vector is used."""
-    from tessera.functions.encoders import encode_texts
-
-    rv = reviews.distinct_reviews(read_table(spark, data_dir, "product_reviews")).select("review_id", "review_text")
-    return encode_texts(rv, "review_id", "review_text", encoder)
-
-
 def review_user_mapping(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reviewer's assigned account (MD5 of the reviewer code mod the account count)."""
     return reviews.review_user_mapping(read_table(spark, data_dir, "product_reviews"), read_table(spark, data_dir, "user_accounts"))

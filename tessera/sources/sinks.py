@@ -12,9 +12,6 @@ for a Redis deployment it would wrap a pipeline of HSET calls.
 
 from __future__ import annotations
 
-import json
-import os
-import uuid
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -22,12 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def hashes(snapshot: DataFrame) -> DataFrame:
+    """One row (key, fields) for each key of a long snapshot."""
+    return snapshot.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("field", "value"))).alias("fields"))
+
+
 def publish_hashes(snapshot: DataFrame, client_factory: Callable[[], object], batch_size: int = 500) -> DataFrame:
     """Sends one hash per key; returns (key, fields) for every key sent."""
     from tessera.session import ship_package
 
     ship_package(snapshot.sparkSession)
-    hashes = snapshot.groupBy("key").agg(F.map_from_entries(F.collect_list(F.struct("field", "value"))).alias("fields"))
 
     def push(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         client = client_factory()
@@ -40,32 +41,4 @@ def publish_hashes(snapshot: DataFrame, client_factory: Callable[[], object], ba
         finally:
             client.close()
 
-    return hashes.mapInPandas(push, "key string, fields long")
-
-
-class FileHashStore:
-    """A file-backed stand-in for a key-value service, for tests and dry runs.
-
-    Each client appends its hashes as JSON lines to its own file in `folder` (a path
-    every executor can write to, e.g. on a shared file system)."""
-
-    def __init__(self, folder: str):
-        self.folder = folder[len("file:") :] if folder.startswith("file:") else folder
-        os.makedirs(self.folder, exist_ok=True)
-        self._fh = open(os.path.join(self.folder, f"part-{uuid.uuid4().hex}.jsonl"), "a", encoding="utf-8")
-
-    @classmethod
-    def factory(cls, folder: str) -> Callable[[], "FileHashStore"]:
-        return lambda: cls(folder)
-
-    def hset_many(self, items):
-        for key, mapping in items:
-            self._fh.write(json.dumps({"key": key, "fields": mapping}, ensure_ascii=False) + "\n")
-
-    def close(self):
-        self._fh.close()
-
-    @staticmethod
-    def read(spark, folder: str) -> DataFrame:
-        """The stored hashes as (key, fields) rows; later writes of a key win."""
-        return spark.read.schema("key string, fields map<string,string>").json(folder)
+    return hashes(snapshot).mapInPandas(push, "key string, fields long")

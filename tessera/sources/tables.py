@@ -1,15 +1,22 @@
 """Reading the raw tables and writing offline-store tables.
 
 Raw tables are Parquet files or folders named ``<folder>/<table>.parquet``. Feature
-groups and derived tables are written whole with ``mode("overwrite")`` and read back,
-so each job's result is a table in the store, not a lazy plan over the inputs.
+groups and derived tables are written as new versions of their table and read back, so
+each job's result is a table in the store, not a lazy plan over the inputs.
 """
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.utils import AnalysisException
 
+from tessera.config import new_version
+
+# Part of every fingerprint; raise it when stored tables change their meaning.
+STORE_FORMAT = "2"
+
 RAW_TABLES = (
     "user_accounts",
     "user_events",
@@ -31,17 +38,41 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> DataFrame:
-    """Overwrite `path` with `df` and return the table as read back from storage.
+def write_table(df: DataFrame, path: str, fingerprint: str = "") -> DataFrame:
+    """Writes `df` as a new version of the table at `path` and returns it as read back.
+
+    Earlier versions stay: tables returned before remain readable, and a failed write
+    leaves the last complete version current. `fingerprint` names what the table was built from."""
+    target = version_path(path, fingerprint)
+    df.write.parquet(target)
+    return df.sparkSession.read.parquet(target)
+
+
+def version_path(path: str, fingerprint: str = "") -> str:
+    """A folder for a new version of what is stored at `path`."""
+    return f"{path.rstrip('/')}/{new_version()}-{_short(fingerprint)}"
 
-    The write replaces an earlier table of the same name in one job; Spark marks a
-    complete write with a _SUCCESS file, which `is_complete` looks for.
-    """
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
-    return df.sparkSession.read.parquet(path)
+
+def _short(fingerprint: str) -> str:
+    return hashlib.md5(fingerprint.encode()).hexdigest()[:12]
+
+
+def latest_version(spark: SparkSession, path: str, fingerprint: str | None = None, inside: str = "") -> str | None:
+    """Folder of the newest complete version (of that fingerprint) at `path`, or None.
+
+    A version is complete when Spark's _SUCCESS marker stands in it, or in its folder `inside`."""
+    marker = f"{inside}/_SUCCESS"
+    # Spark's readers pass over names with a leading underscore; its file systems list them.
+    pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/v*{marker}")
+    found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
+    versions = [str(f.getPath().toString()).removesuffix(marker) for f in found or ()]
+    return max((v for v in versions if fingerprint is None or v.endswith(_short(fingerprint))), default=None)
+
+
+def current_table(spark: SparkSession, path: str, fingerprint: str | None = None) -> DataFrame | None:
+    """The newest complete version of the table at `path`, or None."""
+    version = latest_version(spark, path, fingerprint)
+    return None if version is None else spark.read.parquet(version)
 
 
 def is_complete(spark: SparkSession, path: str) -> bool:
@@ -57,14 +88,11 @@ def is_complete(spark: SparkSession, path: str) -> bool:
 
 
 def write_if_absent(spark: SparkSession, path: str, build) -> tuple[DataFrame, bool]:
-    """Build and write a table only if no complete table exists at `path`.
+    """The table at `path`, built and written only if no complete version exists.
 
-    `build` is a zero-argument callable returning the DataFrame to write; it is not
-    called when the table is already complete. Returns (table, built).
-    """
-    if is_complete(spark, path):
-        return spark.read.parquet(path), False
-    return write_table(build(), path), True
+    `build` is a zero-argument callable returning the DataFrame to write. Returns (table, built)."""
+    table = current_table(spark, path)
+    return (write_table(build(), path), True) if table is None else (table, False)
 
 
 def input_fingerprint(spark: SparkSession, folder: str, names) -> str:
@@ -81,24 +109,10 @@ def input_fingerprint(spark: SparkSession, folder: str, names) -> str:
             F.coalesce(F.sum(F.xxhash64("path", "modificationTime", "length").cast("decimal(38,0)")), F.lit(0)).alias("h"),
         ).first()
         parts.append(f"{name}:{row['n']}:{row['h']}")
-    return "|".join(parts)
+    return "|".join([STORE_FORMAT, *parts])
 
 
 def reuse_or_build(spark: SparkSession, path: str, fingerprint: str, build) -> DataFrame:
-    """The table at `path` when it was completely written from inputs with the same
-    fingerprint; otherwise `build()` (which must write `path`) runs and the fingerprint
-    is recorded next to the table."""
-    marker = f"{path.rstrip('/')}.inputs"
-    if is_complete(spark, path) and is_complete(spark, marker):
-        stored = spark.read.parquet(marker).first()
-        if stored is not None and stored["fingerprint"] == fingerprint:
-            return spark.read.parquet(path)
-    table = build()
-    record_fingerprint(spark, path, fingerprint)
-    return table
-
-
-def record_fingerprint(spark: SparkSession, path: str, fingerprint: str) -> None:
-    """Records the inputs a table at `path` was built from (a one-row sibling table)."""
-    marker = f"{path.rstrip('/')}.inputs"
-    spark.createDataFrame([(fingerprint,)], "fingerprint string").coalesce(1).write.mode("overwrite").parquet(marker)
+    """The newest version at `path` built from inputs with this fingerprint, or else `build()` written there."""
+    table = current_table(spark, path, fingerprint)
+    return write_table(build(), path, fingerprint) if table is None else table

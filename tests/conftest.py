@@ -7,12 +7,6 @@ from pyspark.sql import SparkSession
 
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
-DATA_ROOT = os.environ["TEST_DATA_DIR"]
-
-
-def data_dir(name: str) -> str:
-    return os.path.join(DATA_ROOT, name)
-
 
 @pytest.fixture(scope="session")
 def spark():
@@ -30,11 +24,3 @@ def spark():
     if sc.getCheckpointDir() is None and not sc.getConf().get("spark.checkpoint.dir"):
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-tests-"))
     yield session
-
-
-def events_frame(spark, rows):
-    """Events from (event_id, user_id, ts text, event_type) tuples."""
-    from pyspark.sql import functions as F
-
-    df = spark.createDataFrame(rows, "event_id string, user_id string, ts string, event_type string")
-    return df.withColumn("ts", F.col("ts").cast("timestamp_ntz"))

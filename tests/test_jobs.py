@@ -1,5 +1,6 @@
 """Laws of whole jobs on the small and the irregular data sets."""
 
+import glob
 import json
 import math
 import os
@@ -7,8 +8,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from cases import data_dir
 from tessera.config import dataset_path
+from tessera.sources.tables import current_table
 from tessera.plans import events, features, models, monitoring, online, reviews
 from tessera.sources.tables import read_table
 
@@ -50,7 +52,8 @@ def test_build_missing_groups_builds_once(spark, tmp_path):
 def test_build_missing_groups_redoes_an_incomplete_write(spark, tmp_path):
     store = f"{tmp_path}/groups"
     features.build_missing_groups(spark, SMALL, f"file://{store}")
-    os.remove(f"{store}/churn_labels/_SUCCESS")
+    for marker in glob.glob(f"{store}/churn_labels/v*/_SUCCESS"):
+        os.remove(marker)
     again = {r["group_name"]: r["built"] for r in features.build_missing_groups(spark, SMALL, f"file://{store}").collect()}
     assert again == {"user_profile_features": False, "user_activity_features": False, "user_review_features": False, "churn_labels": True}
 
@@ -148,12 +151,12 @@ def test_models_clear_the_auc_floor_and_reload(spark):
     folder = data_dir("sf0.01")
     scored = models.train_logistic(spark, folder)
     assert ml.auc_of(scored) >= 0.6
-    reloaded = LogisticRegressionModel.load(dataset_path(spark, folder, "models", "logistic_regression"))
-    again = ml.score(reloaded, spark.read.parquet(dataset_path(spark, folder, "model_matrix")))
+    reloaded = models.saved_logistic(spark, folder)
+    again = ml.score(reloaded, current_table(spark, dataset_path(spark, folder, "model_matrix")))
     joined = scored.join(again.select("user_id", F.col("probability").alias("p2")), "user_id")
     assert joined.where(F.abs(F.col("probability") - F.col("p2")) > 1e-12).count() == 0
     batch = models.batch_predict(spark, folder)
-    assert batch.count() == spark.read.parquet(dataset_path(spark, folder, "model_matrix")).count()
+    assert batch.count() == current_table(spark, dataset_path(spark, folder, "model_matrix")).count()
 
 
 def test_auto_encode_features(spark):

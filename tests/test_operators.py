@@ -214,11 +214,66 @@ def test_entity_index_is_dense_in_key_order(spark):
     assert [r["position"] for r in ordered] == list(range(399))
 
 
-def test_churn_from_satisfaction_rules(spark):
-    rows = [(f"u{i}", s) for i, s in enumerate([1, 3, 7, None, 10, 0])]
-    df = spark.createDataFrame(rows, "user_id string, satisfaction_score int")
-    got = [r[0] for r in df.select(profile.churn_from_satisfaction()).collect()]
-    assert got == [1, 1, 0, 0, 0, 1]
-    many = spark.createDataFrame([(f"k{i}", 5) for i in range(4000)], "user_id string, satisfaction_score int")
-    share = many.select(F.avg(profile.churn_from_satisfaction())).first()[0]
-    assert 0.45 < share < 0.55
+@pytest.mark.parametrize("frequent", [-50, 0, 5, 50])
+@pytest.mark.parametrize("final_limit", [1, 3, 100_000])
+def test_exact_quantiles_with_one_frequent_value(spark, frequent, final_limit):
+    from tessera.operators.quantiles import exact_quantiles
+
+    values = sorted([float(frequent)] * 3000 + [float(x) for x in range(1, 11)])
+    frame = spark.createDataFrame([(v,) for v in values], "x double")
+    wanted = [0.0, 4 / 3009, 0.5, 3004 / 3009, 1.0]
+    got, n = exact_quantiles(frame, "x", wanted, final_limit=final_limit, sketch_points=20)
+    assert n == len(values) and got == pytest.approx([values[round(q * 3009)] for q in wanted])
+
+
+def test_flags_for_a_large_vocabulary(spark):
+    from tessera.operators.encoding import auto_encode
+    from tessera.operators.ml import one_hot
+
+    frame = spark.range(10_001).select(F.col("id").cast("string").alias("user_id"), F.format_string("v%05d", "id").alias("plan"))
+    vocabulary = [f"v{i:05d}" for i in range(10_001)]
+    flags = frame.where("user_id in ('7', '10000')").select("user_id", one_hot(F.col("plan"), vocabulary).alias("f")).collect()
+    assert all(r.f[int(r.user_id)] == 1.0 and sum(r.f) == 1.0 for r in flags)
+    few = spark.createDataFrame([("a", "x", True, 2.5), ("b", None, None, None)], "user_id string, t string, b boolean, n double")
+    got = {(r.user_id, r.feature): r.value for r in auto_encode(few).collect()}
+    assert got == {("a", "b"): 1.0, ("a", "n"): 2.5, ("a", "t_x"): 1.0, ("b", "b"): None, ("b", "n"): None, ("b", "t_x"): 0.0}
+
+
+def test_only_json_objects_are_valid_metadata(spark):
+    from tessera.operators.events import event_metadata_features
+
+    # Deliberately broken metadata, made up for this test.
+    texts = ['{"a":1}', "{}", '{"a":1} x', "{'a':1}", "[]", "null", "", '{"a":', '{"a":1},{"b":2}', None]
+    rows = [(f"e{i}", f"u{i}", "page_view", t) for i, t in enumerate(texts)]
+    frame = spark.createDataFrame(rows + rows[:1], "event_id string, user_id string, event_type string, metadata string")
+    got = {r.user_id: r.malformed_metadata for r in event_metadata_features(frame).collect()}
+    assert got == {f"u{i}": int(2 <= i <= 8) for i in range(len(texts))}
+
+
+def test_tables_survive_a_rerun_and_a_failed_write(spark, tmp_path):
+    from tessera.sources.tables import current_table, reuse_or_build, write_table
+
+    path = f"file://{tmp_path}/t"
+    first = write_table(spark.range(3), path, "one")
+    write_table(spark.range(5), path, "two")
+    with pytest.raises(Exception):
+        write_table(spark.range(2).select(F.raise_error(F.lit("stop")).alias("id")), path)
+    assert first.count() == 3 and current_table(spark, path).count() == 5
+    assert reuse_or_build(spark, path, "one", lambda: spark.range(9)).count() == 3
+
+
+def test_publishing_is_done_when_the_job_returns(spark, tmp_path):
+    from tessera.sources.sinks import publish_hashes
+
+    class Client:
+        def hset_many(self, items):
+            for key, _ in items:
+                with open(f"{tmp_path}/{key}", "a") as out:
+                    out.write("x")
+
+        def close(self):
+            pass
+
+    snapshot = spark.createDataFrame([("a", "f", "1"), ("a", "g", "2"), ("b", "f", "3")], "key string, field string, value string")
+    assert {r.key: r.fields for r in publish_hashes(snapshot, Client).collect()} == {"a": 2, "b": 1}
+    assert (tmp_path / "a").read_text() == (tmp_path / "b").read_text() == "x"

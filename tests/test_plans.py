@@ -4,7 +4,7 @@ import contextlib
 import io
 import re
 
-from conftest import data_dir
+from cases import data_dir
 from tessera.operators import sessions, text
 from tessera.sources.tables import read_table
 
@@ -41,3 +41,12 @@ def test_text_features_stay_native_and_broadcast_the_checked_lexicon(spark):
     assert "BroadcastHashJoin" in plan or "BroadcastExchange" in plan
     assert "PythonUDF" not in plan and "ArrowEvalPython" not in plan and "BatchEvalPython" not in plan
     assert "Generate explode" in plan or "Generate" in plan
+
+
+def test_lookups_drop_unrequested_keys_before_the_aggregate(spark):
+    from tessera.plans import online
+
+    for job in (online.lookup_features, online.lookup_single_feature, online.lookup_misses, online.lookup_feature_group):
+        plan = job(spark, data_dir("sf0.001"))._jdf.queryExecution().optimizedPlan().toString()
+        aggregate = plan.index("Aggregate [key")
+        assert "LeftSemi" in plan[aggregate:]

@@ -6,7 +6,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from conftest import events_frame
+from cases import events_frame
 from tessera.operators import sessions
 
 # Mixed precision, a break only with exact gaps, a 24 h 5 min gap, a null type, an
@@ -110,7 +110,7 @@ def test_sessionize_matches_brute_force_for_any_bucket_width(spark, events, buck
 
 
 def test_activity_ignores_input_order_and_partitioning(spark):
-    from conftest import data_dir
+    from cases import data_dir
     from tessera.sources.tables import read_table
 
     ev = read_table(spark, data_dir("odd"), "user_events")

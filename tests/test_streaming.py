@@ -2,7 +2,7 @@
 
 from pyspark.sql import functions as F
 
-from conftest import data_dir
+from cases import data_dir
 from tessera.operators import sessions
 from tessera.sources.tables import read_table
 from tessera.streaming import activity
