@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +40,7 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = BATCH_BY
     """The same rows in batches whose `column` holds about `limit` bytes of text, or one row."""
     for batch in batches:
         start, held = 0, 0
-        sizes = pa.compute.binary_length(batch.column(column)).to_pylist()
+        sizes = pc.binary_length(batch.column(column)).to_pylist()
         for i, size in enumerate(sizes):
             if held and held + (size or 0) > limit:
                 yield batch.slice(start, i - start)
