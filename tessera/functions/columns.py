@@ -16,6 +16,8 @@ MICROS_PER_DAY = 86400 * MICROS_PER_SECOND
 
 # Tokens: maximal runs of letters, digits and apostrophes, in any script.
 TOKEN_PATTERN = r"[\p{L}\p{N}']+"
+# ISO 8601 times: date, time, then the offset's sign, hours and minutes (or Z, or nothing).
+ISO_TIME_PATTERN = r"^(\d{4}-\d\d-\d\d)[T ](\d\d:\d\d(?::\d\d(?:\.\d{1,6})?)?)(?:Z|([+-])(\d\d):?(\d\d)?)?$"
 # Words: maximal runs of characters that are not Unicode white space.
 WORD_PATTERN = r"(?U)\S+"
 # Whole-text blank test (Unicode white space only, or empty).
@@ -48,6 +50,21 @@ def epoch_micros(ts: str | Column) -> Column:
     )
 
 
+def iso_time(text: str | Column) -> Column:
+    """ISO 8601 text as a timestamp_ntz in UTC; times without offset are UTC already.
+
+    Seconds and their fraction may be missing. Null stays null; other text that is not such a
+    time fails the query."""
+    c = col(text)
+    pattern = F.lit(ISO_TIME_PATTERN)
+    local = F.concat_ws(" ", F.regexp_extract(c, ISO_TIME_PATTERN, 1), F.regexp_extract(c, ISO_TIME_PATTERN, 2))
+    hours, minutes = (F.coalesce(F.regexp_extract(c, ISO_TIME_PATTERN, i).try_cast("int"), F.lit(0)) for i in (4, 5))
+    offset = F.when(F.regexp_extract(c, ISO_TIME_PATTERN, 3) == "-", -1).otherwise(1) * (hours * 60 + minutes)
+    utc = F.timestamp_add("MINUTE", -offset, local.try_cast("timestamp_ntz"))
+    parsed = F.when(F.regexp_like(c, pattern), utc)
+    return F.when(c.isNotNull(), F.coalesce(parsed, F.raise_error(F.concat(F.lit("Not an ISO 8601 time: "), c)).cast("timestamp_ntz")))
+
+
 def micros_between(start: str | Column, end: str | Column) -> Column:
     return epoch_micros(end) - epoch_micros(start)
 

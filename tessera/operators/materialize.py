@@ -47,15 +47,10 @@ def join_feature_groups(profile: DataFrame, activity: DataFrame, reviews: DataFr
 
     Each group has one row per user; AQE turns a join into a broadcast when a side is
     small at run time and splits skewed partitions otherwise."""
-    joined = (
-        profile.join(activity, "user_id", "left")
-        .join(reviews.withColumn("_has_review", F.lit(True)), "user_id", "left")
-        .join(labels, "user_id", "left")
-    )
-    return joined
+    return profile.join(activity, "user_id", "left").join(reviews, "user_id", "left").join(labels, "user_id", "left")
 
 
-def training_dataset(profile: DataFrame, activity: DataFrame, reviews: DataFrame, labels: DataFrame, keep_review_marker: bool = False) -> DataFrame:
+def training_dataset(profile: DataFrame, activity: DataFrame, reviews: DataFrame, labels: DataFrame) -> DataFrame:
     """The wide training table: one row per profile row with activity, review and label
     columns; counts and means of users without activity or reviews become 0, recency
     columns take their maximum over the joined rows, vectors and the label stay null."""
@@ -75,7 +70,4 @@ def training_dataset(profile: DataFrame, activity: DataFrame, reviews: DataFrame
     for c in MAX_FILLED:
         filled[c] = F.coalesce(F.col(c), maxima[c]).cast("long").alias(c)
     ordered = [*profile.columns, *ACTIVITY_COLUMNS, *REVIEW_COLUMNS, "churned"]
-    out = [filled.get(c, F.col(c)) for c in ordered]
-    if keep_review_marker:
-        out.append(F.coalesce(F.col("_has_review"), F.lit(False)).alias("_has_review"))
-    return joined.select(*out)
+    return joined.select(*[filled.get(c, F.col(c)) for c in ordered])

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import ntz_literal, whole_hours
@@ -108,49 +108,40 @@ def psi_bins(max_power: int = 10) -> list[tuple[int, int, int | None]]:
     return [(i, 2**i, 2 ** (i + 1) if i < max_power else None) for i in range(max_power + 1)]
 
 
-def population_stability(baseline: DataFrame, current: DataFrame, value_col: str = "value", floor_share: float = 1e-4) -> DataFrame:
-    """PSI of a positive count between two populations over doubling bins.
+def population_stability(counts: DataFrame, floor_share: float = 1e-4) -> DataFrame:
+    """PSI of a positive number between two populations over doubling bins.
 
-    bin = floor(log2(value)), capped at the last bin, found with integer comparisons;
-    shares of 0 become `floor_share`."""
-    spark = baseline.sparkSession
+    `counts` holds, for each value, its rows in either population (value, baseline, current).
+    Bins are found with integer comparisons; shares of 0 become `floor_share`."""
     bins = psi_bins()
-    last = len(bins) - 1
-
-    def shares(df: DataFrame, name: str) -> DataFrame:
-        v = F.col(value_col).cast("long")
-        # exact integer binning: the number of bin edges 2, 4, ..., 2**last reached
-        b = sum((F.when(v >= F.lit(2**i), F.lit(1)).otherwise(F.lit(0)) for i in range(1, last + 1)), F.lit(0))
-        counts = df.where(v >= 1).groupBy(b.alias("bin")).agg(F.count("*").alias("_n"))
-        total = df.where(v >= 1).select(F.count("*")).scalar()
-        return counts.select("bin", (F.col("_n") / total).alias(name))
-
-    grid = spark.createDataFrame([(i, lo) for i, lo, _ in bins], "bin int, lower bigint")
-    joined = grid.join(shares(baseline, "_p"), "bin", "left").join(shares(current, "_q"), "bin", "left")
-    p = F.greatest(F.coalesce("_p", F.lit(0.0)), F.lit(0.0))
-    q = F.greatest(F.coalesce("_q", F.lit(0.0)), F.lit(0.0))
-    p = F.when(p == 0, F.lit(floor_share)).otherwise(p)
-    q = F.when(q == 0, F.lit(floor_share)).otherwise(q)
-    contrib = (q - p) * F.log(q / p)
-    out = joined.select("bin", "lower", p.alias("baseline_share"), q.alias("current_share"), contrib.alias("contribution"))
-    return out.withColumn("psi", F.sum("contribution").over(Window.partitionBy()))
-
-
-def ks_statistic(baseline: DataFrame, current: DataFrame, value_col: str = "value") -> DataFrame:
-    """Two-sample Kolmogorov-Smirnov d of a numeric value.
-
-    Counts per distinct value from both samples, then running sums in value order,
-    computed range-partitioned (see tessera.operators.ranking)."""
-    spark = baseline.sparkSession
-    nb = baseline.select(F.count("*")).first()[0]
-    nc = current.select(F.count("*")).first()[0]
+    reached = sum((F.when(F.col("value") >= F.lit(lower), 1).otherwise(0) for _, lower, _ in bins[1:]), F.lit(0))
+    binned = counts.groupBy(reached.alias("bin")).agg(F.sum("baseline").alias("_p"), F.sum("current").alias("_q"))
+    grid = counts.sparkSession.createDataFrame([(i, lower) for i, lower, _ in bins], "bin int, lower bigint")
+    everything = Window.partitionBy()  # one row for each bin
+
+    def share(c: str) -> Column:
+        found = F.col(c) / F.nullif(F.sum(c).over(everything), F.lit(0))
+        return F.when(found > 0, found).otherwise(F.lit(floor_share))
+
+    shares = grid.join(binned, "bin", "left").select(
+        "bin", "lower", share("_p").alias("baseline_share"), share("_q").alias("current_share")
+    )
+    p, q = F.col("baseline_share"), F.col("current_share")
+    return shares.withColumn("contribution", (q - p) * F.log(q / p)).withColumn("psi", F.sum("contribution").over(everything))
+
+
+def ks_statistic(counts: DataFrame) -> DataFrame:
+    """Two-sample Kolmogorov-Smirnov d of a number, from its `counts` (value, baseline, current).
+
+    The distance of the two distribution functions, times both sizes, is one running sum of
+    whole numbers in value order, computed range-partitioned (see tessera.operators.ranking)."""
+    sizes = counts.agg(F.sum("baseline"), F.sum("current")).first()
+    nb, nc = sizes[0] or 0, sizes[1] or 0
     if nb == 0 or nc == 0:
-        return spark.createDataFrame([(None, nb, nc)], "d double, n_baseline bigint, n_current bigint")
-    b = baseline.groupBy(F.col(value_col).alias("v")).agg(F.count("*").alias("_b"))
-    c = current.groupBy(F.col(value_col).alias("v")).agg(F.count("*").alias("_c"))
-    both = b.join(c, "v", "full_outer").fillna(0, ["_b", "_c"])
-    cum = global_running_sum(global_running_sum(both, [F.col("v")], "_b", "_cb"), [F.col("v")], "_c", "_cc")
-    cdf = cum.select((F.col("_cb") / F.lit(nb) - F.col("_cc") / F.lit(nc)).alias("_diff"))
-    return cdf.agg(F.max(F.abs("_diff")).cast("double").alias("d")).select(
+        return counts.sparkSession.createDataFrame([(None, nb, nc)], "d double, n_baseline bigint, n_current bigint")
+    whole = "decimal(38,0)"
+    step = F.col("baseline").cast(whole) * F.lit(nc) - F.col("current").cast(whole) * F.lit(nb)
+    summed = global_running_sum(counts.select("value", step.cast(whole).alias("_step")), [F.col("value")], "_step", "_distance")
+    return summed.agg((F.max(F.abs("_distance")).cast("double") / F.lit(float(nb)) / F.lit(float(nc))).alias("d")).select(
         "d", F.lit(nb).cast("long").alias("n_baseline"), F.lit(nc).cast("long").alias("n_current")
     )

@@ -18,6 +18,7 @@ from tessera.config import EVENT_TYPES
 from tessera.functions.columns import ntz_literal
 
 KEY_PREFIX = "user:"
+NUMBER_PATTERN = r"^-?\d+(\.\d+)?([eE][+-]?\d+)?$"
 
 # Declared types of the published features (the training table without user_id).
 FEATURE_TYPES: dict[str, str] = {
@@ -102,6 +103,36 @@ def upsert(state: DataFrame, new: DataFrame) -> DataFrame:
     return joined.select("key", "field", F.when(F.col("_in_new"), F.col("_new")).otherwise(F.col("_old")).alias("value"))
 
 
+def _same_value(a: Column, b: Column) -> Column:
+    """Equal text, or numbers or JSON arrays of numbers within a relative 1e-6."""
+
+    def near(x: Column, y: Column) -> Column:
+        return F.coalesce(F.abs(x - y) <= F.greatest(F.abs(x), F.abs(y)) * F.lit(1e-6), F.lit(False))
+
+    numbers = [F.when(c.rlike(NUMBER_PATTERN), c.try_cast("double")) for c in (a, b)]
+    arrays = [F.when(c.startswith("["), F.from_json(c, "array<double>")) for c in (a, b)]
+    pairs = F.forall(F.arrays_zip(arrays[0].alias("x"), arrays[1].alias("y")), lambda p: near(p["x"], p["y"]))
+    return a.eqNullSafe(b) | near(*numbers) | F.coalesce((F.size(arrays[0]) == F.size(arrays[1])) & pairs, F.lit(False))
+
+
+def serving_skew(served: DataFrame, computed: DataFrame) -> DataFrame:
+    """Per field, how many keys hold it on one side only, and with equal or different values on both.
+
+    `served` and `computed` have one row for each key and field (key, field, value)."""
+    a = served.select("key", "field", F.col("value").alias("_a"), F.lit(True).alias("_served"))
+    b = computed.select("key", "field", F.col("value").alias("_b"), F.lit(True).alias("_computed"))
+    both = F.col("_served") & F.col("_computed")
+    compared = a.join(b, ["key", "field"], "full_outer").withColumn("_same", F.when(both, _same_value(F.col("_a"), F.col("_b"))))
+    counts = compared.groupBy("field").agg(
+        F.count_if(F.col("_computed").isNull()).alias("online_only"),
+        F.count_if(F.col("_served").isNull()).alias("offline_only"),
+        F.count_if("_same").alias("equal"),
+        F.count_if(~F.col("_same")).alias("different"),
+    )
+    shared = F.col("equal") + F.col("different")
+    return counts.withColumn("skew", F.when(shared > 0, F.col("different") / shared))
+
+
 def lookup_all(requests: DataFrame, state: DataFrame) -> DataFrame:
     """Every stored field for each all-feature request whose key exists (exact match)."""
     reqs = requests.where(F.col("feature_name").isNull() & F.col("user_id").isNotNull()).select(

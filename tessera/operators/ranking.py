@@ -40,6 +40,22 @@ def global_row_number(df: DataFrame, order: Sequence[Column], out_col: str = "ro
     )
 
 
+def row_number_within(
+    df: DataFrame, group: str, order: Sequence[Column], out_col: str = "row_number", partitions: int | None = None
+) -> DataFrame:
+    """1-based position of every row within its `group`, in `order` (which should be a total order).
+
+    Rows are range-partitioned on group and order, so a large group spreads over many tasks.
+    Only a group that goes on from an earlier partition needs an offset: one a partition at most."""
+    parted = _partitioned(df, [F.col(group), *order], partitions)
+    local = Window.partitionBy("_pid", group).orderBy(*order)
+    before = Window.partitionBy(group).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    counts = parted.groupBy(group, "_pid").agg(F.count("*").alias("_n"))
+    offsets = counts.select(group, "_pid", F.sum("_n").over(before).alias("_offset")).where("_offset is not null")
+    numbered = parted.withColumn("_local", F.row_number().over(local)).join(F.broadcast(offsets), [group, "_pid"], "left")
+    return numbered.select(*df.columns, (F.coalesce("_offset", F.lit(0)) + F.col("_local")).cast("long").alias(out_col))
+
+
 def global_running_sum(df: DataFrame, order: Sequence[Column], value: str, out_col: str, partitions: int | None = None) -> DataFrame:
     """Running sum of `value` in `order`, rows up to and including the current one."""
     parted = _partitioned(df, order, partitions)

@@ -14,6 +14,7 @@ from tessera.functions.columns import (
     md5_mod,
     nan_to_null,
     surrogate_id,
+    tokens,
     word_count,
 )
 from tessera.operators.joins import broadcast_if_small
@@ -221,6 +222,24 @@ def review_dispersion(review_table: DataFrame, lexicon: DataFrame) -> DataFrame:
     )
 
 
+def lexicon_coverage(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
+    """Per calendar month (UTC): tokens of its reviews, how many the lexicon knows, and their share.
+
+    Tokens are counted per month before the lexicon is joined, so a frequent token is one row."""
+    base = distinct_reviews(reviews).where(F.col("unix_review_time").isNotNull())
+    month = F.trunc(F.to_date(epoch_seconds_to_ntz("unix_review_time")), "month")
+    counted = (
+        base.select(month.alias("month"), F.explode_outer(tokens("review_text")).alias("token"))
+        .groupBy("month", "token")
+        .agg(F.count("token").alias("_n"))
+    )
+    known = lexicon.select("token", F.lit(True).alias("_known")).distinct()
+    monthly = counted.join(known, "token", "left").groupBy("month").agg(
+        F.sum("_n").alias("tokens"), F.sum(F.when(F.col("_known"), F.col("_n")).otherwise(0)).alias("covered")
+    )
+    return monthly.withColumn("coverage", F.when(F.col("tokens") > 0, F.col("covered") / F.col("tokens")))
+
+
 def sentiment_drift(reviews: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Mean sentiment per calendar month (UTC) and its change from the previous month.
 

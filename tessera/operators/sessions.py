@@ -34,6 +34,7 @@ from tessera.functions.columns import (
     epoch_micros,
     ntz_literal,
 )
+from tessera.operators.ranking import row_number_within
 
 COMPAT = "compat"
 ELAPSED = "elapsed"
@@ -175,6 +176,12 @@ def activity_measures(
     )
 
 
+def ordered_events(events: DataFrame) -> DataFrame:
+    """Every event with a user, once, and its position in the user's history: by time, then id; without a time last."""
+    ev = events.where(F.col("user_id").isNotNull()).select("event_id", "user_id", "ts", "event_type").distinct()
+    return row_number_within(ev, "user_id", [F.col("ts").asc_nulls_last(), F.col("event_id")], "position")
+
+
 def sessionize(
     events: DataFrame,
     gap_minutes: float = SESSION_GAP_MINUTES,

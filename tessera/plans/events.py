@@ -8,17 +8,36 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.config import DEFAULT_ACCOUNT_AS_OF, DEFAULT_REFRESH_CUTOFF, dataset_path
-from tessera.functions.columns import ntz_literal, surrogate_id
+from tessera.functions.columns import iso_time, ntz_literal, surrogate_id
 from tessera.operators import events, profile, reviews, sessions
 from tessera.operators.pii import email_token
+from tessera.sources.csv import read_csv
 from tessera.sources.tables import input_fingerprint, read_table, reuse_or_build, write_table
 
+# Columns of event logs delivered as CSV; times are ISO 8601 text.
+EVENT_CSV_SCHEMA = (
+    "event_id string, user_id string, ts string, event_type string, metadata string, session_id string, ingested_at string"
+)
+
 
 def sessionize(spark: SparkSession, data_dir: str) -> DataFrame:
     """Session number and exact gap of every event (sessions break after 30 idle minutes)."""
     return sessions.sessionize(read_table(spark, data_dir, "user_events"))
 
 
+def ordered_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every event's position in its user's history."""
+    return sessions.ordered_events(read_table(spark, data_dir, "user_events"))
+
+
+def import_event_csv(spark: SparkSession, csv_path: str, table_path: str) -> DataFrame:
+    """Loads an event log from CSV files into the table at `table_path`, times turned into UTC.
+
+    Columns are declared, never inferred. A time that is not ISO 8601 text fails the run."""
+    raw = read_csv(spark, csv_path, EVENT_CSV_SCHEMA)
+    return write_table(raw.withColumns({c: iso_time(c) for c in ("ts", "ingested_at")}), table_path)
+
+
 def activity_span(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct event types and client sessions, first and last event time per user."""
     return sessions.activity_span(read_table(spark, data_dir, "user_events"))
@@ -103,6 +122,12 @@ SELECT event_id, user_id, ts, gap_us / 60000000.0 AS gap_minutes,
 FROM g
 """
 
+ORDERED_EVENTS_SQL = """
+SELECT event_id, user_id, ts, event_type,
+       row_number() OVER (PARTITION BY user_id ORDER BY ts NULLS LAST, event_id) AS position
+FROM (SELECT DISTINCT event_id, user_id, ts, event_type FROM user_events WHERE user_id IS NOT NULL)
+"""
+
 ACTIVITY_SPAN_SQL = """
 SELECT user_id, count(DISTINCT event_type) AS distinct_event_types, count(DISTINCT session_id) AS distinct_sessions,
        min(ts) AS first_event_at, max(ts) AS last_event_at

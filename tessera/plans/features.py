@@ -121,14 +121,23 @@ def training_dataset(spark: SparkSession, data_dir: str) -> DataFrame:
     fingerprint = input_fingerprint(spark, data_dir, TRAINING_INPUTS)
     g = build_groups(spark, data_dir)
     table = materialize.training_dataset(
-        g["user_profile_features"], g["user_activity_features"], g["user_review_features"], g["churn_labels"],
-        keep_review_marker=True,
+        g["user_profile_features"], g["user_activity_features"], g["user_review_features"], g["churn_labels"]
     )
-    return write_table(table, dataset_path(spark, data_dir, "training_dataset"), fingerprint).drop("_has_review")
+    write_table(g["user_review_features"].select("user_id"), dataset_path(spark, data_dir, "reviewing_users"), fingerprint)
+    return write_table(table, dataset_path(spark, data_dir, "training_dataset"), fingerprint)
 
 
 def training_table_with_marker(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training table plus `_has_review` (whether the user had a review-group row).
+    """The training table plus `_has_review` (whether the user had a review-group row)."""
+    table = current_training_table(spark, data_dir)
+    fingerprint = input_fingerprint(spark, data_dir, TRAINING_INPUTS)
+    users = current_table(spark, dataset_path(spark, data_dir, "reviewing_users"), fingerprint)
+    marked = table.join(users.withColumn("_has_review", F.lit(True)), "user_id", "left")
+    return marked.withColumn("_has_review", F.coalesce("_has_review", F.lit(False)))
+
+
+def current_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training table as training_dataset returns it.
 
     Jobs that only read the training table (snapshots, models, reports) reuse the one
     already written when its input files are unchanged, and build it otherwise."""
@@ -141,11 +150,6 @@ def training_table_with_marker(spark: SparkSession, data_dir: str) -> DataFrame:
     return table
 
 
-def current_training_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The training table as training_dataset returns it, reused when inputs are unchanged."""
-    return training_table_with_marker(spark, data_dir).drop("_has_review")
-
-
 def group_columns(spark: SparkSession, data_dir: str, group: str) -> list[str]:
     """The features of a group, from the plan that builds it."""
     frames = {

@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.config import DEFAULT_DRIFT_SPLIT, DEFAULT_FRESHNESS_AS_OF
+from tessera.config import DEFAULT_DRIFT_SPLIT, DEFAULT_FRESHNESS_AS_OF, shared_dir
 from tessera.functions.columns import epoch_seconds_to_ntz, ntz_literal
 from tessera.operators import monitor, registry
 from tessera.operators.quantiles import approx_quantiles
@@ -54,28 +54,31 @@ def freshness_report(spark: SparkSession, data_dir: str, as_of: _dt.datetime = D
     return monitor.freshness(groups, latest, as_of)
 
 
-def _period_counts(spark: SparkSession, data_dir: str, split_at: _dt.datetime) -> tuple[DataFrame, DataFrame]:
-    ev = read_table(spark, data_dir, "user_events").dropDuplicates(["event_id"])
-    ev = ev.where(F.col("user_id").isNotNull() & F.col("event_type").isNotNull() & F.col("ts").isNotNull())
+def _period_counts(spark: SparkSession, data_dir: str, split_at: _dt.datetime) -> DataFrame:
+    """How many users have each number of events (value) before and from `split_at` (baseline, current).
+
+    One pass over the log; the result has a row for each distinct number and is checkpointed."""
+    shared_dir(spark)
+    ev = read_table(spark, data_dir, "user_events").select("event_id", "user_id", "event_type", "ts")
+    ev = ev.where(F.col("user_id").isNotNull() & F.col("event_type").isNotNull() & F.col("ts").isNotNull()).distinct()
     cut = ntz_literal(split_at)
-    per_user = ev.groupBy("user_id").agg(
-        F.count_if(F.col("ts") < cut).alias("_b"), F.count_if(F.col("ts") >= cut).alias("_c")
+    per_user = ev.groupBy("user_id").agg(F.count_if(F.col("ts") < cut).alias("b"), F.count_if(F.col("ts") >= cut).alias("c"))
+    periods = F.array(
+        F.struct(F.col("b").alias("value"), F.lit(1).alias("baseline"), F.lit(0).alias("current")),
+        F.struct(F.col("c").alias("value"), F.lit(0).alias("baseline"), F.lit(1).alias("current")),
     )
-    baseline = per_user.where(F.col("_b") > 0).select(F.col("_b").alias("value"))
-    current = per_user.where(F.col("_c") > 0).select(F.col("_c").alias("value"))
-    return baseline, current
+    values = per_user.select(F.inline(periods)).where("value > 0")
+    return values.groupBy("value").agg(F.sum("baseline").alias("baseline"), F.sum("current").alias("current")).checkpoint()
 
 
 def drift_psi(spark: SparkSession, data_dir: str, split_at: _dt.datetime = DEFAULT_DRIFT_SPLIT) -> DataFrame:
     """PSI of users' event counts between the periods before and from `split_at`."""
-    baseline, current = _period_counts(spark, data_dir, split_at)
-    return monitor.population_stability(baseline, current)
+    return monitor.population_stability(_period_counts(spark, data_dir, split_at))
 
 
 def drift_ks(spark: SparkSession, data_dir: str, split_at: _dt.datetime = DEFAULT_DRIFT_SPLIT) -> DataFrame:
     """Two-sample KS statistic of users' event counts between the two periods."""
-    baseline, current = _period_counts(spark, data_dir, split_at)
-    return monitor.ks_statistic(baseline, current)
+    return monitor.ks_statistic(_period_counts(spark, data_dir, split_at))
 
 
 def approx_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:

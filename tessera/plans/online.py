@@ -36,6 +36,11 @@ def online_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     return online.snapshot(features.current_training_table(spark, data_dir))
 
 
+def online_offline_skew(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where values served online differ from those models learn from, per field."""
+    return online.serving_skew(_state(spark, data_dir), online_snapshot(spark, data_dir))
+
+
 def online_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """The store after publishing the new snapshot field by field.
 

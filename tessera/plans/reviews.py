@@ -50,6 +50,11 @@ def sentiment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.sentiment_drift(read_table(spark, data_dir, "product_reviews"), read_table(spark, data_dir, "sentiment_lexicon"))
 
 
+def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of review tokens that the sentiment lexicon knows, per month."""
+    return reviews.lexicon_coverage(read_table(spark, data_dir, "product_reviews"), read_table(spark, data_dir, "sentiment_lexicon"))
+
+
 def review_topics(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
     """Topic of each review and each user's most common topic, by k-means over the
     reviews' hashed text vectors."""
@@ -73,6 +78,20 @@ def csv_export_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 # ---------------------------------------------------------------- reference SQL
 # DuckDB statements over the raw tables stating what the jobs above return.
 
+LEXICON_COVERAGE_SQL = r"""
+WITH r AS (
+  SELECT DISTINCT review_id, review_text, date_trunc('month', make_timestamp(unix_review_time * 1000000))::DATE AS month
+  FROM product_reviews WHERE unix_review_time IS NOT NULL
+),
+t AS (SELECT month, unnest(regexp_extract_all(lower(review_text), '[\p{L}\p{N}'']+')) AS token FROM r),
+n AS (
+  SELECT month, count(*) AS tokens, count(*) FILTER (WHERE token IN (SELECT token FROM sentiment_lexicon)) AS covered
+  FROM t GROUP BY month
+)
+SELECT month, coalesce(tokens, 0)::BIGINT AS tokens, coalesce(covered, 0)::BIGINT AS covered, covered / tokens AS coverage
+FROM (SELECT DISTINCT month FROM r) LEFT JOIN n USING (month)
+"""
+
 _TOKENS_SQL = r"regexp_extract_all(lower(coalesce(review_text, '')), '[\p{L}\p{N}'']+')"
 
 # MD5 of the reviewer code as a 128-bit number modulo n, by Horner's rule on 32-bit digits.

@@ -15,7 +15,7 @@ from pyspark.sql.utils import AnalysisException
 from tessera.config import new_version
 
 # Part of every fingerprint; raise it when stored tables change their meaning.
-STORE_FORMAT = "2"
+STORE_FORMAT = "3"
 
 RAW_TABLES = (
     "user_accounts",

@@ -8,13 +8,13 @@ neither loses nor double-counts rows.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.columns import MICROS_PER_MINUTE, epoch_micros
 from tessera.operators import online
-from tessera.sources.tables import is_complete
+from tessera.sources.tables import current_table, write_if_absent
 
 ACTIVITY_FIELDS = ("total_events", "purchase_count", "add_to_cart_count", "last_event_at")
 
@@ -35,19 +35,26 @@ def activity_counts(events: DataFrame) -> DataFrame:
 
 
 def start_activity_counts(events: DataFrame, output_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Keeps the per-user counts table at `output_path` current after every batch.
+    """Appends the new counts of the users that each batch touched to the table at `output_path`.
 
-    Complete mode hands each batch the whole aggregate, which is written over the table
-    (the write is a pure function of the batch's state, so a replayed batch writes the
-    same rows)."""
+    Rows carry their batch id; read_activity_counts takes each user's latest. A replayed batch
+    appends the same rows once more, which changes no result."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.select("user_id", "total_events", "purchase_count", "last_seen").write.mode("overwrite").parquet(output_path)
+        rows = batch.select("user_id", "total_events", "purchase_count", "last_seen", F.lit(batch_id).cast("long").alias("batch_id"))
+        rows.write.mode("append").parquet(output_path)
 
-    writer = activity_counts(events).writeStream.outputMode("complete").foreachBatch(write).option("checkpointLocation", checkpoint)
+    writer = activity_counts(events).writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def read_activity_counts(spark: SparkSession, output_path: str) -> DataFrame:
+    """The current counts, one row per user, of the table that start_activity_counts keeps."""
+    current = F.struct("total_events", "purchase_count", "last_seen")
+    changes = spark.read.parquet(output_path)
+    return changes.groupBy("user_id").agg(F.max_by(current, "batch_id").alias("_now")).select("user_id", "_now.*")
+
+
 def closed_sessions(events: DataFrame, gap_minutes: int = 30, lateness: str = "22 days") -> DataFrame:
     """Sessions closed once the watermark passes them: events split where more than
     `gap_minutes` pass between neighbours. `lateness` bounds how late an event may arrive."""
@@ -94,21 +101,13 @@ def timestamp_text(ts: F.Column) -> F.Column:
 def start_online_sync(events: DataFrame, initial_state: DataFrame, store_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """After each batch, republishes the activity fields of the users it touched.
 
-    The store is kept as one version folder per batch id under `store_root`
-    (``v=-1`` is the state before the stream). Batch b reads the newest complete
-    version below b and writes version b, so a replayed batch rewrites the same
-    version with the same rows: each batch is applied once.
+    The state before the stream is written once; each batch appends only the fields it changed,
+    with its batch id. read_online_store takes the latest value of every field, so a replayed
+    batch changes nothing.
     """
-    init_path = f"{store_root}/v=-1"
-    if not is_complete(events.sparkSession, init_path):
-        initial_state.select("key", "field", "value").write.mode("overwrite").parquet(init_path)
+    write_if_absent(events.sparkSession, f"{store_root}/initial", lambda: initial_state.select("key", "field", "value"))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        prev = batch_id - 1
-        while prev >= 0 and not is_complete(spark, f"{store_root}/v={prev}"):
-            prev -= 1
-        state = spark.read.parquet(f"{store_root}/v={prev}")
         fields = batch.select(
             online.store_key("user_id").alias("key"),
             F.col("total_events").cast("string").alias("total_events"),
@@ -116,7 +115,7 @@ def start_online_sync(events: DataFrame, initial_state: DataFrame, store_root: s
             F.col("add_to_cart_count").cast("string").alias("add_to_cart_count"),
             timestamp_text(F.col("last_seen")).alias("last_event_at"),
         ).unpivot(["key"], list(ACTIVITY_FIELDS), "field", "value")
-        online.upsert(state, fields).write.mode("overwrite").parquet(f"{store_root}/v={batch_id}")
+        fields.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{store_root}/changes")
 
     writer = (
         activity_counts(events)
@@ -125,3 +124,10 @@ def start_online_sync(events: DataFrame, initial_state: DataFrame, store_root: s
         .option("checkpointLocation", checkpoint)
     )
     return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def read_online_store(spark: SparkSession, store_root: str) -> DataFrame:
+    """The current store (key, field, value) that start_online_sync keeps under `store_root`."""
+    before = current_table(spark, f"{store_root}/initial").withColumn("batch_id", F.lit(-1).cast("long"))
+    rows = before.unionByName(spark.read.parquet(f"{store_root}/changes"))
+    return rows.groupBy("key", "field").agg(F.max_by("value", "batch_id").alias("value"))

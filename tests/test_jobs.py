@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from cases import data_dir
 from tessera.config import dataset_path
+from tessera.operators import online as store
 from tessera.sources.tables import current_table
 from tessera.plans import events, features, models, monitoring, online, reviews
 from tessera.sources.tables import read_table
@@ -113,6 +114,14 @@ def test_online_upsert_keeps_unpublished_fields_and_repeats_cleanly(spark):
     assert stale, "fields the snapshot lacks stay on their keys"
 
 
+def test_nothing_differs_between_store_and_table_right_after_a_publish(spark):
+    before = online.online_offline_skew(spark, SMALL).collect()
+    stored = read_table(spark, SMALL, "stored_features").select("key", "field").distinct().groupBy("field").count()
+    assert {r.field: r.online_only + r.equal + r.different for r in before if r.online_only + r.equal + r.different} == dict(stored.collect())
+    published = store.serving_skew(online.online_upsert(spark, SMALL), online.online_snapshot(spark, SMALL)).collect()
+    assert published and all(r.offline_only == 0 and r.different == 0 for r in published)
+
+
 def test_lookups_account_for_every_request(spark):
     req = read_table(spark, SMALL, "feature_requests")
     single = {r["request_id"] for r in online.lookup_single_feature(spark, SMALL).collect()}

@@ -8,8 +8,9 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
+from tessera.functions import columns
 from tessera.functions.columns import md5_mod, surrogate_id, unit_uniform
-from tessera.operators import ml, online, profile, quantiles, reviews, text
+from tessera.operators import ml, online, profile, quantiles, ranking, reviews, text
 from tessera.operators.materialize import churn_labels
 
 
@@ -277,3 +278,37 @@ def test_publishing_is_done_when_the_job_returns(spark, tmp_path):
     snapshot = spark.createDataFrame([("a", "f", "1"), ("a", "g", "2"), ("b", "f", "3")], "key string, field string, value string")
     assert {r.key: r.fields for r in publish_hashes(snapshot, Client).collect()} == {"a": 2, "b": 1}
     assert (tmp_path / "a").read_text() == (tmp_path / "b").read_text() == "x"
+
+
+def test_iso_times_become_utc_in_any_session_zone(spark):
+    texts = ["2024-03-31T02:30:00", "2024-03-31 02:30:00.25", "2024-01-01T03:00:00.000001+05:30", "2024-01-01T00:00Z", "2024-01-01T00:00:00-0130", None]
+    frame = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, t string")
+    want = ["2024-03-31 02:30:00", "2024-03-31 02:30:00.25", "2023-12-31 21:30:00.000001", "2024-01-01 00:00:00", "2024-01-01 01:30:00", None]
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        for other in ("UTC", "Europe/Berlin"):
+            spark.conf.set("spark.sql.session.timeZone", other)
+            assert [r[0] for r in frame.orderBy("i").select(columns.iso_time("t").cast("string")).collect()] == want
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+
+
+@pytest.mark.parametrize("text", ["yesterday", "", "2024-02-30T00:00:00", "2024-01-01", "01/02/2024 10:00"])
+def test_other_time_text_fails_the_run(spark, text):
+    with pytest.raises(Exception, match="Not an ISO 8601 time"):
+        spark.createDataFrame([(text,)], "t string").select(columns.iso_time("t")).collect()
+
+
+def test_serving_skew_compares_values_as_numbers_text_and_vectors(spark):
+    served = {"k1": "1.0", "k2": "", "k3": "[1.0,2.0]", "k4": "[1.0]", "k5": "gold", "k6": "x"}
+    computed = {"k1": "1.0000001", "k2": "0", "k3": "[1.0,2.0000001]", "k4": "[1.0,2.0]", "k5": "gold", "k7": "x"}
+    a, b = (spark.createDataFrame([(k, "f", v) for k, v in x.items()], "key string, field string, value string") for x in (served, computed))
+    extra = spark.createDataFrame([("k1", "g", "1")], b.schema)
+    got = {tuple(r) for r in online.serving_skew(a, b.unionByName(extra)).collect()}
+    assert got == {("f", 1, 1, 3, 2, 0.4), ("g", 0, 1, 0, 0, None)}
+
+
+def test_positions_within_a_large_group_spread_over_partitions(spark):
+    frame = spark.range(500).selectExpr("id", "if(id % 5 = 0, 'b', 'a') AS g")
+    got = ranking.row_number_within(frame, "g", [F.col("id")], "n", 7).collect()
+    assert all(r.n == (r.id // 5 + 1 if r.g == "b" else r.id - r.id // 5) for r in got) and len(got) == 500

@@ -28,7 +28,7 @@ def test_running_counts_equal_batch_and_survive_a_restart(spark, tmp_path):
     for _ in range(2):
         q = activity.start_activity_counts(stream(spark, landing, events.schema), out, ckpt)
         q.awaitTermination()
-    got = {tuple(r) for r in spark.read.parquet(out).collect()}
+    got = {tuple(r) for r in activity.read_activity_counts(spark, out).collect()}
     ev = events.dropDuplicates(["event_id"]).where(F.col("user_id").isNotNull())
     want = ev.groupBy("user_id").agg(
         F.count("event_type"), F.count_if(F.col("event_type") == "purchase"), F.max("ts")
