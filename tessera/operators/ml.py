@@ -12,13 +12,14 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.config import CATEGORICAL_PROFILE_COLUMNS, EVENT_TYPES, TEXT_VECTOR_DIM
 from tessera.functions.columns import unit_uniform
 from tessera.operators.joins import broadcast_if_small
 from tessera.operators.quantiles import _kth
+from tessera.operators.ranking import global_row_number, row_number_within
 
 NUMERIC_FEATURES = (
     "age",
@@ -91,6 +92,16 @@ def model_matrix(training: DataFrame, labelled_only: bool = True, vocab: dict[st
     return rows.select("user_id", F.concat(F.array(*parts), *flags).alias("features"), F.col("churned").cast("int").alias("label"))
 
 
+def feature_places(vocab: dict[str, list[str]], dim: int = TEXT_VECTOR_DIM) -> dict[str, tuple[int, int]]:
+    """For each input column, where its numbers start in the feature array and how many they are."""
+    sizes = {"has_reviewed": 1, **dict.fromkeys(NUMERIC_FEATURES, 1), "topic_vector": dim, **{c: len(v) for c, v in vocab.items()}}
+    places, start = {}, 0
+    for name, size in sizes.items():
+        places[name] = (start, size)
+        start += size
+    return places
+
+
 def stratified_split(matrix: DataFrame, seed: int = SPLIT_SEED, test_share: float = TEST_SHARE) -> DataFrame:
     """Per label, the round(test_share * n) rows with the smallest u go to 'test'.
 
@@ -167,6 +178,44 @@ def auc_of(scored: DataFrame, score_col: str = "probability", label_col: str = "
     return float(evaluator.evaluate(scored.select(F.col(score_col).cast("double"), F.col(label_col).cast("double"))))
 
 
+def auc_by_group(scored: DataFrame, group: str) -> DataFrame:
+    """Exact area under the ROC curve of each group's rows (probability, label); null if a class is empty.
+
+    From the positives' mean ranks. The ranks are found over many tasks, however large a group is."""
+    ranked = row_number_within(scored.select(group, "probability", "label"), group, [F.col("probability")], "rank")
+    tied = ranked.groupBy(group, "probability").agg(
+        F.count_if(F.col("label") == 1).alias("p"),
+        F.count_if(F.col("label") == 0).alias("n"),
+        ((F.min("rank") + F.max("rank")) / 2).alias("rank"),
+    )
+    positives, negatives = F.sum("p").cast("double"), F.sum("n").cast("double")
+    above = F.sum(F.col("p") * F.col("rank")) - positives * (positives + 1) / 2
+    return tied.groupBy(group).agg(F.try_divide(above, positives * negatives).alias("auc"))
+
+
+def permutation_importance(model, rows: DataFrame, places: dict[str, tuple[int, int]], seed: int = SPLIT_SEED) -> DataFrame:
+    """Per column in `places`: how much the model's AUC on `rows` falls once its values are shuffled.
+
+    Rows stand in a ring in random order, and each takes the column's numbers from the next one.
+    All columns are shuffled and scored in one pass. A column that never varies has importance 0."""
+    order = [F.xxhash64(F.lit(seed), "user_id", "label", "features"), F.col("user_id")]
+    placed = global_row_number(rows.select("user_id", "label", "features"), order, "place").checkpoint()
+    following = F.pmod(F.col("place") - 2, F.lit(max(1, placed.count()))) + 1
+    ring = placed.join(placed.select(following.alias("place"), F.col("features").alias("other")), "place")
+    shuffled = [F.struct(F.lit(name).alias("feature"), F.lit(start).alias("start"), F.lit(size).alias("size"))
+                for name, (start, size) in {"": (0, 0), **places}.items()]
+    start, end = F.col("c.start"), F.col("c.start") + F.col("c.size")
+    mixed = F.concat(
+        F.slice("features", F.lit(1), start), F.slice("other", start + 1, F.col("c.size")), F.slice("features", end + 1, F.size("features"))
+    )
+    tried = ring.select("label", "features", "other", F.explode(F.array(*shuffled)).alias("c"))
+    scored = score(model, tried.select("label", F.col("c.feature").alias("feature"), mixed.alias("features")), keep=("feature", "label"))
+    # One row for each column, and one, without a name, for nothing shuffled.
+    whole = F.max(F.when(F.col("feature") == "", F.col("auc"))).over(Window.partitionBy())
+    areas = auc_by_group(scored, "feature").withColumn("whole", whole).where("feature != ''")
+    return areas.select("feature", (F.col("whole") - F.col("auc")).alias("importance"), F.col("whole").alias("auc"))
+
+
 def roc_auc(scored: DataFrame, score_col: str, label_col: str) -> DataFrame:
     """One row: auc, positives, negatives."""
     spark = scored.sparkSession

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tessera.functions.columns import MICROS_PER_MINUTE, epoch_micros
-from tessera.operators import online
-from tessera.sources.tables import current_table, write_if_absent
+from tessera.operators import online, sessions
+from tessera.sources.tables import current_table, write_if_absent, write_table
 
 ACTIVITY_FIELDS = ("total_events", "purchase_count", "add_to_cart_count", "last_event_at")
 
@@ -90,6 +90,49 @@ def start_sessions(events: DataFrame, output_path: str, checkpoint: str, trigger
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
+def open_events(events: DataFrame, gap_minutes: int = 30, lateness_days: int = 21) -> DataFrame:
+    """The events (event_id, user_id, ts) of sessions that a late event could still join, with their session_index.
+
+    One more row, without a user, holds the latest time of all `events`."""
+    newest = events.agg(F.max("ts").alias("ts"))
+    per_event = sessions.sessionize(events, gap_minutes).select("event_id", "user_id", "ts", "session_index")
+    reach = F.make_dt_interval(days=F.lit(lateness_days), mins=F.lit(gap_minutes))
+    current = (
+        per_event.groupBy("user_id", "session_index").agg(F.max("ts").alias("end")).where(F.col("end") >= newest.scalar() - reach)
+    )
+    return per_event.join(current, ["user_id", "session_index"], "left_semi").unionByName(newest, allowMissingColumns=True)
+
+
+def start_open_sessions(events: DataFrame, store: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
+    """Keeps the events of open sessions in the table `store`, a new version after every batch.
+
+    A batch starts from the version of the batch before it, so a replayed one gives the same rows.
+    Events of closed sessions are dropped: the table holds the last weeks, not the whole log."""
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("event_id", "user_id", "ts")
+        before = current_table(batch.sparkSession, store, f"batch {batch_id - 1}")
+        if before is not None:
+            rows = rows.unionByName(before.select(rows.columns))
+        write_table(open_events(rows), store, f"batch {batch_id}")
+
+    writer = events.writeStream.foreachBatch(update).option("checkpointLocation", checkpoint)
+    return writer.trigger(**(trigger or {"availableNow": True})).start()
+
+
+def read_open_sessions(spark: SparkSession, store: str) -> DataFrame:
+    """Every session still open after the latest batch: its times, events and minutes of idleness."""
+    rows = current_table(spark, store)
+    found = (
+        rows.where(F.col("user_id").isNotNull())
+        .groupBy("user_id", "session_index")
+        .agg(F.min("ts").alias("session_start"), F.max("ts").alias("session_end"), F.count("*").alias("event_count"))
+    )
+    newest = rows.select(F.max(epoch_micros("ts"))).scalar()
+    idle = (newest - epoch_micros("session_end")) / F.lit(float(MICROS_PER_MINUTE))
+    return found.select("user_id", "session_start", "session_end", "event_count", idle.alias("idle_minutes"))
+
+
 def timestamp_text(ts: F.Column) -> F.Column:
     """'YYYY-MM-DD HH:MM:SS', plus '.ffffff' when the time has a fraction; '' for null."""
     frac = F.pmod(epoch_micros(ts), F.lit(1_000_000))

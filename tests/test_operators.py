@@ -312,3 +312,21 @@ def test_positions_within_a_large_group_spread_over_partitions(spark):
     frame = spark.range(500).selectExpr("id", "if(id % 5 = 0, 'b', 'a') AS g")
     got = ranking.row_number_within(frame, "g", [F.col("id")], "n", 7).collect()
     assert all(r.n == (r.id // 5 + 1 if r.g == "b" else r.id - r.id // 5) for r in got) and len(got) == 500
+
+
+def test_importance_belongs_to_the_columns_the_model_reads(spark, tmp_path):
+    # Made-up rows: the first number decides the label, the second never varies, the third is noise.
+    data = [(f"u{i}", int(i % 2), [float(i % 2), 7.0, float(i * 37 % 11)]) for i in range(120)]
+    rows = spark.createDataFrame(data, "user_id string, label int, features array<double>")
+    model = ml.logistic_regression(len(data)).fit(ml.as_vectors(rows))
+    found = ml.permutation_importance(model, rows, {"decides": (0, 1), "constant": (1, 1), "noise": (2, 1), "empty": (3, 0)})
+    importance = {r.feature: r.importance for r in found.collect()}
+    assert {r.auc for r in found.collect()} == {1.0}
+    assert importance["constant"] == importance["empty"] == 0
+    assert importance["decides"] > 0.3 > importance["noise"] + 0.2
+
+
+def test_auc_by_group_counts_ties_as_half(spark):
+    rows = [("a", 0.5, 1), ("a", 0.5, 0), ("a", 0.9, 1), ("a", 0.1, 0), ("b", 0.2, 1), ("b", 0.3, 1), ("c", 0.2, 1), ("c", 0.3, 0)]
+    scored = spark.createDataFrame(rows, "g string, probability double, label int")
+    assert {tuple(r) for r in ml.auc_by_group(scored, "g").collect()} == {("a", 0.875), ("b", None), ("c", 0.0)}

@@ -1,8 +1,11 @@
 """Streaming jobs over files arriving in two batches equal their batch counterparts."""
 
+import datetime as dt
+
+import pytest
 from pyspark.sql import functions as F
 
-from cases import data_dir
+from cases import data_dir, events_frame
 from tessera.operators import sessions
 from tessera.sources.tables import read_table
 from tessera.streaming import activity
@@ -40,8 +43,6 @@ def test_closed_sessions_equal_batch_sessions(spark, tmp_path):
     landing, out, ckpt = str(tmp_path / "in"), str(tmp_path / "out"), str(tmp_path / "ckpt")
     events = land(spark, landing)
     last = events.agg(F.max("ts")).first()[0]
-    import datetime as dt
-
     # made-up far-future events for the test: they move the watermark past every session
     for i, days in enumerate((90, 180)):
         t = last + dt.timedelta(days=days)
@@ -56,3 +57,35 @@ def test_closed_sessions_equal_batch_sessions(spark, tmp_path):
         F.min("ts").alias("s"), F.max("ts").alias("e"), F.count("*").alias("n")
     )
     assert {(u, s, e, n) for u, s, e, n, _ in got} == {(r["user_id"], r["s"], r["e"], r["n"]) for r in want.collect()}
+
+
+def test_open_sessions_equal_those_of_the_whole_log(spark, tmp_path):
+    landing, store, ckpt = str(tmp_path / "in"), str(tmp_path / "store"), str(tmp_path / "ckpt")
+    events = land(spark, landing)
+    for _ in range(2):
+        activity.start_open_sessions(stream(spark, landing, events.schema), store, ckpt).awaitTermination()
+    newest = events.agg(F.max("ts")).first()[0]
+    per_session = sessions.sessionize(events).groupBy("user_id", "session_index").agg(
+        F.min("ts").alias("s"), F.max("ts").alias("e"), F.count("*").alias("n")
+    )
+    want = {
+        (r.user_id, r.s, r.e, r.n, (newest - r.e).total_seconds() / 60)
+        for r in per_session.collect()
+        if newest - r.e <= dt.timedelta(days=21, minutes=30)
+    }
+    got = {tuple(r) for r in activity.read_open_sessions(spark, store).collect()}
+    assert want and {r[:4] for r in got} == {r[:4] for r in want}
+    assert sorted(r[4] for r in got) == pytest.approx(sorted(r[4] for r in want))
+
+
+def test_a_session_is_open_for_exactly_as_long_as_late_events_may_join_it(spark):
+    rows = [
+        ("1", "a", "2024-01-01 00:00:00", "app_open"),
+        ("2", "a", "2024-01-01 00:30:00", "app_open"),
+        ("2", "a", "2024-01-01 00:30:00", "app_open"),
+        ("3", "b", "2024-01-01 00:29:59", "app_open"),
+        ("4", None, "2024-01-22 01:00:00", "app_open"),
+        ("5", "b", None, "app_open"),
+    ]
+    kept = activity.open_events(events_frame(spark, rows).drop("event_type")).collect()
+    assert sorted((r.event_id or "", r.user_id or "") for r in kept) == [("", ""), ("1", "a"), ("2", "a")]
