@@ -164,6 +164,11 @@ def test_models_clear_the_auc_floor_and_reload(spark):
     again = ml.score(reloaded, current_table(spark, dataset_path(spark, folder, "model_matrix")))
     joined = scored.join(again.select("user_id", F.col("probability").alias("p2")), "user_id")
     assert joined.where(F.abs(F.col("probability") - F.col("p2")) > 1e-12).count() == 0
+    matrix = models.current_matrix(spark, folder)
+    training = features.current_training_table(spark, folder)
+    places = ml.feature_places(ml.categorical_vocabulary(training.where("churned is not null")))
+    assert set(places) == {"has_reviewed", *training.columns} - {"user_id", "churned"}
+    assert sum(size for _, size in places.values()) == len(matrix.first().features)
     batch = models.batch_predict(spark, folder)
     assert batch.count() == current_table(spark, dataset_path(spark, folder, "model_matrix")).count()
 
