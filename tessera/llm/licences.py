@@ -1,13 +1,16 @@
-"""Finds licence notices with a paragraph classifier that licence templates confirm.
+"""Finds licence notices with a passage classifier that licence templates confirm.
 
 A multinomial logistic regression over hashed word 1- to 3-grams is trained on the notices below,
 in full and in parts, and on sentences that use the same words without granting anything. Such
 sentences form the class "unknown". Its bar is calibrated on them: a family must be likelier than
-the likeliest family of any held-out unknown sentence. A found family counts when the paragraph
-also holds most word pairs of one of that family's notices.
+the likeliest family of any held-out unknown sentence.
 
-Paragraphs are the lines of a text. Every notice has a word of CUES, so lines without one are
-"unknown" at once. Null and blank texts have no notices; an empty table gives an empty result.
+Passages are stretches of words, wherever lines break: each holds most word pairs of one notice
+within STRETCH times that notice's length, and counts when the classifier finds the notice's family
+in it. Of passages that overlap, the one with the most word pairs stays, then the shortest.
+
+Every notice has a word of CUES, so texts without one are left out at once. Null and blank texts
+have no notices; an empty table gives an empty result.
 Everything runs as DataFrame expressions and Spark ML stages.
 """
 
@@ -20,7 +23,7 @@ from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import HashingTF, StringIndexer, StringIndexerModel
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tessera.llm.common import checkpointed
@@ -29,6 +32,11 @@ UNKNOWN = "unknown"
 CUES = ("licen", "copyright", "rights reserved", "public domain", "redistribut")
 FEATURES = 1 << 11
 TEMPLATE_SHARE = 0.6
+STRETCH = 2
+# Words shown on either side of a notice, as far as they are on its lines.
+MARGIN = 20
+# A word with all that stands before it, or what follows the last word.
+PIECE = r"[^\p{L}\p{N}]*+(?:[\p{L}\p{N}][\p{L}\p{N}.-]*+|\z)"
 
 # Notices of common licence families, in their usual wording.
 NOTICES = {
@@ -116,12 +124,13 @@ def _cued(text: Column) -> Column:
     return reduce(or_, [F.contains(lower, F.lit(cue)) for cue in CUES])
 
 
-def _tokens(text: Column) -> Column:
-    return F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}.-]+"), lambda w: F.rtrim(w, F.lit(".")) != "")
+def _pieces(text: Column) -> Column:
+    return F.regexp_extract_all(text, F.lit(PIECE), F.lit(0))
 
 
 def _plain(text: Column) -> Column:
-    return F.transform(_tokens(text), lambda w: F.rtrim(w, F.lit(".")))
+    """The words of a text, one for each piece that has one."""
+    return F.array_remove(F.transform(_pieces(F.lower(text)), lambda w: F.regexp_replace(w, r"^[^\p{L}\p{N}]+|[.-]+$", "")), "")
 
 
 def _grams(tokens: Column, n: int) -> Column:
@@ -170,22 +179,67 @@ def classify(rows: DataFrame, model: PipelineModel) -> DataFrame:
     )
 
 
-def confirmed(found: DataFrame) -> DataFrame:
-    """The rows of `found` (found, tokens) that hold most word pairs of one notice of their family."""
-    notices = found.sparkSession.createDataFrame([(f, t) for f, texts in NOTICES.items() for t in texts], "found string, notice_text string")
-    known = notices.groupBy("found").agg(F.collect_list(_grams(_plain(F.col("notice_text")), 2)).alias("notices"))
-    pairs = found.withColumn("pairs", _grams(F.col("tokens"), 2))
-    alike = F.exists("notices", lambda n: F.size(F.array_intersect(n, F.col("pairs"))) >= F.size(n) * TEMPLATE_SHARE)
-    return pairs.join(F.broadcast(known), "found").where(alike)
+def passages(texts: DataFrame) -> DataFrame:
+    """Stretches of `texts` (key, text) that hold most word pairs of one notice.
+
+    Gives key, family, n_pairs (how many it holds), first and last (places of its words) and tokens."""
+    notices = [(i, family, text) for i, (family, text) in enumerate((f, t) for f, texts in NOTICES.items() for t in texts)]
+    known = texts.sparkSession.createDataFrame(notices, "notice int, family string, notice_text string")
+    known = known.withColumn("known_tokens", _plain(F.col("notice_text"))).withColumn("known_pairs", _grams(F.col("known_tokens"), 2))
+    known = known.select("notice", "family", F.size("known_tokens").alias("length"), F.size("known_pairs").alias("size"), F.explode("known_pairs").alias("pair"))
+    read = texts.select("key", _plain(F.col("text")).alias("tokens"))
+    following = F.slice("tokens", F.lit(2), F.size("tokens"))
+    pairs = read.select("key", F.posexplode(F.zip_with("tokens", following, lambda a, b: F.concat_ws(" ", a, b))).alias("first", "pair"))
+    # Places are counted in lengths of the notice, so that one window fits all notices.
+    ahead = Window.partitionBy("key", "notice").orderBy(F.col("first") / F.col("length")).rangeBetween(0, STRETCH)
+    hits = pairs.join(F.broadcast(known), "pair").withColumn("held", F.collect_list(F.struct("pair", "first")).over(ahead))
+    hits = hits.withColumn("distinct", F.array_distinct("held.pair")).where(F.size("distinct") >= F.col("size") * TEMPLATE_SHARE)
+    # A pair that comes again belongs to the next notice.
+    ends = F.transform("distinct", lambda pair: F.element_at("held.first", F.array_position("held.pair", pair).cast("int")))
+    found = hits.select("key", "family", F.size("distinct").alias("n_pairs"), "first", (F.array_max(ends) + 1).alias("last"))
+    # Checkpointed, so that tokens are computed once and not inside later expressions.
+    return checkpointed(found.join(read, "key").withColumn("tokens", F.slice("tokens", F.col("first") + 1, F.col("last") - F.col("first") + 1)))
+
+
+def _apart(found: Column) -> Column:
+    """The structs of `found`, in their order, that overlap none taken before."""
+
+    def add(taken: Column, x: Column) -> Column:
+        clash = F.exists(taken, lambda t: (t["first"] <= x["last"]) & (x["first"] <= t["last"]))
+        return F.when(clash, taken).otherwise(F.concat(taken, F.array(x)))
+
+    return F.aggregate(found, F.filter(found, lambda x: F.lit(False)), add)
+
+
+def _shown(pieces: Column, x: Column) -> Column:
+    """The line on which the passage `x` begins, and its text with the rest of its lines."""
+    start = F.array_join(F.slice(pieces, F.lit(1), x["first"] + 1), "")
+    before = F.array_join(F.slice(pieces, F.greatest(x["first"] + 1 - MARGIN, F.lit(1)), F.least(x["first"] + 1, F.lit(MARGIN + 1))), "")
+    inside = F.array_join(F.slice(pieces, x["first"] + 2, x["last"] - x["first"]), "")
+    after = F.array_join(F.slice(pieces, x["last"] + 2, F.lit(MARGIN)), "")
+    return F.struct(
+        (F.length(start) - F.length(F.translate(start, "\n", ""))).alias("line"),
+        x["family"].alias("family"),
+        x["probability"].alias("probability"),
+        F.concat(F.substring_index(before, "\n", -1), inside, F.substring_index(after, "\n", 1)).alias("notice"),
+    )
 
 
 def find_licences(docs: DataFrame) -> DataFrame:
     """One row for each notice: doc_id, line (from 0), family, probability and the notice's text."""
     model, bar = train(docs.sparkSession)
-    lines = docs.where(_cued(F.col("text"))).select("doc_id", F.posexplode(F.split("text", "\n", -1)).alias("line", "notice"))
-    # Few lines are left. Checkpointed, so that their tokens are computed once and not inside later expressions.
-    cued = checkpointed(lines.where(_cued(F.col("notice"))).withColumn("tokens", _plain(F.col("notice"))))
-    found = classify(cued, model).where((F.col("found") != UNKNOWN) & (F.col("probability_found") > bar))
-    return confirmed(found).select(
-        "doc_id", "line", F.col("found").alias("family"), F.col("probability_found").alias("probability"), "notice"
+    texts = docs.where(_cued(F.col("text"))).select(F.monotonically_increasing_id().alias("key"), "doc_id", "text")
+    texts = checkpointed(texts)
+    near = passages(texts).withColumnRenamed("family", "notice_family")
+    found = classify(near, model).where((F.col("found") == F.col("notice_family")) & (F.col("probability_found") > bar))
+    ranked = F.struct(
+        (-F.col("n_pairs")).alias("rank"),
+        (F.col("last") - F.col("first")).alias("length"),
+        "first",
+        "last",
+        F.col("found").alias("family"),
+        F.col("probability_found").alias("probability"),
     )
+    taken = found.groupBy("key").agg(F.sort_array(F.collect_list(ranked)).alias("ranked")).select("key", _apart(F.col("ranked")).alias("taken"))
+    shown = F.transform(F.array(_pieces(F.col("text"))), lambda pieces: F.transform("taken", lambda x: _shown(pieces, x)))
+    return texts.join(taken, "key").select("doc_id", F.inline(F.element_at(shown, 1)))

@@ -200,6 +200,39 @@ def test_licences_need_a_notice(spark):
     assert {(r.doc_id, r.line, r.family) for r in found} == {(0, 1, "MIT"), (2, 0, "All-Rights-Reserved"), (5, 0, "CC-BY-NC")}
 
 
+MIT_TEXT = """MIT License
+
+Copyright (c) 2020 Example Company
+
+Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, and to permit persons to whom the Software is
+furnished to do so, subject to the following conditions:
+"""
+BSD_TEXT = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are met:
+"""
+GPL_HEADER = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+"""
+
+
+def test_licences_are_found_across_and_inside_lines(spark):
+    long_line = f"{prose(1, 3000)} Released under the MIT License. {prose(2, 3000)}"
+    twice = "All rights reserved.\nAll rights reserved."
+    texts = [MIT_TEXT, BSD_TEXT, f"import os\n{GPL_HEADER}", long_line, twice]
+    found = licences.find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert sorted((r.doc_id, r.line, r.family) for r in found) == [
+        (0, 4, "MIT"), (1, 0, "BSD"), (2, 1, "GPL"), (3, 0, "MIT"), (4, 0, "All-Rights-Reserved"), (4, 1, "All-Rights-Reserved"),
+    ]
+    notices = {r.doc_id: r.notice for r in found}
+    assert notices[1] == BSD_TEXT.strip() and "Released under the MIT License." in notices[3] and len(notices[3]) < 400
+
+
 def test_toxicity_learns_word_beginnings_and_generalises(spark):
     # "grolb" is an invented insult with changing endings.
     rows = [(i, prose(i, 30) + (f" you grolb{chr(97 + i % 20)}x {prose(i + 1, 5)}" if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(600)]
