@@ -9,15 +9,17 @@ Passages are stretches of words, wherever lines break: each holds most word pair
 within STRETCH times that notice's length, and counts when the classifier finds the notice's family
 in it. Of passages that overlap, the one with the most word pairs stays, then the shortest.
 
-Every notice has a word of CUES, so texts without one are left out at once. Null and blank texts
-have no notices; an empty table gives an empty result.
+Of each notice so many word pairs are cues that no passage can pass the comparison without one.
+They are the longest pairs, as these are the rarest elsewhere. Texts without a cue are left out at
+once. Null and blank texts have no notices; an empty table gives an empty result.
 Everything runs as DataFrame expressions and Spark ML stages.
 """
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
+import math
+import re
+from itertools import groupby, pairwise
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
@@ -29,7 +31,6 @@ from pyspark.sql import functions as F
 from tessera.llm.common import checkpointed
 
 UNKNOWN = "unknown"
-CUES = ("licen", "copyright", "rights reserved", "public domain", "redistribut")
 FEATURES = 1 << 11
 TEMPLATE_SHARE = 0.6
 STRETCH = 2
@@ -119,9 +120,21 @@ OTHER = (
 )
 
 
+def cues() -> list[tuple[str, str]]:
+    """Word pairs of which every passage that passes the comparison with a notice has one."""
+    found = set()
+    for text in (text for texts in NOTICES.values() for text in texts):
+        tokens = [w.strip(".-") for w in re.findall(r"[^\W_][\w.-]*", text.lower())]
+        pairs = sorted(set(pairwise(tokens)), key=lambda pair: (-len("".join(pair)), pair))
+        found.update(pairs[: len(pairs) - math.ceil(len(pairs) * TEMPLATE_SHARE) + 1])
+    return sorted(found)
+
+
 def _cued(text: Column) -> Column:
-    lower = F.lower(text)
-    return reduce(or_, [F.contains(lower, F.lit(cue)) for cue in CUES])
+    # Grouped by first word, so that most words of a text are passed over quickly.
+    pairs = groupby(cues(), key=lambda pair: pair[0])
+    starts = [rf"{re.escape(first)}[^\p{{L}}\p{{N}}]++(?:{'|'.join(re.escape(second) for _, second in group)})" for first, group in pairs]
+    return F.lower(text).rlike(rf"(?<![a-z0-9])(?:{'|'.join(starts)})")
 
 
 def _pieces(text: Column) -> Column:

@@ -233,6 +233,12 @@ def test_licences_are_found_across_and_inside_lines(spark):
     assert notices[1] == BSD_TEXT.strip() and "Released under the MIT License." in notices[3] and len(notices[3]) < 400
 
 
+def test_licences_need_no_particular_word(spark):
+    texts = ["Published under CC BY 4.0.", "Available under CC BY-SA 4.0", "The account was published under her name."]
+    found = licences.find_licences(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.family) for r in found} == {(0, "CC-BY"), (1, "CC-BY-SA")}
+
+
 def test_toxicity_learns_word_beginnings_and_generalises(spark):
     # "grolb" is an invented insult with changing endings.
     rows = [(i, prose(i, 30) + (f" you grolb{chr(97 + i % 20)}x {prose(i + 1, 5)}" if i % 5 == 0 else ""), int(i % 5 == 0)) for i in range(600)]
