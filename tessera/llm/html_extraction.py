@@ -37,9 +37,9 @@ BLOCKS = frozenset(
 REMEMBERED = 50_000
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
-# A comment, an element whose content is no text, a declaration, or a tag.
+# A comment, a self-closed drawing, an element whose content is no text, a declaration, or a tag.
 _MARKUP = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<(script|style|template|noscript|textarea|title|iframe|svg|select|object)\b{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"""
+    rf"""<!--.*?(?:-->|\Z)|<svg\b{_ATTRIBUTES}(?<=/)>|<(script|style|template|noscript|textarea|title|iframe|svg|select|object)\b{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"""
     rf"""|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)({_ATTRIBUTES})>""",
     re.S | re.I,
 )

@@ -264,6 +264,7 @@ def test_clauses_are_read_in_context():
         ("", ""),
         ("<nav><a>Home</a></nav><article><h1>A &amp; B</h1><p>One<br>two\n <b>th</b>ree<p>Four</article><footer>End</footer>", "A & B\n\nOne two three\n\nFour"),
         ("<main><p title='a>b'>Yes.</p><script>if (a<b) {}</script><!-- <p>no</p> --><p>Also</p></main><div class='comments'><p>I like it.</p></div>", "Yes.\n\nAlso"),
+        ("<article><p>One <svg class='icon' href=\"a>b\" />two.</p><p>Three<svg/>.</p><svg><text>no</text></svg><p>Four.</p></article>", "One two.\n\nThree.\n\nFour."),
     ],
 )
 def test_articles_come_without_their_surroundings(html, text):
