@@ -5,11 +5,15 @@ the words inside five-word passages that the text itself repeats.
 
 All other limits are learned. Each signal (symbols for each word, share of capitals, ...) is
 summarised for each language and source in a KLL quantile sketch. Sketches merge, so one scan
-gives them for languages and for the whole corpus too; a group of fewer than MIN_GROUP documents
-uses its language's limits, and a small language those of the corpus. A document is dropped when
-a signal lies above its group's median by more than SPREADS times the distance from the tenth
-percentile to the median, plus the smallest difference that matters for that signal. Both
-quantiles stay put while less than half of a group is junk.
+gives them for languages and for the whole corpus too. A group's own limit lies above its median by
+SPREADS times the distance from the tenth percentile to the median, plus the smallest difference
+that matters for that signal. Both quantiles stay put while less than half of a group is junk. A
+document is dropped when a signal lies above the limit.
+
+Small groups show less of their spread, so a wider limit of the language counts too, the less the
+larger the group: as much as the group's own at BORROWED documents. In the same way languages
+borrow from the corpus. No limit is stricter than the group's own. A document without others in
+its group has nothing of its own to be compared with, and is judged by the language's limit.
 
 Everything is a DataFrame expression over whole texts. A null or blank text has no words and
 fails the fixed rules. Null languages and sources are groups of their own. An empty table gives
@@ -28,7 +32,7 @@ from tessera.operators.joins import broadcast_if_small
 
 MIN_WORDS = 10
 WINDOW = 5
-MIN_GROUP = 200
+BORROWED = 200
 SPREADS = 4.0
 SYMBOLS = "#*$%&|<>"
 
@@ -126,9 +130,18 @@ def learned_limits(measured: DataFrame) -> DataFrame:
     corpus = merged("all").where("all_n > 0").select(*[limit(F.col(f"all_{s}"), least[s]).alias(s) for s in SIGNALS]).first()
     if corpus is None:
         return groups.select("lang", "source", *[F.lit(0.0).alias(f"{s}_limit") for s in SIGNALS])
-    own = {s: F.when(F.col("n") >= MIN_GROUP, F.col(s)).when(F.col("lang_n") >= MIN_GROUP, F.col(f"lang_{s}")) for s in SIGNALS}
+
+    def widened(own: Column, n: Column, wider: Column) -> Column:
+        """The limit of a group of n documents within a larger one."""
+        borrowed = own + (wider - own) * F.lit(BORROWED) / (n + BORROWED)
+        return F.when(n > 1, F.greatest(own, borrowed)).otherwise(wider)
+
+    def combined(s: str) -> Column:
+        of_lang = widened(limit(F.col(f"lang_{s}"), least[s]), F.col("lang_n"), F.lit(corpus[s]))
+        return widened(limit(F.col(s), least[s]), F.col("n"), of_lang)
+
     return groups.join(merged("lang", F.col("lang").alias("lang_name")), F.col("lang").eqNullSafe(F.col("lang_name"))).select(
-        "lang", "source", *[F.coalesce(limit(own[s], least[s]), F.lit(corpus[s])).alias(f"{s}_limit") for s in SIGNALS]
+        "lang", "source", *[F.coalesce(combined(s), F.lit(corpus[s])).alias(f"{s}_limit") for s in SIGNALS]
     )
 
 

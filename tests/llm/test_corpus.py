@@ -156,6 +156,15 @@ def test_quality_limits_follow_the_group(spark):
     assert dropped == {500}
 
 
+def test_quality_verdicts_do_not_depend_on_the_size_of_the_group(spark):
+    plain = [(i, prose(i, 60), "en", "notes") for i in range(330)]
+    lone = [(999, " | ".join(prose(9, 60).split()), "en", "lone")]
+    for size in (200, 199, 20, 2):
+        tables = [(1000 + i, " | ".join(prose(i, 60).split()), "en", "tables") for i in range(size)]
+        frame = spark.createDataFrame(plain + tables + lone, "doc_id long, text string, lang string, source string")
+        assert {r.doc_id for r in quality.quality_report(frame).where("not kept and not base_failed").collect()} == {999}
+
+
 def test_targets_share_all_words_and_stop_at_three_times(spark):
     sizes = spark.createDataFrame([("a", 10), ("b", 1000), (None, 5), ("c", 500), ("d", 0)], "source string, source_size long")
     got = {r.source: r.target for r in mixture.source_targets(sizes).collect()}
