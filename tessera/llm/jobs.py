@@ -1,4 +1,4 @@
-"""Corpus jobs (spark, data_dir) -> DataFrame over the tables documents, labels and pages.
+"""Corpus jobs (spark, data_dir) -> DataFrame over the tables documents, labels, pages and benchmark.
 
 Each runs one operator with its production settings over the whole table.
 """
@@ -8,9 +8,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.config import new_version, store_path
 from tessera.llm import (
+    divergence,
     exact_dedup,
     html_extraction,
+    importance,
     language_model,
     licences,
     mixture,
@@ -18,6 +21,7 @@ from tessera.llm import (
     sentencepiece_codec,
     sharding,
     simhash,
+    token_files,
     toxicity,
 )
 from tessera.sources.tables import read_table
@@ -76,3 +80,18 @@ def mix_sources(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every licence notice in the documents."""
     return licences.find_licences(read_table(spark, data_dir, "documents"))
+
+
+def draw_like_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much every document resembles the benchmark texts, and its rank if it is drawn."""
+    return importance.importance_report(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def write_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Writes all documents as files of token ids and returns the index of these files."""
+    return token_files.write_tokens(read_table(spark, data_dir, "documents"), store_path(spark, "tokens", new_version()))
+
+
+def compare_sources(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language are apart in their words, and each source's own terms."""
+    return divergence.compare_sources(read_table(spark, data_dir, "documents"))
