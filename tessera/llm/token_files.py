@@ -5,7 +5,7 @@ record, all numbers little-endian:
 
     length of the data     8 bytes
     checksum of the length 4 bytes
-    data                   doc_id (8 bytes), 1 or 0 for a doc_id of null (4 bytes), token ids (4 bytes each)
+    data                   doc_id (8 bytes), 1 or 0 for a doc_id of null (2 bytes), width of an id (2 bytes), token ids
     checksum of the data   4 bytes
     line feed              1 byte
 
@@ -23,6 +23,7 @@ A file is read as one row, so FILE_BYTES bounds the memory of a task, and a docu
 
 from __future__ import annotations
 
+import itertools
 import os
 import re
 import struct
@@ -45,10 +46,16 @@ FILE_BYTES = 32_000_000
 # Memory for remembered words in a task, about.
 REMEMBERED_BYTES = 100_000_000
 
-_LENGTH, _SUM, _KEY = struct.Struct("<Q"), struct.Struct("<I"), struct.Struct("<qI")
+_LENGTH, _SUM, _KEY = struct.Struct("<Q"), struct.Struct("<I"), struct.Struct("<qHH")
 _HEAD = _LENGTH.size + _SUM.size
-# A space after one of these characters always starts a new token, so texts are cut there.
+# A space after one of these characters always starts a new token.
 _CUT = re.compile("(?<=[!-~À-ɏ]) ")
+_SPACES = re.compile(r"\s (?:\s|\Z)")
+
+
+def id_type(vocabulary_size: int) -> str:
+    """Format letter of the narrowest number that holds every id: 2 or 4 bytes."""
+    return "H" if vocabulary_size <= 1 << 16 else "I"
 
 
 def masked_checksum(data: bytes) -> bytes:
@@ -56,9 +63,9 @@ def masked_checksum(data: bytes) -> bytes:
     return _SUM.pack(((crc >> 15 | crc << 17) + 0xA282EAD8) & 0xFFFFFFFF)
 
 
-def make_record(doc_id: int | None, ids: bytes) -> bytes:
-    """The record of a document, without the line feed that ends it."""
-    data = _KEY.pack(doc_id or 0, doc_id is not None) + ids
+def make_record(doc_id: int | None, ids: bytes, kind: str) -> bytes:
+    """The record of a document, without the line feed that ends it; `ids` are packed numbers of type `kind`."""
+    data = _KEY.pack(doc_id or 0, doc_id is not None, struct.calcsize(f"<{kind}")) + ids
     length = _LENGTH.pack(len(data))
     return b"".join((length, masked_checksum(length), data, masked_checksum(data)))
 
@@ -73,42 +80,81 @@ def read_record(stream: BinaryIO, offset: int) -> tuple[int | None, np.ndarray]:
     data, check = stream.read(size), stream.read(_SUM.size)
     if len(data) < size or masked_checksum(data) != check:
         raise ValueError(f"damaged record at {offset}")
-    doc_id, known = _KEY.unpack_from(data)
-    return doc_id if known else None, np.frombuffer(data, "<u4", offset=_KEY.size)
+    doc_id, known, width = _KEY.unpack_from(data)
+    return doc_id if known else None, np.frombuffer(data, f"<u{width}", offset=_KEY.size).astype("<u4")
 
 
 class Encoder:
-    """Encodes texts piece by piece; each distinct piece, mostly a word, goes through the tokenizer once."""
+    """Encodes texts piece by piece; each distinct piece, mostly a word, goes through the tokenizer once.
+
+    Takes byte-level BPE vocabularies that leave text as it is and never join a space to the word before it."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
-        self.tokenizer, self.known, self.held = Tokenizer.from_file(path), {}, 0
+        self.tokenizer = Tokenizer.from_file(path)
+        if self.tokenizer.normalizer or not re.match(r"ByteLevel\(add_prefix_space=False,.*use_regex=True", repr(self.tokenizer.pre_tokenizer)):
+            raise ValueError(f"not a plain byte-level vocabulary: {path}")
+        self.model, self.kind = self.tokenizer.model, id_type(self.tokenizer.get_vocab_size())
+        self.forget()
+
+    def forget(self) -> None:
+        """Starts anew with no remembered pieces."""
+        self.pieces, self.held = {}, 0
+
+    def pack(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}{self.kind}", *ids)
+
+    def _whole(self, texts: list[str]) -> list[bytes]:
+        return [self.pack(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
+    def _learn(self, pieces: set[str]) -> None:
+        """Remembers the ids of new pieces, each with a space before it."""
+        known, tokenize, kind = self.pieces, self.model.tokenize, "<u2" if self.kind == "H" else "<u4"
+        ends = dict(zip(",.", self._whole([",", "."])))
+        # A word of ASCII letters is one token of the pattern; so is a comma or full stop behind it.
+        words, marked, others = set(), [], []
+        for piece in pieces:
+            if piece.isascii():
+                if piece.isalpha():
+                    words.add(piece)
+                    continue
+                if piece[-1:] in ends and piece[:-1].isalpha():
+                    marked.append(piece)
+                    continue
+            others.append(piece)
+        words.update({p[:-1] for p in marked}.difference(known))
+        known.update(zip(others, self._whole([" " + p for p in others])))
+        ordered = list(words)
+        found = [[t.id for t in tokenize("Ġ" + w)] for w in ordered]
+        stops = np.cumsum([len(f) for f in found], dtype=np.int64) * np.dtype(kind).itemsize
+        ids = np.fromiter(itertools.chain.from_iterable(found), kind).tobytes()
+        stops = [0, *stops.tolist()]
+        known.update(zip(ordered, [ids[a:b] for a, b in zip(stops, stops[1:])]))
+        known.update([(p, known[p[:-1]] + ends[p[-1]]) for p in marked])
+        self.held += 200 * (len(pieces) + len(words)) + 4 * sum(map(len, pieces))
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
-        """Token ids of each text as 32-bit numbers, little-endian."""
+        """Packed token ids of each text."""
         if self.held > REMEMBERED_BYTES:
-            self.known, self.held = {}, 0
-        pieces = [_CUT.split(text or "") for text in texts]
-        pieces = [[first, *[" " + p for p in rest]] for first, *rest in pieces]
-        new = list({p for text in pieces for p in text if p not in self.known})
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            ids = self.known[piece] = np.array(found.ids, "<u4").tobytes()
-            self.held += len(piece) + len(ids) + 200
-        return [b"".join([self.known[p] for p in text]) for text in pieces]
+            self.forget()
+        # A space between white space may belong to the token before it.
+        cut = [_CUT.split(t) if _SPACES.search(t) else t.split(" ") for t in (t or "" for t in texts)]
+        first = self._whole([pieces.pop(0) for pieces in cut])
+        self._learn(set().union(*cut).difference(self.pieces))
+        return [start + b"".join(map(self.pieces.__getitem__, pieces)) for start, pieces in zip(first, cut)]
 
 
 def write_token_files(docs: DataFrame, folder: str, vocabulary: str | None = None, end_id: int = END_ID, file_bytes: int = FILE_BYTES) -> None:
     """Writes the records of all documents into `folder`, in ascending order of doc_id."""
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    end = _SUM.pack(end_id)
-
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         encoder = Encoder(path)
+        end = encoder.pack([end_id])
         for batch in slices(batches, "text"):
             ids = encoder.encode(batch["text"].to_pylist())
-            records = [make_record(i, x + end) for i, x in zip(batch["doc_id"].to_pylist(), ids)]
+            records = [make_record(i, x + end, encoder.kind) for i, x in zip(batch["doc_id"].to_pylist(), ids)]
             yield pa.record_batch([pa.array(records, pa.binary())], ["record"])
 
     ship_package(docs.sparkSession)

@@ -34,8 +34,18 @@ def test_records_hold_the_tokens_of_every_document(spark, tokenizer, tmp_path, f
     assert ids == sorted(ids, key=lambda i: (i is None, i or 0))
 
 
+def test_pieces_join_to_the_tokens_of_the_whole_text(tokenizer):
+    parts = ["a", "Bc", "é", "'ll", "9", ".", ",", "-", " ", "  ", "\n", "\t", "\u00a0", "\u2003", "\x1c", "\u3000", "中", "<|endoftext|>"]
+    rng = np.random.default_rng(2)
+    texts = ["".join(parts[i] for i in rng.integers(0, len(parts), 12)) for _ in range(20_000)]
+    encoder = token_files.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], token_files.VOCABULARY))
+    want = tokenizer.encode_batch(texts, add_special_tokens=False)
+    wrong = [t for t, ids, w in zip(texts, encoder.encode(texts), want) if ids != encoder.pack(w.ids)]
+    assert not wrong
+
+
 def test_damaged_records_are_refused(tmp_path):
-    record = token_files.make_record(5, np.array([1, 2], "<u4").tobytes())
+    record = token_files.make_record(5, np.array([1, 2], "<u4").tobytes(), "I")
     for place in range(len(record)):
         path = tmp_path / str(place)
         path.write_bytes(record[:place] + bytes([record[place] ^ 1]) + record[place + 1 :])
