@@ -23,6 +23,7 @@ A file is read as one row, so FILE_BYTES bounds the memory of a task, and a docu
 
 from __future__ import annotations
 
+import functools
 import itertools
 import os
 import re
@@ -43,8 +44,8 @@ from tessera.session import ship_package
 VOCABULARY = "byte_bpe_50k.json"
 END_ID = 0
 FILE_BYTES = 32_000_000
-# Memory for remembered words in a task, about.
-REMEMBERED_BYTES = 100_000_000
+# Memory for the pieces that a worker remembers, about; those not used again go first.
+REMEMBERED_BYTES = 200_000_000
 
 _LENGTH, _SUM, _KEY = struct.Struct("<Q"), struct.Struct("<I"), struct.Struct("<qHH")
 _HEAD = _LENGTH.size + _SUM.size
@@ -96,11 +97,7 @@ class Encoder:
         if self.tokenizer.normalizer or not re.match(r"ByteLevel\(add_prefix_space=False,.*use_regex=True", repr(self.tokenizer.pre_tokenizer)):
             raise ValueError(f"not a plain byte-level vocabulary: {path}")
         self.model, self.kind = self.tokenizer.model, id_type(self.tokenizer.get_vocab_size())
-        self.forget()
-
-    def forget(self) -> None:
-        """Starts anew with no remembered pieces."""
-        self.pieces, self.held = {}, 0
+        self.pieces, self.older, self.held = {}, {}, 0
 
     def pack(self, ids: list[int]) -> bytes:
         return struct.pack(f"<{len(ids)}{self.kind}", *ids)
@@ -136,21 +133,30 @@ class Encoder:
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Packed token ids of each text."""
-        if self.held > REMEMBERED_BYTES:
-            self.forget()
+        if self.held > REMEMBERED_BYTES // 2:
+            self.pieces, self.older, self.held = {}, self.pieces, 0
         # A space between white space may belong to the token before it.
         cut = [_CUT.split(t) if _SPACES.search(t) else t.split(" ") for t in (t or "" for t in texts)]
         first = self._whole([pieces.pop(0) for pieces in cut])
-        self._learn(set().union(*cut).difference(self.pieces))
+        new = set().union(*cut).difference(self.pieces)
+        again = new.intersection(self.older)
+        self.pieces.update(zip(again, map(self.older.__getitem__, again)))
+        self._learn(new - again)
         return [start + b"".join(map(self.pieces.__getitem__, pieces)) for start, pieces in zip(first, cut)]
 
 
+@functools.cache
+def encoder_of(path: str) -> Encoder:
+    """One encoder for all tasks of a Python worker, so that later tasks know the words of earlier ones."""
+    return Encoder(path)
+
+
 def write_token_files(docs: DataFrame, folder: str, vocabulary: str | None = None, end_id: int = END_ID, file_bytes: int = FILE_BYTES) -> None:
     """Writes the records of all documents into `folder`, in ascending order of doc_id."""
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        encoder = Encoder(path)
+        encoder = encoder_of(path)
         end = encoder.pack([end_id])
         for batch in slices(batches, "text"):
             ids = encoder.encode(batch["text"].to_pylist())
