@@ -2,39 +2,52 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import MICROS_PER_DAY, div_toward_zero, epoch_micros
 
-METADATA_SCHEMA = "product_id string, payment_method string, rating double"
-
-
 def distinct_events(events: DataFrame) -> DataFrame:
     """One row per event_id (repeated deliveries of an event are exact copies)."""
     return events.dropDuplicates(["event_id"])
 
 
+def is_json_object(text: Column) -> Column:
+    """True for text that is one JSON object and nothing else; NaN and single quotes are not JSON."""
+    # In brackets the text must be a list of one object: trailing text and lists fail.
+    strict = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+    listed = F.from_json(F.concat(F.lit("["), text, F.lit("]")), "array<map<string,string>>", strict)
+    return F.coalesce((F.size(listed) == 1) & F.get(listed, 0).isNotNull(), F.lit(False))
+
+
+def as_text(value: Column) -> Column:
+    """The text of a JSON value (variant); null for values of any other kind."""
+    return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
+
+
+def as_number(value: Column) -> Column:
+    """The number that a JSON value (variant) is; null for values of any other kind."""
+    numeric = F.schema_of_variant(value).rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL.*)$")
+    return F.when(numeric, F.try_variant_get(value, "$", "double"))
+
+
 def event_metadata_features(events: DataFrame) -> DataFrame:
     """Per user: distinct products touched, favourite payment method on purchases,
     mean numeric rating given, and rows whose metadata is not a JSON object.
 
-    Parsing is native (from_json); the favourite method is an arg-max over a partial
+    Parsing is native (variant); the favourite method is an arg-max over a partial
     (user, method) count, so no user's rows are gathered in one place.
     """
     # Repeated deliveries are equal in every column, so a few columns tell them apart without sorting rows.
     ev = events.where(F.col("user_id").isNotNull()).select("event_id", "user_id", "event_type", "metadata").distinct()
-    # In brackets the text must be a list of one object: trailing text, lists and single quotes fail.
-    listed = F.from_json(
-        F.concat(F.lit("["), F.col("metadata"), F.lit("]")), "array<map<string,string>>", {"allowSingleQuotes": "false"}
-    )
-    fields = F.from_json(F.col("metadata"), METADATA_SCHEMA)
+    whole = F.try_parse_json("metadata")
+    product, method, rating = (F.try_variant_get(whole, f"$.{c}", "variant") for c in ("product_id", "payment_method", "rating"))
     ev = ev.select(
         "user_id",
         "event_type",
-        F.coalesce((F.size(listed) == 1) & F.get(listed, 0).isNotNull(), F.lit(False)).alias("_valid"),
+        is_json_object(F.col("metadata")).alias("_valid"),
         F.col("metadata").isNotNull().alias("_present"),
-        fields.alias("_m"),
+        F.struct(as_text(product).alias("product_id"), as_text(method).alias("payment_method"), as_number(rating).alias("rating")).alias("_m"),
     )
     valid = F.col("_valid")
     per_user = ev.groupBy("user_id").agg(
@@ -55,6 +68,29 @@ def event_metadata_features(events: DataFrame) -> DataFrame:
     )
 
 
+def metadata_field_features(events: DataFrame) -> DataFrame:
+    """Per user and field found in the JSON metadata: how often it occurs, the mean of its numbers,
+    its distinct texts and the most frequent one (of equals the smallest).
+
+    No field is named in advance: every top-level key becomes rows of its own. Fields whose value is
+    null do not occur; truth values, lists and objects only count as occurrences."""
+    # One row for each event, and its metadata only where it is a JSON object.
+    ev = events.where(F.col("user_id").isNotNull()).select("event_id", "user_id", "metadata").distinct()
+    parsed = ev.where(is_json_object(F.col("metadata"))).select("user_id", F.try_parse_json("metadata").alias("_all"))
+    found = parsed.lateralJoin(events.sparkSession.tvf.variant_explode(F.col("_all").outer()))
+    kind = F.schema_of_variant("value")
+    fields = found.where(kind != "VOID").select("user_id", F.col("key").alias("field"), as_number(F.col("value")).alias("_n"), as_text(F.col("value")).alias("_t"))
+    # Equal texts are counted before any user's values meet.
+    texts = fields.groupBy("user_id", "field", "_t").agg(F.count("*").alias("_rows"), F.sum("_n").alias("_sum"), F.count("_n").alias("_numbers"))
+    best = F.struct((-F.col("_rows")).alias("n"), F.col("_t").alias("t"))
+    return texts.groupBy("user_id", "field").agg(
+        F.sum("_rows").alias("occurrences"),
+        F.try_divide(F.sum("_sum"), F.sum("_numbers")).alias("mean"),
+        F.count("_t").alias("distinct_texts"),
+        F.min(F.when(F.col("_t").isNotNull(), best)).getField("t").alias("top_text"),
+    )
+
+
 def point_in_time_activity(events: DataFrame, outcomes: DataFrame) -> DataFrame:
     """Activity as of each label's time: events after labeled_at never count.
 

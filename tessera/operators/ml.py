@@ -72,8 +72,14 @@ def one_hot(value: Column, vocabulary: list[str]) -> Column:
     return F.transform(F.lit(vocabulary), lambda v: value.eqNullSafe(v).cast("double"))
 
 
-def model_matrix(training: DataFrame, labelled_only: bool = True, vocab: dict[str, list[str]] | None = None, dim: int = TEXT_VECTOR_DIM) -> DataFrame:
-    """Numeric feature array and label per training row.
+def model_matrix(
+    training: DataFrame,
+    labelled_only: bool = True,
+    vocab: dict[str, list[str]] | None = None,
+    dim: int = TEXT_VECTOR_DIM,
+    keep: Sequence[str] = ("user_id",),
+) -> DataFrame:
+    """Numeric feature array and label per training row, after the columns in `keep`.
 
     Expects the training table with its `_has_review` marker. Order: has_reviewed, the
     numeric columns, topic_vector's components, then one flag per categorical value.
@@ -89,7 +95,7 @@ def model_matrix(training: DataFrame, labelled_only: bool = True, vocab: dict[st
     tv = F.col("topic_vector")
     parts += [F.coalesce(F.get(tv, i).cast("double"), F.lit(0.0)) for i in range(dim)]
     flags = [one_hot(F.col(c), values) for c, values in vocab.items() if values]
-    return rows.select("user_id", F.concat(F.array(*parts), *flags).alias("features"), F.col("churned").cast("int").alias("label"))
+    return rows.select(*keep, F.concat(F.array(*parts), *flags).alias("features"), F.col("churned").cast("int").alias("label"))
 
 
 def feature_places(vocab: dict[str, list[str]], dim: int = TEXT_VECTOR_DIM) -> dict[str, tuple[int, int]]:

@@ -8,7 +8,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.functions.columns import ntz_literal, whole_hours
-from tessera.operators.ranking import global_row_number, global_running_sum
+from tessera.operators.joins import broadcast_if_small
+from tessera.operators.ranking import global_row_number, global_running_sum, row_number_within
 
 
 def null_profile(df: DataFrame) -> DataFrame:
@@ -46,7 +47,10 @@ def histogram(df: DataFrame, column: str, bins: int = 50) -> DataFrame:
             F.lit(0).alias("bin"), F.lit(lo).alias("lower"), F.lit(lo).alias("upper"), "count"
         )
     w = (hi - lo) / bins
-    b = F.least(F.floor((F.col("_x") - F.lit(lo)) / F.lit(w)).cast("int"), F.lit(bins - 1))
+    # Rounding can put a value beside its bin: the printed lower edges decide.
+    near = F.greatest(F.floor((F.col("_x") - F.lit(lo)) / F.lit(w)).cast("int") - 1, F.lit(0))
+    above = sum((((near + i) < bins) & (F.col("_x") >= F.lit(lo) + (near + i) * F.lit(w))).cast("int") for i in (1, 2))
+    b = F.least(near + above, F.lit(bins - 1))
     counts = vals.groupBy(b.alias("bin")).agg(F.count("*").cast("long").alias("count"))
     all_bins = spark.range(bins).select(F.col("id").cast("int").alias("bin"))
     return all_bins.join(counts, "bin", "left").select(
@@ -145,3 +149,21 @@ def ks_statistic(counts: DataFrame) -> DataFrame:
     return summed.agg((F.max(F.abs("_distance")).cast("double") / F.lit(float(nb)) / F.lit(float(nc))).alias("d")).select(
         "d", F.lit(nb).cast("long").alias("n_baseline"), F.lit(nc).cast("long").alias("n_current")
     )
+
+
+def ks_by_group(values: DataFrame, group: str) -> DataFrame:
+    """For each `group`: d, the greatest distance between the distribution functions of its two samples.
+
+    `values` holds (group, value, baseline), baseline telling the samples apart. A group without rows
+    in one of them has a null d. Ranks are found over many tasks, however large a group is."""
+    own = F.struct(F.col(group), F.col("baseline"))
+    ranked = row_number_within(values.select(group, "value", "baseline", own.alias("_sample")), "_sample", [F.col("value")], "_own")
+    ranked = row_number_within(ranked.drop("_sample"), group, [F.col("value"), F.col("baseline"), F.col("_own")], "_all")
+    base, current = (F.max(F.when(F.col("baseline") == b, F.col("_own"))) for b in (True, False))
+    # At each value: how many rows of either sample lie at or below it.
+    steps = ranked.groupBy(group, "value").agg(base.alias("_b"), current.alias("_c"), F.max("_all").alias("_all"))
+    below, above = F.coalesce("_b", F.col("_all") - F.col("_c")), F.coalesce("_c", F.col("_all") - F.col("_b"))
+    sizes = values.groupBy(group).agg(F.count_if("baseline").alias("_nb"), F.count_if(~F.col("baseline")).alias("_nc"))
+    joined = steps.select(group, below.alias("_b"), above.alias("_c")).join(broadcast_if_small(sizes), group)
+    distance = F.abs(F.try_divide("_b", "_nb") - F.try_divide("_c", "_nc"))
+    return joined.groupBy(group).agg(F.max(distance).alias("d"))

@@ -18,7 +18,10 @@ from tessera.config import EVENT_TYPES
 from tessera.functions.columns import ntz_literal
 
 KEY_PREFIX = "user:"
-NUMBER_PATTERN = r"^-?\d+(\.\d+)?([eE][+-]?\d+)?$"
+_NUMBER = r"-?\d+(\.\d+)?([eE][+-]?\d+)?"
+NUMBER_PATTERN = f"^{_NUMBER}$"
+# A JSON list of numbers and nothing else.
+NUMBER_LIST_PATTERN = rf"^\s*\[\s*({_NUMBER}(\s*,\s*{_NUMBER})*)?\s*\]\s*$"
 
 # Declared types of the published features (the training table without user_id).
 FEATURE_TYPES: dict[str, str] = {
@@ -141,7 +144,11 @@ def lookup_all(requests: DataFrame, state: DataFrame) -> DataFrame:
     return reqs.join(state.select("key", "field", "value"), "key").select("request_id", "user_id", "field", "value")
 
 
-def lookup_group(requests: DataFrame, state: DataFrame, fields: Sequence[str] = ACTIVITY_GROUP_FIELDS, prefixes: Sequence[str] = ("event_vector_",)) -> DataFrame:
+# A group that has one of these columns holds all stored fields of that kind, also of types added later.
+OPEN_PREFIXES = ("event_vector_",)
+
+
+def lookup_group(requests: DataFrame, state: DataFrame, fields: Sequence[str] = ACTIVITY_GROUP_FIELDS, prefixes: Sequence[str] = OPEN_PREFIXES) -> DataFrame:
     """Like lookup_all, restricted to one feature group's fields (names and name prefixes)."""
     cond = F.col("field").isin(*fields)
     for p in prefixes:
@@ -177,17 +184,17 @@ def decode_text(value: Column, type_name: str) -> Column:
     v = F.when(value != F.lit(""), value)
     if type_name == "boolean":
         return F.when(v == F.lit("True"), F.lit(True)).when(v == F.lit("False"), F.lit(False))
+    if type_name.startswith("array"):
+        return F.from_json(F.when(v.rlike(NUMBER_LIST_PATTERN), v), type_name)
+    if type_name in ("bigint", "double"):
+        v = F.when(v.rlike(NUMBER_PATTERN), v)
     if type_name == "bigint":
         as_double = v.try_cast("double")
         whole = F.when(
             (as_double == F.floor(as_double)) & (F.abs(as_double) < F.lit(9.0e15)), as_double.cast("long")
         )
         return F.coalesce(v.try_cast("bigint"), whole)
-    if type_name == "double":
-        return v.try_cast("double")
-    if type_name.startswith("array"):
-        return F.from_json(v, type_name)
-    return v
+    return v.try_cast("double") if type_name == "double" else v
 
 
 def decode(state: DataFrame, types: dict[str, str] = FEATURE_TYPES) -> DataFrame:

@@ -3,9 +3,10 @@
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.config import CATEGORICAL_PROFILE_COLUMNS, DEFAULT_ACCOUNT_AS_OF
@@ -28,9 +29,9 @@ USER_TABLE_COLUMNS = (
 PREMIUM_TIERS = ("Gold", "Silver")
 
 
-def account_age_days(created_at: str = "created_at", as_of: _dt.datetime = DEFAULT_ACCOUNT_AS_OF):
+def account_age_days(created_at: str = "created_at", as_of: _dt.datetime | Column = DEFAULT_ACCOUNT_AS_OF):
     """Whole 24-hour periods from account opening to `as_of`; null when unknown."""
-    return whole_days(F.col(created_at), ntz_literal(as_of))
+    return whole_days(F.col(created_at), as_of if isinstance(as_of, Column) else ntz_literal(as_of))
 
 
 def premium_flag(loyalty_col: str = "loyalty_status"):
@@ -38,8 +39,12 @@ def premium_flag(loyalty_col: str = "loyalty_status"):
     return F.coalesce(F.col(loyalty_col).isin(*PREMIUM_TIERS), F.lit(False))
 
 
-def prepare_user_table(accounts: DataFrame, as_of: _dt.datetime = DEFAULT_ACCOUNT_AS_OF) -> DataFrame:
-    """Raw account records -> user table keyed by the surrogate user id (row-wise, no shuffle)."""
+def prepare_user_table(
+    accounts: DataFrame, as_of: _dt.datetime | Column = DEFAULT_ACCOUNT_AS_OF, keep: Sequence[str] = ()
+) -> DataFrame:
+    """Raw account records -> user table keyed by the surrogate user id (row-wise, no shuffle).
+
+    Columns named in `keep` are carried along."""
     return accounts.select(
         surrogate_id("id").alias("user_id"),
         F.col("age").cast("long").alias("age"),
@@ -51,6 +56,7 @@ def prepare_user_table(accounts: DataFrame, as_of: _dt.datetime = DEFAULT_ACCOUN
         account_age_days("created_at", as_of).cast("long").alias("account_age_days"),
         premium_flag("loyalty_status").alias("premium"),
         F.col("device"),
+        *keep,
     )
 
 

@@ -107,11 +107,13 @@ def review_user_mapping(reviews: DataFrame, accounts: DataFrame) -> DataFrame:
     return assign_reviewers(per_reviewer, accounts).select("reviewer_id", "position", "user_id", "reviews")
 
 
-def prepare_review_table(reviews: DataFrame, accounts: DataFrame, rating_median: float | None = None) -> DataFrame:
+def prepare_review_table(reviews: DataFrame, accounts: DataFrame, rating_median: float | None = None, fill_ratings: bool = True) -> DataFrame:
     """Raw reviews -> review table: one row per review_id, assigned to an account,
-    text filled, rating imputed with the exact median, votes filled, time and ratios derived."""
+    text filled, rating imputed with the exact median, votes filled, time and ratios derived.
+
+    With fill_ratings=False missing ratings stay null."""
     base = distinct_reviews(reviews).withColumn("_rating", nan_to_null("overall"))
-    if rating_median is None:
+    if rating_median is None and fill_ratings:
         rating_median = exact_median(base, "_rating")
     rating = F.col("_rating") if rating_median is None else F.coalesce(F.col("_rating"), F.lit(rating_median))
     yes = F.coalesce(F.col("helpful_yes"), F.lit(0)).cast("long")

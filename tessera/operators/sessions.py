@@ -81,6 +81,111 @@ def _compat_seconds(gap_us: Column) -> Column:
     return F.pmod(div_toward_zero(gap_us, MICROS_PER_SECOND), F.lit(86400))
 
 
+def _over_limit(gap_us: Column, mode: str, gap_minutes: float) -> Column:
+    """True where a gap opens a new session."""
+    gap = _compat_seconds(gap_us) * F.lit(MICROS_PER_SECOND) if mode == COMPAT else gap_us
+    return gap > F.lit(int(gap_minutes * MICROS_PER_MINUTE))
+
+
+def _counted_gap(gap_us: Column, mode: str, gap_minutes: float) -> Column:
+    """What a gap adds to the sum that session lengths are derived from."""
+    return _compat_seconds(gap_us) if mode == COMPAT else F.when(_over_limit(gap_us, mode, gap_minutes), gap_us)
+
+
+def count_columns(event_types: Sequence[str] = EVENT_TYPES) -> list[str]:
+    """The counts of a summary, which add up when summaries are merged."""
+    return ["total_events", "purchase_count", "add_to_cart_count", *[f"event_vector_{t}" for t in event_types]]
+
+
+def summary_of(type_col: str, mode: str, gap_minutes: float, event_types: Sequence[str] = EVENT_TYPES) -> list[Column]:
+    """Aggregates that sum up a stretch of one user's events: counts, first and last time, gaps and breaks.
+
+    Summaries of neighbouring stretches can be merged: all add up, once the gap between the two is added."""
+    etype, gap = F.col(type_col), F.col("_gap_us")
+    return [
+        F.count(etype).alias("total_events"),
+        F.count_if(etype == F.lit("purchase")).alias("purchase_count"),
+        F.count_if(etype == F.lit("add_to_cart")).alias("add_to_cart_count"),
+        *[F.count_if(etype == F.lit(t)).alias(f"event_vector_{t}") for t in event_types],
+        F.min("_us").alias("_first_us"),
+        F.max("_us").alias("_last_us"),
+        F.coalesce(F.sum(_counted_gap(gap, mode, gap_minutes)), F.lit(0)).alias("_gap_sum"),
+        F.count_if(_over_limit(gap, mode, gap_minutes)).alias("_breaks"),
+    ]
+
+
+def add_border(summary: DataFrame, last_before: Column, mode: str, gap_minutes: float) -> DataFrame:
+    """Adds the gap since the user's latest earlier event (null: none) to the gaps and breaks of a summary."""
+    border = F.col("_first_us") - last_before
+    return summary.withColumns({
+        "_gap_sum": F.col("_gap_sum") + F.coalesce(_counted_gap(border, mode, gap_minutes), F.lit(0)),
+        "_breaks": F.col("_breaks") + F.coalesce(_over_limit(border, mode, gap_minutes).cast("long"), F.lit(0)),
+    })
+
+
+def events_with_gaps(
+    events: DataFrame,
+    bucket_hours: float = 1.0,
+    user_col: str = "user_id",
+    ts_col: str = "ts",
+    type_col: str = "event_type",
+    id_col: str = "event_id",
+) -> DataFrame:
+    """Each event with a user once, as _user, _bucket, _us, its type and _gap_us since the one before in its bucket."""
+    return _with_local_gaps(_bucketed(events, user_col, ts_col, id_col, bucket_hours, [type_col]))
+
+
+def bucket_summaries(events: DataFrame, mode: str = COMPAT, gap_minutes: float = SESSION_GAP_MINUTES,
+                     event_types: Sequence[str] = EVENT_TYPES, type_col: str = "event_type", **columns) -> DataFrame:
+    """One summary for each user and time bucket; events without a time share the bucket null."""
+    ev = events_with_gaps(events, type_col=type_col, **columns)
+    return ev.groupBy("_user", "_bucket").agg(*summary_of(type_col, mode, gap_minutes, event_types))
+
+
+def join_buckets(summaries: DataFrame, mode: str = COMPAT, gap_minutes: float = SESSION_GAP_MINUTES) -> DataFrame:
+    """Bucket summaries with the gaps between a user's buckets added: from here on everything adds up."""
+    in_order = Window.partitionBy("_user").orderBy(F.col("_bucket").asc_nulls_last())
+    before = summaries.withColumn("_before", F.lag("_last_us").over(in_order))
+    return add_border(before, F.col("_before"), mode, gap_minutes).drop("_before")
+
+
+def session_length(mode: str) -> Column:
+    """Mean session length in minutes, from a whole summary with its session_count."""
+    if mode == COMPAT:
+        minutes = F.col("_gap_sum").cast("double") / F.lit(60.0)
+    else:
+        span = F.coalesce(F.col("_last_us") - F.col("_first_us"), F.lit(0))
+        minutes = (span - F.col("_gap_sum")).cast("double") / F.lit(float(MICROS_PER_MINUTE))
+    return minutes / F.col("session_count")
+
+
+def activity_from_summaries(
+    summaries: DataFrame,
+    anchor_us: Column,
+    mode: str = COMPAT,
+    gap_minutes: float = SESSION_GAP_MINUTES,
+    event_types: Sequence[str] = EVENT_TYPES,
+    output_user_col: str = "user_id",
+) -> DataFrame:
+    """The activity group of all users, merged from their bucket summaries."""
+    counts = count_columns(event_types)
+    per_user = join_buckets(summaries, mode, gap_minutes).groupBy("_user").agg(
+        *[F.sum(c).cast("long").alias(c) for c in [*counts, "_gap_sum"]],
+        (F.lit(1) + F.sum("_breaks")).cast("long").alias("session_count"),
+        F.min("_first_us").alias("_first_us"),
+        F.max("_last_us").alias("_last_us"),
+    )
+    last_active = F.coalesce(div_toward_zero(anchor_us - F.col("_last_us"), MICROS_PER_DAY), F.lit(0))
+    return per_user.select(
+        F.col("_user").alias(output_user_col),
+        *counts[:3],
+        "session_count",
+        session_length(mode).alias("avg_session_length"),
+        last_active.cast("long").alias("last_active_days"),
+        *counts[3:],
+    )
+
+
 def activity_measures(
     events: DataFrame,
     mode: str = COMPAT,
@@ -106,74 +211,10 @@ def activity_measures(
     """
     if mode not in (COMPAT, ELAPSED):
         raise ValueError(f"unknown session mode {mode!r}")
-    if anchor is None:
-        anchor_us = events.select(F.max(epoch_micros(ts_col))).scalar()
-    else:
-        anchor_us = epoch_micros(anchor)
-    gap_limit_us = int(gap_minutes * MICROS_PER_MINUTE)
-    ev = _with_local_gaps(_bucketed(events, user_col, ts_col, id_col, bucket_hours, [type_col]))
-    etype = F.col(type_col)
-
-    if mode == COMPAT:
-        secs = _compat_seconds(F.col("_gap_us"))
-        gap_aggs = [
-            F.sum(secs).alias("_gap_sum"),
-            F.count_if(secs * F.lit(MICROS_PER_SECOND) > F.lit(gap_limit_us)).alias("_breaks"),
-        ]
-    else:
-        brk = F.col("_gap_us") > F.lit(gap_limit_us)
-        gap_aggs = [
-            F.sum(F.when(brk, F.col("_gap_us"))).alias("_gap_sum"),
-            F.count_if(brk).alias("_breaks"),
-        ]
-    vector_aggs = [F.count_if(etype == F.lit(t)).alias(f"event_vector_{t}") for t in event_types]
-    per_bucket = ev.groupBy("_user", "_bucket").agg(
-        F.count(etype).alias("total_events"),
-        F.count_if(etype == F.lit("purchase")).alias("purchase_count"),
-        F.count_if(etype == F.lit("add_to_cart")).alias("add_to_cart_count"),
-        F.min("_us").alias("_first_us"),
-        F.max("_us").alias("_last_us"),
-        *gap_aggs,
-        *vector_aggs,
-    )
-    w2 = Window.partitionBy("_user").orderBy(F.col("_bucket").asc_nulls_last())
-    border = F.col("_first_us") - F.lag("_last_us").over(w2)
-    if mode == COMPAT:
-        b_secs = _compat_seconds(border)
-        per_bucket = per_bucket.withColumn("_border_sum", b_secs).withColumn(
-            "_border_break", (b_secs * F.lit(MICROS_PER_SECOND) > F.lit(gap_limit_us)).cast("int")
-        )
-    else:
-        b_brk = border > F.lit(gap_limit_us)
-        per_bucket = per_bucket.withColumn("_border_sum", F.when(b_brk, border)).withColumn(
-            "_border_break", b_brk.cast("int")
-        )
-
-    count_cols = ["total_events", "purchase_count", "add_to_cart_count"]
-    per_user = per_bucket.groupBy("_user").agg(
-        *[F.sum(c).cast("long").alias(c) for c in count_cols],
-        (F.lit(1) + F.sum("_breaks") + F.coalesce(F.sum("_border_break"), F.lit(0))).cast("long").alias("session_count"),
-        F.sum("_gap_sum").alias("_inner"),
-        F.sum("_border_sum").alias("_outer"),
-        F.min("_first_us").alias("_first_us"),
-        F.max("_last_us").alias("_last_us"),
-        *[F.sum(f"event_vector_{t}").cast("long").alias(f"event_vector_{t}") for t in event_types],
-    )
-    gaps = F.coalesce(F.col("_inner"), F.lit(0)) + F.coalesce(F.col("_outer"), F.lit(0))
-    if mode == COMPAT:
-        total_minutes = gaps.cast("double") / F.lit(60.0)
-    else:
-        span = F.coalesce(F.col("_last_us") - F.col("_first_us"), F.lit(0))
-        total_minutes = (span - gaps).cast("double") / F.lit(float(MICROS_PER_MINUTE))
-    last_active = F.coalesce(div_toward_zero(anchor_us - F.col("_last_us"), MICROS_PER_DAY), F.lit(0))
-    return per_user.select(
-        F.col("_user").alias(output_user_col),
-        *count_cols,
-        "session_count",
-        (total_minutes / F.col("session_count")).alias("avg_session_length"),
-        last_active.cast("long").alias("last_active_days"),
-        *[f"event_vector_{t}" for t in event_types],
-    )
+    anchor_us = events.select(F.max(epoch_micros(ts_col))).scalar() if anchor is None else epoch_micros(anchor)
+    summaries = bucket_summaries(events, mode, gap_minutes, event_types, type_col,
+                                 bucket_hours=bucket_hours, user_col=user_col, ts_col=ts_col, id_col=id_col)
+    return activity_from_summaries(summaries, anchor_us, mode, gap_minutes, event_types, output_user_col)
 
 
 def ordered_events(events: DataFrame) -> DataFrame:

@@ -53,6 +53,11 @@ def event_metadata_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.event_metadata_features(read_table(spark, data_dir, "user_events"))
 
 
+def metadata_field_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per-user features of every field found in the event metadata."""
+    return events.metadata_field_features(read_table(spark, data_dir, "user_events"))
+
+
 def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Activity counts and recency as of each label's time."""
     return events.point_in_time_activity(read_table(spark, data_dir, "user_events"), read_table(spark, data_dir, "churn_outcomes"))
@@ -183,8 +188,8 @@ WITH ev AS (
 ),
 m AS (
   SELECT *,
-    CASE WHEN valid THEN json_extract_string(metadata, '$.product_id') END AS product_id,
-    CASE WHEN valid THEN json_extract_string(metadata, '$.payment_method') END AS payment_method,
+    CASE WHEN valid AND json_type(metadata, '$.product_id') = 'VARCHAR' THEN json_extract_string(metadata, '$.product_id') END AS product_id,
+    CASE WHEN valid AND json_type(metadata, '$.payment_method') = 'VARCHAR' THEN json_extract_string(metadata, '$.payment_method') END AS payment_method,
     CASE WHEN valid AND json_type(metadata, '$.rating') IN ('BIGINT', 'UBIGINT', 'DOUBLE')
          THEN CAST(json_extract(metadata, '$.rating') AS DOUBLE) END AS rating
   FROM ev
@@ -201,3 +206,23 @@ SELECT m.user_id,
        count(*) FILTER (WHERE metadata IS NOT NULL AND NOT valid) AS malformed_metadata
 FROM m LEFT JOIN top USING (user_id) GROUP BY m.user_id
 """
+
+METADATA_FIELD_FEATURES_SQL = """
+WITH ev AS (
+  SELECT DISTINCT ON (event_id) event_id, user_id, metadata FROM user_events
+  WHERE user_id IS NOT NULL AND coalesce(CASE WHEN json_valid(metadata) THEN json_type(metadata) = 'OBJECT' END, false)
+),
+f AS (SELECT user_id, unnest(json_keys(metadata)) AS field, metadata FROM ev),
+v AS (SELECT user_id, field, json_extract(metadata, '$."' || field || '"') AS x FROM f),
+t AS (
+  SELECT user_id, field, CASE WHEN json_type(x) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(x AS DOUBLE) END AS n,
+         CASE WHEN json_type(x) = 'VARCHAR' THEN x ->> '$' END AS t
+  FROM v WHERE json_type(x) != 'NULL'
+),
+top AS (
+  SELECT user_id, field, arg_min(t, (-c, t)) AS top_text
+  FROM (SELECT user_id, field, t, count(*) AS c FROM t WHERE t IS NOT NULL GROUP BY ALL) GROUP BY ALL
+)
+SELECT user_id, field, count(*) AS occurrences, avg(n) AS mean, count(DISTINCT t) AS distinct_texts, any_value(top_text) AS top_text
+FROM t LEFT JOIN top USING (user_id, field) GROUP BY user_id, field
+"""

@@ -163,11 +163,11 @@ def group_columns(spark: SparkSession, data_dir: str, group: str) -> list[str]:
 
 def build_missing_groups(spark: SparkSession, data_dir: str, store: str | None = None) -> DataFrame:
     """Builds every feature group whose table is missing or incomplete; finished groups
-    are left alone, so a stopped run resumes where it stopped.
+    are left alone, whichever job wrote them, so a stopped run resumes where it stopped.
 
     Returns one row per group: rows of its table after the run and whether this run built it.
     """
-    root = store or dataset_path(spark, data_dir, "groups")
+    root = store or dataset_path(spark, data_dir)
     builders = {
         "user_profile_features": lambda: profile_frame(spark, data_dir),
         "user_activity_features": lambda: activity_frame(spark, data_dir, sessions.COMPAT),
@@ -377,7 +377,7 @@ SELECT user_id, age, gender, location, income, education, loyalty_status, accoun
        {", ".join(f"coalesce(event_vector_{t}, 0) AS event_vector_{t}" for t in EVENT_TYPES)},
        avg_rating, coalesce(total_reviews, 0) AS total_reviews, avg_text_length,
        coalesce(avg_sentiment_score, ms) AS avg_sentiment_score, topic_vector,
-       coalesce(last_review_days, CAST(trunc(mr) AS BIGINT)) AS last_review_days, churned
+       coalesce(CAST(last_review_days AS DOUBLE), mr) AS last_review_days, churned
 FROM j, m
 """
 

@@ -150,10 +150,10 @@ FROM c
 """
 
 HISTOGRAM_SQL = """
-WITH v AS (SELECT income AS x FROM user_accounts WHERE income IS NOT NULL AND NOT isnan(income)),
+WITH v AS (SELECT id, income AS x FROM user_accounts WHERE income IS NOT NULL AND NOT isnan(income)),
 s AS (SELECT min(x) AS lo, max(x) AS hi FROM v),
-b AS (SELECT CAST(least(floor((x - lo) / ((hi - lo) / 50)), 49) AS INTEGER) AS bin FROM v, s),
-g AS (SELECT CAST(i AS INTEGER) AS bin FROM range(50) r(i))
+g AS (SELECT CAST(i AS INTEGER) AS bin FROM range(50) r(i)),
+b AS (SELECT max(bin) AS bin FROM v, s, g WHERE x >= lo + bin * ((hi - lo) / 50) GROUP BY id)
 SELECT g.bin, lo + g.bin * ((hi - lo) / 50) AS lower, lo + (g.bin + 1) * ((hi - lo) / 50) AS upper,
        (SELECT count(*) FROM b WHERE b.bin = g.bin) AS count
 FROM g, s

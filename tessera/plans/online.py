@@ -67,7 +67,8 @@ def lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
 def lookup_feature_group(spark: SparkSession, data_dir: str, group: str = "user_activity_features") -> DataFrame:
     """One feature group's stored fields for each all-feature request."""
     fields = features.group_columns(spark, data_dir, group)
-    return online.lookup_group(_requests(spark, data_dir), _requested_state(spark, data_dir), fields, ())
+    prefixes = [p for p in online.OPEN_PREFIXES if any(f.startswith(p) for f in fields)]
+    return online.lookup_group(_requests(spark, data_dir), _requested_state(spark, data_dir), fields, prefixes)
 
 
 def decode_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
