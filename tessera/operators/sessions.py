@@ -142,6 +142,20 @@ def bucket_summaries(events: DataFrame, mode: str = COMPAT, gap_minutes: float =
     return ev.groupBy("_user", "_bucket").agg(*summary_of(type_col, mode, gap_minutes, event_types))
 
 
+def refresh_summaries(stored: DataFrame, events: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Hourly summaries of `events`, from the `stored` ones of the time before the events in `arrived` came in.
+
+    Only the hours that `arrived` touches are computed anew; the log is read from the earliest of them on."""
+    hour = F.floor(epoch_micros("ts") / F.lit(MICROS_PER_HOUR))
+    touched = arrived.where(F.col("user_id").isNotNull()).select(F.col("user_id").alias("_u"), hour.alias("_b")).distinct().checkpoint()
+    earliest = touched.agg(F.min("_b")).first()[0]
+    since = F.timestamp_add("HOUR", F.lit(earliest or 0), ntz_literal(EPOCH_NTZ))
+    recent = events.where(F.col("ts").isNull() | (F.col("ts") >= since))
+    redone = recent.join(touched, (F.col("user_id") == F.col("_u")) & hour.eqNullSafe(F.col("_b")), "left_semi")
+    kept = stored.join(touched, (F.col("_user") == F.col("_u")) & F.col("_bucket").eqNullSafe(F.col("_b")), "left_anti")
+    return kept.unionByName(bucket_summaries(redone))
+
+
 def join_buckets(summaries: DataFrame, mode: str = COMPAT, gap_minutes: float = SESSION_GAP_MINUTES) -> DataFrame:
     """Bucket summaries with the gaps between a user's buckets added: from here on everything adds up."""
     in_order = Window.partitionBy("_user").orderBy(F.col("_bucket").asc_nulls_last())

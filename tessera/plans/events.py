@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.config import DEFAULT_ACCOUNT_AS_OF, DEFAULT_REFRESH_CUTOFF, dataset_path
-from tessera.functions.columns import iso_time, ntz_literal, surrogate_id
+from tessera.functions.columns import epoch_micros, iso_time, ntz_literal, surrogate_id
 from tessera.operators import events, profile, reviews, sessions
 from tessera.operators.pii import email_token
 from tessera.sources.csv import read_csv
-from tessera.sources.tables import input_fingerprint, read_table, reuse_or_build, write_table
+from tessera.sources.tables import latest_version, read_table, version_path, write_table
 
 # Columns of event logs delivered as CSV; times are ISO 8601 text.
 EVENT_CSV_SCHEMA = (
@@ -63,27 +63,46 @@ def point_in_time_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return events.point_in_time_activity(read_table(spark, data_dir, "user_events"), read_table(spark, data_dir, "churn_outcomes"))
 
 
-def refresh_entities(spark: SparkSession, data_dir: str, cutoff: _dt.datetime = DEFAULT_REFRESH_CUTOFF) -> DataFrame:
-    """Recomputes the activity group only for users with events ingested at or after
-    `cutoff`; other users keep their rows from the build over earlier arrivals.
+def refresh_entities(
+    spark: SparkSession, data_dir: str, cutoff: _dt.datetime = DEFAULT_REFRESH_CUTOFF, until: _dt.datetime | None = None
+) -> DataFrame:
+    """Brings the activity group up to date with the events that arrived from `cutoff` on (and before `until`).
 
-    The build over earlier arrivals is stored and read again while the log is unchanged,
-    so a refresh computes the chosen users only.
-    """
-    ev = read_table(spark, data_dir, "user_events")
-    cut = ntz_literal(cutoff)
+    Users among them get new rows, all others keep theirs. The store holds a summary of each user's
+    active hours, of which only the hours with arrivals are computed anew. The refreshed group replaces
+    the previous one: a refresh from `until` on starts from it. Where no group stands as of `cutoff`,
+    one is built first. Events that arrived before the cutoff must not have changed since."""
+    log = read_table(spark, data_dir, "user_events")
+    known = log if until is None else log.where(F.col("ingested_at") < ntz_literal(until))
+    before = F.col("ingested_at") < ntz_literal(cutoff)
     path = dataset_path(spark, data_dir, "user_activity_features_refreshed")
-    previous = reuse_or_build(
-        spark,
-        f"{path}_before",
-        f"{cutoff} {input_fingerprint(spark, data_dir, ['user_events'])}",
-        lambda: sessions.activity_measures(ev.where(F.col("ingested_at") < cut)),
-    )
-    chosen = ev.where((F.col("ingested_at") >= cut) & F.col("user_id").isNotNull()).select("user_id").distinct()
-    anchor = ev.select(F.max("ts")).scalar()
-    fresh = sessions.activity_measures(ev.join(chosen, "user_id", "left_semi"), anchor=anchor)
-    kept = previous.join(chosen, "user_id", "left_anti")
-    return write_table(kept.unionByName(fresh), path)
+
+    def store(hours: DataFrame, group, end: _dt.datetime) -> DataFrame:
+        version = version_path(path, f"arrived before {end}")
+        hours.write.parquet(f"{version}/hours")
+        # Written last: a version without a whole group does not count.
+        group(spark.read.parquet(f"{version}/hours")).write.parquet(f"{version}/group")
+        return spark.read.parquet(f"{version}/group")
+
+    def anchor(events: DataFrame) -> Column:
+        return events.select(F.max(epoch_micros("ts"))).scalar()
+
+    previous = latest_version(spark, path, f"arrived before {cutoff}", "/group")
+    if previous is None:
+        old = log.where(before)
+        store(sessions.bucket_summaries(old), lambda hours: sessions.activity_from_summaries(hours, anchor(old)), cutoff)
+        previous = latest_version(spark, path, f"arrived before {cutoff}", "/group")
+    arrived = known.where(~before & F.col("user_id").isNotNull())
+    users = arrived.select("user_id").distinct()
+
+    def refreshed(hours: DataFrame) -> DataFrame:
+        theirs = hours.join(users, hours["_user"] == users["user_id"], "left_semi")
+        kept = spark.read.parquet(f"{previous}/group").join(users, "user_id", "left_anti")
+        return kept.unionByName(sessions.activity_from_summaries(theirs, anchor(known)))
+
+    hours = sessions.refresh_summaries(spark.read.parquet(f"{previous}/hours"), known, arrived)
+    end = until or (known.agg(F.max("ingested_at")).first()[0] or cutoff) + _dt.timedelta(microseconds=1)
+    return store(hours, refreshed, end)
 
 
 def account_age_days(spark: SparkSession, data_dir: str, as_of: _dt.datetime = DEFAULT_ACCOUNT_AS_OF) -> DataFrame:
