@@ -57,15 +57,20 @@ def _short(fingerprint: str) -> str:
     return hashlib.md5(fingerprint.encode()).hexdigest()[:12]
 
 
-def latest_version(spark: SparkSession, path: str, fingerprint: str | None = None, inside: str = "") -> str | None:
-    """Folder of the newest complete version (of that fingerprint) at `path`, or None.
+def complete_versions(spark: SparkSession, path: str, inside: str = "") -> list[str]:
+    """Folders of all complete versions at `path`, which may be a pattern.
 
     A version is complete when Spark's _SUCCESS marker stands in it, or in its folder `inside`."""
     marker = f"{inside}/_SUCCESS"
     # Spark's readers pass over names with a leading underscore; its file systems list them.
     pattern = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/v*{marker}")
     found = pattern.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(pattern)
-    versions = [str(f.getPath().toString()).removesuffix(marker) for f in found or ()]
+    return [str(f.getPath().toString()).removesuffix(marker) for f in found or ()]
+
+
+def latest_version(spark: SparkSession, path: str, fingerprint: str | None = None, inside: str = "") -> str | None:
+    """Folder of the newest complete version (of that fingerprint) at `path`, or None."""
+    versions = complete_versions(spark, path, inside)
     return max((v for v in versions if fingerprint is None or v.endswith(_short(fingerprint))), default=None)
 
 

@@ -15,6 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tessera.functions.columns import MICROS_PER_MINUTE, epoch_micros
 from tessera.operators import online, sessions
 from tessera.sources.tables import current_table, write_if_absent, write_table
+from tessera.streaming.changes import append_changes, latest_rows, read_changes
 
 ACTIVITY_FIELDS = ("total_events", "purchase_count", "add_to_cart_count", "last_event_at")
 
@@ -35,14 +36,12 @@ def activity_counts(events: DataFrame) -> DataFrame:
 
 
 def start_activity_counts(events: DataFrame, output_path: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
-    """Appends the new counts of the users that each batch touched to the table at `output_path`.
+    """Adds the new counts of the users that each batch touched to the change log at `output_path`.
 
-    Rows carry their batch id; read_activity_counts takes each user's latest. A replayed batch
-    appends the same rows once more, which changes no result."""
+    read_activity_counts takes each user's latest. A replayed batch changes no result."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select("user_id", "total_events", "purchase_count", "last_seen", F.lit(batch_id).cast("long").alias("batch_id"))
-        rows.write.mode("append").parquet(output_path)
+        append_changes(batch.select("user_id", "total_events", "purchase_count", "last_seen"), output_path, ["user_id"], batch_id)
 
     writer = activity_counts(events).writeStream.outputMode("update").foreachBatch(write).option("checkpointLocation", checkpoint)
     return writer.trigger(**(trigger or {"availableNow": True})).start()
@@ -50,9 +49,7 @@ def start_activity_counts(events: DataFrame, output_path: str, checkpoint: str,
 
 def read_activity_counts(spark: SparkSession, output_path: str) -> DataFrame:
     """The current counts, one row per user, of the table that start_activity_counts keeps."""
-    current = F.struct("total_events", "purchase_count", "last_seen")
-    changes = spark.read.parquet(output_path)
-    return changes.groupBy("user_id").agg(F.max_by(current, "batch_id").alias("_now")).select("user_id", "_now.*")
+    return read_changes(spark, output_path, ["user_id"]).drop("batch_id")
 
 
 def closed_sessions(events: DataFrame, gap_minutes: int = 30, lateness: str = "22 days") -> DataFrame:
@@ -144,9 +141,9 @@ def timestamp_text(ts: F.Column) -> F.Column:
 def start_online_sync(events: DataFrame, initial_state: DataFrame, store_root: str, checkpoint: str, trigger: dict | None = None) -> StreamingQuery:
     """After each batch, republishes the activity fields of the users it touched.
 
-    The state before the stream is written once; each batch appends only the fields it changed,
-    with its batch id. read_online_store takes the latest value of every field, so a replayed
-    batch changes nothing.
+    The state before the stream is written once; each batch adds only the fields it changed to a
+    change log. read_online_store takes the latest value of every field, so a replayed batch
+    changes nothing.
     """
     write_if_absent(events.sparkSession, f"{store_root}/initial", lambda: initial_state.select("key", "field", "value"))
 
@@ -158,7 +155,7 @@ def start_online_sync(events: DataFrame, initial_state: DataFrame, store_root: s
             F.col("add_to_cart_count").cast("string").alias("add_to_cart_count"),
             timestamp_text(F.col("last_seen")).alias("last_event_at"),
         ).unpivot(["key"], list(ACTIVITY_FIELDS), "field", "value")
-        fields.withColumn("batch_id", F.lit(batch_id).cast("long")).write.mode("append").parquet(f"{store_root}/changes")
+        append_changes(fields, f"{store_root}/changes", ["key", "field"], batch_id)
 
     writer = (
         activity_counts(events)
@@ -172,5 +169,5 @@ def start_online_sync(events: DataFrame, initial_state: DataFrame, store_root: s
 def read_online_store(spark: SparkSession, store_root: str) -> DataFrame:
     """The current store (key, field, value) that start_online_sync keeps under `store_root`."""
     before = current_table(spark, f"{store_root}/initial").withColumn("batch_id", F.lit(-1).cast("long"))
-    rows = before.unionByName(spark.read.parquet(f"{store_root}/changes"))
-    return rows.groupBy("key", "field").agg(F.max_by("value", "batch_id").alias("value"))
+    rows = before.unionByName(read_changes(spark, f"{store_root}/changes", ["key", "field"]))
+    return latest_rows(rows, ["key", "field"]).drop("batch_id")
