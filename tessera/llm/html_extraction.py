@@ -9,7 +9,8 @@ ascent on the log-likelihood, and decoded by Viterbi.
 Scripts, styles, templates and comments of the markup never become blocks. Character references are
 decoded, white space inside a block becomes one space, and blocks are joined by two line feeds. Null,
 empty and text-free pages give an empty text. Broken markup is read as far as it goes: an unclosed
-element ends with its parent.
+element ends with its parent. Pages are taken whole however long they are, and repeated rows each for
+themselves.
 """
 
 from __future__ import annotations
@@ -37,10 +38,10 @@ BLOCKS = frozenset(
 REMEMBERED = 50_000
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _ATTRIBUTES = r"""(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?+)*+"""
-# A comment, a self-closed drawing, an element whose content is no text, a declaration, or a tag.
+# A comment, a self-closed drawing, an element whose content is no markup, one whose content is not shown, a declaration, or a tag.
 _MARKUP = re.compile(
-    rf"""<!--.*?(?:-->|\Z)|<svg\b{_ATTRIBUTES}(?<=/)>|<(script|style|template|noscript|textarea|title|iframe|svg|select|object)\b{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"""
-    rf"""|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)({_ATTRIBUTES})>""",
+    rf"""<!--(?:-?>|.*?(?:--!?>|\Z))|<svg\b{_ATTRIBUTES}(?<=/)>|<(script|style|textarea|title|iframe)\b{_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)"""
+    rf"""|<(template|noscript|svg|select|object)\b{_ATTRIBUTES}>|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)({_ATTRIBUTES})>""",
     re.S | re.I,
 )
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
@@ -59,6 +60,17 @@ def _described(above: frozenset[str], tag: str, names: str) -> frozenset[str]:
     return above | {tag} | {f".{name.lower().rstrip('s')}" for name in _NAME.findall(names)}
 
 
+def _closed(html: str, tag: str) -> dict[int, int]:
+    """Where the content of each closed `tag` element starts, and where the element ends."""
+    ends, opened = {}, []
+    for match in re.finditer(rf"<(/?){tag}\b{_ATTRIBUTES}>", html, re.I):
+        if not match[1] and not match[0].endswith("/>"):
+            opened.append(match.end())
+        elif match[1] and opened:
+            ends[opened.pop()] = match.end()
+    return ends
+
+
 def blocks(html: str) -> list[Block]:
     """The leaf blocks of a page in order."""
     out: list[Block] = []
@@ -74,13 +86,21 @@ def blocks(html: str) -> list[Block]:
             out.append(Block(text, opened[-1][1], opened[-2 if len(opened) > 1 else -1][2], links))
         parts, links = [], 0
 
-    for match in _MARKUP.finditer(html):
+    hidden: dict[str, dict[int, int]] = {}
+    while match := _MARKUP.search(html, position):
         if match.start() > position:
             part = html[position : match.start()]
             parts.append(part)
             links += len(part) if linked else 0
         position = match.end()
-        tag = (match[3] or "").lower()
+        if match[2]:
+            name = match[2].lower()
+            if name not in hidden:
+                hidden[name] = _closed(html, name)
+            # Content of an element that is never closed is read on.
+            position = hidden[name].get(position, position)
+            continue
+        tag = (match[4] or "").lower()
         if tag in BLOCKS:
             close()
         if not tag:
@@ -88,13 +108,13 @@ def blocks(html: str) -> list[Block]:
         if tag == "br":
             parts.append(" ")
         elif tag == "a":
-            linked = not match[2]
-        elif tag in BLOCKS and not match[2] and tag not in VOID:
+            linked = not match[3]
+        elif tag in BLOCKS and not match[3] and tag not in VOID:
             if tag == opened[-1][0] and tag in ("p", "li", "td", "th", "tr", "dd", "dt", "option"):
                 opened.pop()
             elements += 1
-            opened.append((tag, _described(opened[-1][1], tag, " ".join(_NAMES.findall(match[4]))), elements))
-        elif tag in BLOCKS and match[2]:
+            opened.append((tag, _described(opened[-1][1], tag, " ".join(_NAMES.findall(match[5]))), elements))
+        elif tag in BLOCKS and match[3]:
             for depth in range(len(opened) - 1, 0, -1):
                 if opened[depth][0] == tag:
                     del opened[depth:]
@@ -175,7 +195,7 @@ def _expected(scores: np.ndarray, agree: np.ndarray) -> tuple[np.ndarray, np.nda
 def train(pages: Iterable[str], steps: int = 300, ridge: float = 0.3, text_ridge: float = 30.0) -> Field:
     """Fits the field to pages whose texts start with "+" (article) or "-".
 
-    Features of the text are held down more than those of its place: articles have short lines too."""
+    Features of the text are held down more than those of its place and of its links: articles have short lines too."""
     read = [blocks(page) for page in pages]
     truth = [[b.text[0] == "+" for b in page] for page in read]
     read = [[b._replace(text=b.text[1:]) for b in page] for page in read]
@@ -195,7 +215,7 @@ def train(pages: Iterable[str], steps: int = 300, ridge: float = 0.3, text_ridge
     pairs = inside.copy()
     pairs[:, 0] = False
     weights, agree = np.zeros(len(names)), np.zeros(2)
-    of_text = {f for page in read for b in page for f in _text_features(b)}
+    of_text = {f for page in read for b in page for f in _text_features(b)} - {"links", "prose"}
     hold = np.array([text_ridge if name in of_text else ridge for name in names] + [ridge, ridge])
     pace = np.full(len(names) + 2, 1e-8)
     for _ in range(steps):

@@ -33,6 +33,7 @@ ARTICLES = (
     "{}",
     "<div class='article'><div class='copy'>{}</div></div>",
     "<table><tr><td>{}</td></tr></table>",
+    "<table><tr><td><a>-Home</a> <a>-World</a><br><a>-Sport</a></td><td>{}</td></tr></table>",
 )
 TEXTS = (
     f"<h1>+River floods the lower town</h1><p>+{_LONG}</p><p>+So it was.</p><p>+{_MORE}</p>",
@@ -43,6 +44,7 @@ TEXTS = (
     f"<h1>+At the mill</h1><p>+Water</p><p>+It rose, and</p><p>+{_LONG}</p><p>+No.</p><p>+The north gate | the south gate | the weir |</p><p>+Later</p>",
     "<h1>+Short news</h1><p>+The bridge is shut</p><p>+Again.</p><p>+All of it</p>",
     "<p>+By noon it was over</p>",
+    f"<h1><a>+Where to read on</a></h1><p>+{_LONG}</p><ul><li><a>+The bridge in numbers</a></li><li>+<a>All reports on the mill</a></li></ul><p><a>+A map of the lower fields</a></p><p>+{_MORE}</p>",
 )
 INSIDE = (
     "",
@@ -59,6 +61,8 @@ INSIDE = (
     "<div class='cookie-banner'>-We use cookies.</div>",
     f"<div class='comment-section'><p>-{_COMMENT}</p></div>",
     f"<div class='promo-box sponsor'><p>-{_ADVERT}</p></div>",
+    "<div class='notice'>-This page is kept for reference only.</div>",
+    "<div class='notice'><p>-Our office is closed on public holidays, and letters will be answered in the order in which they came in.</p></div>",
 )
 BEFORE = (
     "<nav><ul><li><a>-Home</a></li><li><a>-World</a></li></ul></nav>",

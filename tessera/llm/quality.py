@@ -12,8 +12,8 @@ document is dropped when a signal lies above the limit.
 
 Small groups show less of their spread, so a wider limit of the language counts too, the less the
 larger the group: as much as the group's own at BORROWED documents. In the same way languages
-borrow from the corpus. No limit is stricter than the group's own. A document without others in
-its group has nothing of its own to be compared with, and is judged by the language's limit.
+borrow from the corpus. No limit is stricter than the group's own, down to groups of one document:
+a verdict does not depend on how many documents of the same kind the group holds.
 
 Everything is a DataFrame expression over whole texts. A null or blank text has no words and
 fails the fixed rules. Null languages and sources are groups of their own. An empty table gives
@@ -134,7 +134,7 @@ def learned_limits(measured: DataFrame) -> DataFrame:
     def widened(own: Column, n: Column, wider: Column) -> Column:
         """The limit of a group of n documents within a larger one."""
         borrowed = own + (wider - own) * F.lit(BORROWED) / (n + BORROWED)
-        return F.when(n > 1, F.greatest(own, borrowed)).otherwise(wider)
+        return F.greatest(own, borrowed)
 
     def combined(s: str) -> Column:
         of_lang = widened(limit(F.col(f"lang_{s}"), least[s]), F.col("lang_n"), F.lit(corpus[s]))

@@ -158,11 +158,10 @@ def test_quality_limits_follow_the_group(spark):
 
 def test_quality_verdicts_do_not_depend_on_the_size_of_the_group(spark):
     plain = [(i, prose(i, 60), "en", "notes") for i in range(330)]
-    lone = [(999, " | ".join(prose(9, 60).split()), "en", "lone")]
-    for size in (200, 199, 20, 2):
+    for size in (200, 199, 20, 2, 1):
         tables = [(1000 + i, " | ".join(prose(i, 60).split()), "en", "tables") for i in range(size)]
-        frame = spark.createDataFrame(plain + tables + lone, "doc_id long, text string, lang string, source string")
-        assert {r.doc_id for r in quality.quality_report(frame).where("not kept and not base_failed").collect()} == {999}
+        frame = spark.createDataFrame(plain + tables, "doc_id long, text string, lang string, source string")
+        assert {r.doc_id for r in quality.quality_report(frame).where("not kept and not base_failed").collect()} == set()
 
 
 def test_targets_share_all_words_and_stop_at_three_times(spark):
@@ -274,12 +273,27 @@ def test_clauses_are_read_in_context():
         ("<nav><a>Home</a></nav><article><h1>A &amp; B</h1><p>One<br>two\n <b>th</b>ree<p>Four</article><footer>End</footer>", "A & B\n\nOne two three\n\nFour"),
         ("<main><p title='a>b'>Yes.</p><script>if (a<b) {}</script><!-- <p>no</p> --><p>Also</p></main><div class='comments'><p>I like it.</p></div>", "Yes.\n\nAlso"),
         ("<article><p>One <svg class='icon' href=\"a>b\" />two.</p><p>Three<svg/>.</p><svg><text>no</text></svg><p>Four.</p></article>", "One two.\n\nThree.\n\nFour."),
+        *[(f"<article><p>One.</p>{broken}<p>Two.</p></article><footer>End</footer>", "One.\n\nTwo.")
+          for broken in ("<!-->", "<!--->", "<!-- x --!>", "<object data='a'>", "<noscript>", "<svg><svg><text>a</text></svg><text>b</text></svg>",
+                         "<object><object>a</object>b</object>", "<div class='notice'>Closed on Monday.</div>")],
+        (f"<table><tr><td><a>Home</a> <a>News</a></td><td><h1>Rain</h1><p>{prose(1, 40)}.</p></td></tr></table>", f"Rain\n\n{prose(1, 40)}."),
     ],
 )
 def test_articles_come_without_their_surroundings(html, text):
     assert html_extraction.main_text(html, html_extraction.default_field()) == text
 
 
+def test_pages_of_a_table(spark):
+    article = "<nav><a>Home</a></nav><article>{}</article><footer>End</footer>"
+    paragraphs = "".join(f"<p>{prose(i, 30)}.</p>" for i in range(3000))
+    rows = [(1, "u", None), (2, "u", ""), (3, None, article.format("<p>Rain.</p>")), (3, None, article.format("<p>Rain.</p>")), (4, "v", article.format(paragraphs))]
+    pages = spark.createDataFrame([(*r, "x", 7) for r in rows], "page_id long, url string, html string, text string, n_chars int")
+    got = sorted(tuple(r) for r in html_extraction.extract_pages(pages).fillna("", ["url"]).collect())
+    long = "\n\n".join(f"{prose(i, 30)}." for i in range(3000))
+    assert got == [(1, "u", "", 0), (2, "u", "", 0), (3, "", "Rain.", 5), (3, "", "Rain.", 5), (4, "v", long, len(long))]
+    assert html_extraction.extract_pages(pages.limit(0)).count() == 0
+
+
 def test_page_labels_are_the_likeliest():
     field = html_extraction.default_field()
     page = html_extraction.blocks("<div>Menu</div><div class='content'><p>Rain fell.</p><ul><li>x</li></ul></div><footer>End</footer>")
