@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions.columns import MICROS_PER_DAY, div_toward_zero, epoch_micros
+from tessera.config import EVENT_TYPES
+from tessera.functions.columns import MICROS_PER_DAY, div_toward_zero, epoch_micros, surrogate_id
 
 def distinct_events(events: DataFrame) -> DataFrame:
     """One row per event_id (repeated deliveries of an event are exact copies)."""
@@ -148,3 +151,42 @@ def point_in_time_activity(events: DataFrame, outcomes: DataFrame) -> DataFrame:
         (F.coalesce("_p_before", F.lit(0)) + F.coalesce("_p_day", F.lit(0))).cast("long").alias("purchase_count"),
         div_toward_zero(epoch_micros("labeled_at") - last, MICROS_PER_DAY).alias("last_active_days"),
     )
+
+
+def retention_cohorts(events: DataFrame) -> DataFrame:
+    """Per cohort (month of the users' first event) and later month: its users, how many are active, and their share.
+
+    Months are calendar months in which any user is active. A user is reduced to the set of their months first."""
+    timed = events.where(F.col("user_id").isNotNull() & F.col("ts").isNotNull())
+    active = timed.select("user_id", F.trunc(F.to_date("ts"), "month").alias("month")).distinct()
+    users = active.groupBy("user_id").agg(F.collect_set("month").alias("months"))
+    counts = users.select(F.array_min("months").alias("cohort"), F.explode("months").alias("month")).groupBy("cohort", "month").count()
+    # From here on there are only months.
+    row = F.struct("month", "count")
+    per_cohort = counts.groupBy("cohort").agg(F.map_from_entries(F.collect_list(row)).alias("found"))
+    months = counts.agg(F.collect_set("month")).scalar()
+    grid = per_cohort.withColumn("months", months).select("cohort", "found", F.explode("months").alias("month")).where("month >= cohort")
+    size, here = F.get(F.map_values(F.map_filter("found", lambda m, _: m == F.col("cohort"))), F.lit(0)), F.coalesce(F.try_element_at("found", F.col("month")), F.lit(0))
+    return grid.select("cohort", "month", size.alias("users"), here.alias("active"), (here / size).alias("retention"))
+
+
+def clean_type(event_type: Column) -> Column:
+    """Lower-cased, without white space of any kind around it; null when nothing is left."""
+    return F.nullif(F.lower(F.regexp_replace(event_type, r"(?U)^\s+|\s+$", "")), F.lit(""))
+
+
+def find_faults(events: DataFrame, accounts: DataFrame, event_types: Sequence[str] = EVENT_TYPES) -> DataFrame:
+    """Each event once, as delivered, with its `faults` in ascending order (none for a clean event)."""
+    known = accounts.select(surrogate_id("id").alias("_known")).distinct()
+    cleaned, metadata = clean_type(F.col("event_type")), F.col("metadata")
+    rules = {
+        "bad_metadata": metadata.isNotNull() & ~is_json_object(metadata),
+        "no_time": F.col("ts").isNull(),
+        "no_type": cleaned.isNull(),
+        "no_user": F.col("user_id").isNull(),
+        "unknown_type": ~cleaned.isin(*event_types),
+        "unknown_user": F.col("user_id").isNotNull() & F.col("_known").isNull(),
+    }
+    joined = distinct_events(events).join(known, F.col("user_id") == F.col("_known"), "left")
+    faults = F.array_compact(F.array(*[F.when(rule, F.lit(name)) for name, rule in rules.items()]))
+    return joined.withColumn("faults", faults).drop("_known")

@@ -7,7 +7,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.config import DEFAULT_ACCOUNT_AS_OF, DEFAULT_REFRESH_CUTOFF, dataset_path
+from tessera.config import DEFAULT_ACCOUNT_AS_OF, DEFAULT_REFRESH_CUTOFF, EVENT_TYPES, dataset_path
 from tessera.functions.columns import epoch_micros, iso_time, ntz_literal, surrogate_id
 from tessera.operators import events, profile, reviews, sessions
 from tessera.operators.pii import email_token
@@ -105,6 +105,25 @@ def refresh_entities(
     return store(hours, refreshed, end)
 
 
+def retention_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each monthly cohort of new users that is still active in every later month."""
+    return events.retention_cohorts(read_table(spark, data_dir, "user_events"))
+
+
+def quarantine_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Splits the event log into clean events and a quarantine, and lists every event with its faults.
+
+    Clean events are written with their cleaned type, faulty ones as delivered, with their faults."""
+    judged = events.find_faults(read_table(spark, data_dir, "user_events"), read_table(spark, data_dir, "user_accounts"))
+    faulty = F.size("faults") > 0
+    cleaned = judged.where(~faulty).drop("faults").withColumn("event_type", events.clean_type(F.col("event_type")))
+    clean = write_table(cleaned, dataset_path(spark, data_dir, "clean_events"))
+    held = write_table(judged.where(faulty), dataset_path(spark, data_dir, "quarantined_events"))
+    return clean.select("event_id", "event_type", F.array().cast("array<string>").alias("faults")).unionByName(
+        held.select("event_id", events.clean_type(F.col("event_type")).alias("event_type"), "faults")
+    )
+
+
 def account_age_days(spark: SparkSession, data_dir: str, as_of: _dt.datetime = DEFAULT_ACCOUNT_AS_OF) -> DataFrame:
     """Whole days since each account was opened, as of `as_of`."""
     acc = read_table(spark, data_dir, "user_accounts")
@@ -245,3 +264,27 @@ top AS (
 SELECT user_id, field, count(*) AS occurrences, avg(n) AS mean, count(DISTINCT t) AS distinct_texts, any_value(top_text) AS top_text
 FROM t LEFT JOIN top USING (user_id, field) GROUP BY user_id, field
 """
+
+RETENTION_COHORTS_SQL = """
+WITH a AS (SELECT DISTINCT user_id, CAST(date_trunc('month', ts) AS DATE) AS month FROM user_events WHERE user_id IS NOT NULL AND ts IS NOT NULL),
+c AS (SELECT user_id, min(month) AS cohort FROM a GROUP BY user_id),
+s AS (SELECT cohort, count(*) AS users FROM c GROUP BY cohort),
+n AS (SELECT cohort, month, count(*) AS active FROM a JOIN c USING (user_id) GROUP BY ALL)
+SELECT s.cohort, m.month, users, coalesce(active, 0) AS active, coalesce(active, 0) / users AS retention
+FROM s JOIN (SELECT DISTINCT month FROM a) m ON m.month >= s.cohort LEFT JOIN n ON n.cohort = s.cohort AND n.month = m.month
+"""
+
+QUARANTINE_EVENTS_SQL = f"""
+WITH ev AS (
+  SELECT DISTINCT ON (event_id) *, nullif(lower(regexp_replace(event_type, '^[\\s\\p{{Z}}]+|[\\s\\p{{Z}}]+$', '', 'g')), '') AS cleaned FROM user_events
+),
+u AS (SELECT DISTINCT substr(md5(CAST(id AS VARCHAR)), 1, 12) AS known FROM user_accounts)
+SELECT event_id, cleaned AS event_type, list_filter([
+  CASE WHEN metadata IS NOT NULL AND NOT coalesce(CASE WHEN json_valid(metadata) THEN json_type(metadata) = 'OBJECT' END, false) THEN 'bad_metadata' END,
+  CASE WHEN ts IS NULL THEN 'no_time' END,
+  CASE WHEN cleaned IS NULL THEN 'no_type' END,
+  CASE WHEN user_id IS NULL THEN 'no_user' END,
+  CASE WHEN cleaned NOT IN {EVENT_TYPES} THEN 'unknown_type' END,
+  CASE WHEN user_id IS NOT NULL AND known IS NULL THEN 'unknown_user' END], lambda x: x IS NOT NULL) AS faults
+FROM ev LEFT JOIN u ON known = user_id
+"""

@@ -4,15 +4,15 @@ from __future__ import annotations
 
 import datetime as _dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.config import DEFAULT_DRIFT_SPLIT, DEFAULT_FRESHNESS_AS_OF, shared_dir
+from tessera.config import DEFAULT_DRIFT_SPLIT, DEFAULT_FRESHNESS_AS_OF, dataset_path, shared_dir
 from tessera.functions.columns import epoch_seconds_to_ntz, ntz_literal
-from tessera.operators import monitor, registry
+from tessera.operators import drift, monitor, registry, sessions
 from tessera.operators.quantiles import approx_quantiles
 from tessera.plans import features
-from tessera.sources.tables import RAW_TABLES, read_table
+from tessera.sources.tables import RAW_TABLES, input_fingerprint, read_table, reuse_or_build
 
 
 def null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +81,36 @@ def drift_ks(spark: SparkSession, data_dir: str, split_at: _dt.datetime = DEFAUL
     return monitor.ks_statistic(_period_counts(spark, data_dir, split_at))
 
 
+def _period_profile(spark: SparkSession, data_dir: str, start: _dt.date, end: _dt.date) -> DataFrame:
+    """Stored profile of every feature, built from the events and reviews of the days `start` to `end` alone."""
+
+    def build() -> DataFrame:
+        def within(c: str) -> Column:
+            return (F.col(c) >= ntz_literal(str(start))) & (F.col(c) < ntz_literal(str(end + _dt.timedelta(days=1))))
+
+        activity = sessions.activity_measures(read_table(spark, data_dir, "user_events").where(within("ts")))
+        review_table = features.review_table_frame(spark, data_dir).where(within("review_time"))
+        users = features.user_table_frame(spark, data_dir).join(activity.select("user_id"), "user_id", "left_semi")
+        profiles = None
+        for table in (users, activity, features.review_group_frame(spark, data_dir, review_table)):
+            found = drift.column_profiles(table, [c for c in table.columns if c not in ("user_id", "topic_vector")])
+            profiles = found if profiles is None else profiles.unionByName(found)
+        return profiles
+
+    inputs = input_fingerprint(spark, data_dir, ("user_accounts", "user_events", "product_reviews", "sentiment_lexicon"))
+    return reuse_or_build(spark, dataset_path(spark, data_dir, "profiles", f"{start}_{end}"), inputs, build)
+
+
+def feature_drift(
+    spark: SparkSession,
+    data_dir: str,
+    baseline: tuple[_dt.date, _dt.date] = (_dt.date(2024, 1, 1), _dt.date(2024, 3, 31)),
+    current: tuple[_dt.date, _dt.date] = (_dt.date(2024, 4, 1), _dt.date(2024, 6, 30)),
+) -> DataFrame:
+    """Drift and share of nulls of every feature between two periods (first and last day of each)."""
+    return drift.compare_profiles(*[_period_profile(spark, data_dir, *period) for period in (baseline, current)])
+
+
 def approx_activity_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 50th, 90th and 99th percentiles of events per user (one sketch pass)."""
     activity = features.activity_frame(spark, data_dir)
