@@ -1,16 +1,29 @@
-"""Review topics: k-means clusters of the reviews' hashed text vectors."""
+"""Review topics: clusters of the reviews' text vectors, and topics that can be read as words."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.ml.clustering import LDA
+from pyspark.ml.feature import CountVectorizerModel
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.config import TEXT_VECTOR_DIM
 from tessera.operators.text import text_features
 
 
+# Words listed for each topic.
+TOP_WORDS = 10
+# The most frequent words that topics are made of, each found in at least MIN_TEXTS texts.
+VOCABULARY_SIZE = 20_000
+MIN_TEXTS = 5
+TEXTS_A_PARTITION = 5_000
+
+
 def review_topics(review_table: DataFrame, k: int = 8, seed: int = 42, dim: int = TEXT_VECTOR_DIM) -> DataFrame:
     """Topic per review (k-means cluster of its vector) and the user's most common topic.
 
@@ -26,3 +39,34 @@ def review_topics(review_table: DataFrame, k: int = 8, seed: int = 42, dim: int
         F.min(F.struct((-F.col("_n")).alias("neg"), F.col("topic").alias("t"))).getField("t").alias("user_topic")
     )
     return assigned.join(favourite, "user_id", "left").select("review_id", "user_id", "topic", "user_topic")
+
+
+def fit_topics(texts: DataFrame, topics: int = 4, seeds: Sequence[int] = (1, 2, 3, 4), rounds: int = 25) -> tuple[DataFrame, DataFrame]:
+    """Finds topics in `texts` (id, tokens) by latent Dirichlet allocation over word counts.
+
+    Returns the leading words (topic, rank from 1, word, weight) and each text's topic shares (id,
+    topic_shares). A single start may merge two topics, so the likeliest model of several `seeds` is taken. Words that stand in fewer than MIN_TEXTS texts say nothing about topics and are left
+    out. Texts are read in a fixed order, so the same data gives the same topics."""
+    filled = texts.where(F.size("tokens") > 0)
+    count = filled.count()
+    ordered = filled.repartition(count // TEXTS_A_PARTITION + 1, "id").sortWithinPartitions("id").cache()
+    pairs = ordered.select("id", F.explode(F.array_distinct("tokens")).alias("word")).groupBy("word").count()
+    known = pairs.where(F.col("count") >= MIN_TEXTS).orderBy(F.col("count").desc(), "word").limit(VOCABULARY_SIZE)
+    vocabulary = [r.word for r in known.collect()]
+    if not vocabulary:
+        spark = texts.sparkSession
+        return (spark.createDataFrame([], "topic int, rank int, word string, weight double"),
+                texts.select("id", F.lit(None).cast("array<double>").alias("topic_shares")).limit(0))
+    counted = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="tokens", outputCol="features").transform(ordered)
+    counted = counted.select("id", "features").cache()
+    lda = LDA(k=topics, maxIter=rounds, optimizer="online", subsamplingRate=1.0, learningOffset=1.0, learningDecay=0.6,
+              docConcentration=[0.3] * topics, topicConcentration=0.05)
+    models = [lda.copy({lda.seed: seed}).fit(counted) for seed in seeds]
+    model = max(models, key=lambda m: m.logLikelihood(counted))
+    found = model.describeTopics(len(vocabulary)).select("topic", F.arrays_zip("termIndices", "termWeights").alias("terms"))
+    words = found.select("topic", F.explode("terms").alias("t")).select(
+        "topic", F.get(F.lit(vocabulary), F.col("t.termIndices")).alias("word"), F.col("t.termWeights").alias("weight")
+    )
+    rank = F.row_number().over(Window.partitionBy("topic").orderBy(F.col("weight").desc(), "word"))
+    shares = model.transform(counted).select("id", vector_to_array("topicDistribution").alias("topic_shares"))
+    return words.select("topic", rank.alias("rank"), "word", "weight").where(F.col("rank") <= TOP_WORDS), shares

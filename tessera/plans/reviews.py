@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from tessera.config import dataset_path, new_version
-from tessera.operators import reviews, text
-from tessera.sources.tables import read_table
+from tessera.operators import reviews, text, topics
+from tessera.sources.tables import read_table, write_table
 
 
 def score_sentiment(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,6 +45,13 @@ def review_dispersion(spark: SparkSession, data_dir: str) -> DataFrame:
     return reviews.review_dispersion(review_table_frame(spark, data_dir), read_table(spark, data_dir, "sentiment_lexicon"))
 
 
+def topic_words(spark: SparkSession, data_dir: str, texts: DataFrame) -> DataFrame:
+    """Leading words of the topics found in `texts` (id, tokens); each text's topic shares go to a table of their own."""
+    words, shares = topics.fit_topics(texts)
+    write_table(shares, dataset_path(spark, data_dir, "topic_shares"))
+    return write_table(words, dataset_path(spark, data_dir, "topic_words"))
+
+
 def sentiment_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mean review sentiment per month and its change from the previous month."""
     return reviews.sentiment_drift(read_table(spark, data_dir, "product_reviews"), read_table(spark, data_dir, "sentiment_lexicon"))
@@ -58,11 +65,10 @@ def lexicon_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
 def review_topics(spark: SparkSession, data_dir: str, k: int = 8) -> DataFrame:
     """Topic of each review and each user's most common topic, by k-means over the
     reviews' hashed text vectors."""
-    from tessera.operators.topics import review_topics as topics
 
     from tessera.plans.features import review_table_frame
 
-    return topics(review_table_frame(spark, data_dir), k=k)
+    return topics.review_topics(review_table_frame(spark, data_dir), k=k)
 
 
 def csv_export_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
