@@ -40,12 +40,12 @@ COMPAT = "compat"
 ELAPSED = "elapsed"
 
 
-def _bucketed(
+def bucketed(
     events: DataFrame,
-    user_col: str,
-    ts_col: str,
-    id_col: str,
-    bucket_hours: float,
+    user_col: str = "user_id",
+    ts_col: str = "ts",
+    id_col: str = "event_id",
+    bucket_hours: float = 1.0,
     extra: Sequence[str] = (),
     require_time: bool = False,
 ) -> DataFrame:
@@ -132,7 +132,7 @@ def events_with_gaps(
     id_col: str = "event_id",
 ) -> DataFrame:
     """Each event with a user once, as _user, _bucket, _us, its type and _gap_us since the one before in its bucket."""
-    return _with_local_gaps(_bucketed(events, user_col, ts_col, id_col, bucket_hours, [type_col]))
+    return _with_local_gaps(bucketed(events, user_col, ts_col, id_col, bucket_hours, [type_col]))
 
 
 def bucket_summaries(events: DataFrame, mode: str = COMPAT, gap_minutes: float = SESSION_GAP_MINUTES,
@@ -142,10 +142,10 @@ def bucket_summaries(events: DataFrame, mode: str = COMPAT, gap_minutes: float =
     return ev.groupBy("_user", "_bucket").agg(*summary_of(type_col, mode, gap_minutes, event_types))
 
 
-def refresh_summaries(stored: DataFrame, events: DataFrame, arrived: DataFrame) -> DataFrame:
+def refresh_summaries(stored: DataFrame, events: DataFrame, arrived: DataFrame, summarise=None) -> DataFrame:
     """Hourly summaries of `events`, from the `stored` ones of the time before the events in `arrived` came in.
 
-    Only the hours that `arrived` touches are computed anew; the log is read from the earliest of them on."""
+    `summarise` makes summaries from events, by default bucket_summaries. Only the hours that `arrived` touches are computed anew; the log is read from the earliest of them on."""
     hour = F.floor(epoch_micros("ts") / F.lit(MICROS_PER_HOUR))
     touched = arrived.where(F.col("user_id").isNotNull()).select(F.col("user_id").alias("_u"), hour.alias("_b")).distinct().checkpoint()
     earliest = touched.agg(F.min("_b")).first()[0]
@@ -153,7 +153,7 @@ def refresh_summaries(stored: DataFrame, events: DataFrame, arrived: DataFrame)
     recent = events.where(F.col("ts").isNull() | (F.col("ts") >= since))
     redone = recent.join(touched, (F.col("user_id") == F.col("_u")) & hour.eqNullSafe(F.col("_b")), "left_semi")
     kept = stored.join(touched, (F.col("_user") == F.col("_u")) & F.col("_bucket").eqNullSafe(F.col("_b")), "left_anti")
-    return kept.unionByName(bucket_summaries(redone))
+    return kept.unionByName((summarise or bucket_summaries)(redone))
 
 
 def join_buckets(summaries: DataFrame, mode: str = COMPAT, gap_minutes: float = SESSION_GAP_MINUTES) -> DataFrame:
@@ -252,7 +252,7 @@ def sessionize(
     over `gap_minutes`.
     """
     gap_limit_us = int(gap_minutes * MICROS_PER_MINUTE)
-    ev = _bucketed(events, user_col, ts_col, id_col, bucket_hours, require_time=True)
+    ev = bucketed(events, user_col, ts_col, id_col, bucket_hours, require_time=True)
     w1 = Window.partitionBy("_user", "_bucket").orderBy("_us", "_id")
     ev = ev.withColumn("_gap_us", F.col("_us") - F.lag("_us").over(w1))
     ev = ev.withColumn("_local_breaks", F.sum(F.coalesce((F.col("_gap_us") > F.lit(gap_limit_us)).cast("int"), F.lit(0))).over(
