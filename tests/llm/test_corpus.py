@@ -95,26 +95,32 @@ def test_links_of_long_lists_join_the_same_groups(spark, monkeypatch):
     assert groups() == root
 
 
-def test_language_model_counts_and_probabilities(docs):
+@pytest.mark.parametrize("order", [2, 3, 4])
+def test_language_model_counts_and_probabilities(docs, order):
     held_out = F.col("doc_id") % 4 == 2
-    got = rows_of(language_model.score_texts(docs, held_out, 4000))
+    got = rows_of(language_model.score_texts(docs, held_out, 4000, order))
+
     def read(t):
-        return [*re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()), None]
+        return [None, *re.findall(r"[^\x20\x09-\x0D]+", (t or "").lower()), None]
+
     data = [(r.doc_id, read(r.text), r.doc_id is not None and r.doc_id % 4 == 2) for r in docs.collect()]
-    words = Counter(w for _, ws, out in data if not out for w in ws)
-    pairs = Counter(p for _, ws, out in data if not out for p in pairwise([None, *ws]))
+    # Runs that end at a token of the text; the end before a text is the first word of its runs.
+    seen = Counter(tuple(ws[i - k : i + 1]) for _, ws, out in data if not out for i in range(1, len(ws)) for k in range(min(i + 1, order)))
+    words = {run: c for run, c in seen.items() if len(run) == 1}
     n, once = sum(words.values()), sum(c == 1 for c in words.values())
     unknown = min(max(once, 1), 0.5 * n + 1) / (n + 1)
-    def root(w):
-        return (1 - unknown) * words[w] / n if words[w] else unknown
+
+    def chance(state, w):
+        if not state:
+            return (1 - unknown) * seen[(w,)] / n if seen[(w,)] else unknown
+        shorter = chance(state[1:], w)
+        return (seen[(*state, w)] + language_model.PRIOR * shorter) / (seen[state] + language_model.PRIOR)
+
     want = []
     for doc_id, ws, out in data:
-        base = sum(math.log10((words[w] + 1) / (n + len(words) + 1)) for w in ws)
-        score = sum(
-            math.log10((pairs[v, w] + language_model.PRIOR * root(w)) / (words[v] + language_model.PRIOR) if words[v] else root(w))
-            for v, w in pairwise([None, *ws])
-        )
-        want.append((doc_id or -1, out, len(ws), sum(words[w] > 0 for w in ws), n, round(base, 4), round(score, 4)))
+        base = sum(math.log10((seen[(w,)] + 1) / (n + len(words) + 1)) for w in ws[1:])
+        score = sum(math.log10(chance(tuple(ws[max(0, i - order + 1) : i]), ws[i])) for i in range(1, len(ws)))
+        want.append((doc_id or -1, out, len(ws) - 1, sum(seen[(w,)] > 0 for w in ws[1:]), n, round(base, 4), round(score, 4)))
     assert sorted((r["doc_id"] or -1, r["held_out"], r["n_tokens"], r["n_known"], r["train_tokens"], round(r["base_score"], 4), round(r["score"], 4)) for r in got) == sorted(want)
 
 
