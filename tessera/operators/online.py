@@ -98,6 +98,20 @@ def store_state(stored: DataFrame, as_of: _dt.datetime | None = None) -> DataFra
     return latest.select("key", "field", F.col("_l.value").alias("value"), F.col("_l.written_at").alias("written_at"))
 
 
+# The writer's options for a store that is read by key.
+KEY_FILTERS = {"parquet.bloom.filter.enabled#key": "true", "parquet.bloom.filter.adaptive.enabled": "true"}
+
+
+def by_key(state: DataFrame) -> DataFrame:
+    """The store in the order of its keys, so that each piece of a file covers a narrow range of them."""
+    return state.repartitionByRange("key").sortWithinPartitions("key", "field")
+
+
+def of_keys(state: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """All fields of a few keys. Pieces of a store written by_key that cannot hold them are not read."""
+    return state.where(F.col("key").isin(list(keys)))
+
+
 def upsert(state: DataFrame, new: DataFrame) -> DataFrame:
     """Store after publishing `new` field by field: new values win, other keys and fields stay."""
     s = state.select("key", "field", F.col("value").alias("_old"))

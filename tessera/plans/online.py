@@ -14,17 +14,27 @@ from pyspark.sql import functions as F
 from tessera.config import DEFAULT_SNAPSHOT_AS_OF, dataset_path
 from tessera.operators import online
 from tessera.plans import features
-from tessera.sources.tables import read_table, write_table
+from tessera.sources.tables import current_table, input_fingerprint, read_table, write_table
 
 
 def _state(spark: SparkSession, data_dir: str) -> DataFrame:
     return online.store_state(read_table(spark, data_dir, "stored_features"))
 
 
-def _requested_state(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The store's state for requested keys: others are dropped before the push history is aggregated."""
-    keys = _requests(spark, data_dir).select(online.store_key().alias("key")).distinct()
-    return online.store_state(read_table(spark, data_dir, "stored_features").join(keys, "key", "left_semi"))
+def store_by_key(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store's current state as a table in key order, with a Bloom filter for the keys of each file piece.
+
+    Built once from the history of pushes, and again only when that has changed."""
+    path = dataset_path(spark, data_dir, "store_by_key")
+    pushes = input_fingerprint(spark, data_dir, ["stored_features"])
+    table = current_table(spark, path, pushes)
+    return write_table(online.by_key(_state(spark, data_dir)), path, pushes, **online.KEY_FILTERS) if table is None else table
+
+
+def read_user(spark: SparkSession, data_dir: str, user_id: str) -> dict[str, str]:
+    """Every stored feature of one user as text, for a service or a look by hand; empty if there is none."""
+    rows = online.of_keys(store_by_key(spark, data_dir), [f"{online.KEY_PREFIX}{user_id}"])
+    return {r["field"]: r["value"] for r in rows.collect()}
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,24 +61,24 @@ def online_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored field for each all-feature request."""
-    return online.lookup_all(_requests(spark, data_dir), _requested_state(spark, data_dir))
+    return online.lookup_all(_requests(spark, data_dir), store_by_key(spark, data_dir))
 
 
 def lookup_single_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stored value for each single-feature request that finds its key and field."""
-    return online.lookup_single(_requests(spark, data_dir), _requested_state(spark, data_dir))
+    return online.lookup_single(_requests(spark, data_dir), store_by_key(spark, data_dir))
 
 
 def lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests that find nothing in the store, with the reason."""
-    return online.lookup_misses(_requests(spark, data_dir), _requested_state(spark, data_dir))
+    return online.lookup_misses(_requests(spark, data_dir), store_by_key(spark, data_dir))
 
 
 def lookup_feature_group(spark: SparkSession, data_dir: str, group: str = "user_activity_features") -> DataFrame:
     """One feature group's stored fields for each all-feature request."""
     fields = features.group_columns(spark, data_dir, group)
     prefixes = [p for p in online.OPEN_PREFIXES if any(f.startswith(p) for f in fields)]
-    return online.lookup_group(_requests(spark, data_dir), _requested_state(spark, data_dir), fields, prefixes)
+    return online.lookup_group(_requests(spark, data_dir), store_by_key(spark, data_dir), fields, prefixes)
 
 
 def decode_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,7 +91,7 @@ def lookup_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = _requests(spark, data_dir)
     users = requests.select("user_id").distinct()
     offline = features.current_training_table(spark, data_dir).join(users, "user_id", "left_semi")
-    return online.lookup_with_fallback(requests, _requested_state(spark, data_dir), offline)
+    return online.lookup_with_fallback(requests, store_by_key(spark, data_dir), offline)
 
 
 def snapshot_as_of(spark: SparkSession, data_dir: str, as_of: _dt.datetime = DEFAULT_SNAPSHOT_AS_OF) -> DataFrame:

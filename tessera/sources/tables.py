@@ -38,13 +38,14 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
-def write_table(df: DataFrame, path: str, fingerprint: str = "") -> DataFrame:
+def write_table(df: DataFrame, path: str, fingerprint: str = "", **options: str) -> DataFrame:
     """Writes `df` as a new version of the table at `path` and returns it as read back.
 
     Earlier versions stay: tables returned before remain readable, and a failed write
-    leaves the last complete version current. `fingerprint` names what the table was built from."""
+    leaves the last complete version current. `fingerprint` names what the table was built from,
+    `options` are those of Spark's Parquet writer."""
     target = version_path(path, fingerprint)
-    df.write.parquet(target)
+    df.write.options(**options).parquet(target)
     return df.sparkSession.read.parquet(target)
 
 
