@@ -100,13 +100,19 @@ def _read(table: pa.Table, order: int) -> tuple[list[np.ndarray], list[np.ndarra
 
 
 def _planes(numbers: np.ndarray) -> bytes:
-    """Numbers byte by byte, all high bytes together: sorted or small ones compress well."""
-    return numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes()
+    """Numbers byte by byte, all high bytes together and compressed: small ones take little more than their entropy."""
+    return pa.compress(numbers.view(np.uint8).reshape(-1, numbers.itemsize).T.tobytes(), codec="zstd", asbytes=True)
 
 
 def _numbers(planes: bytes, kind: type) -> np.ndarray:
-    width = np.dtype(kind).itemsize
-    return np.frombuffer(planes, dtype=np.uint8).reshape(width, -1).T.copy().view(kind).ravel()
+    with pa.input_stream(pa.py_buffer(planes), compression="zstd") as stream:
+        data = np.frombuffer(stream.read(), dtype=np.uint8)
+    return data.reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
+def _steps(ascending: np.ndarray) -> np.ndarray:
+    """The first number and the steps between them; a running sum gives them back."""
+    return np.diff(ascending, prepend=ascending.dtype.type(0))
 
 
 COUNTED = "block int, part int, grams array<binary>, counts array<binary>"
@@ -129,10 +135,10 @@ def _count(order: int, bits: int):
         parts = np.unique(np.concatenate(ranges))
         cuts = [np.searchsorted(r, parts[1:]) for r in ranges]
 
-        def cells(lists: list[np.ndarray]) -> list[tuple[bytes, ...]]:
-            return list(zip(*[[_planes(x) for x in np.split(values, cut)] for values, cut in zip(lists, cuts)]))
+        def cells(lists: list[np.ndarray], form=np.asarray) -> list[tuple[bytes, ...]]:
+            return list(zip(*[[_planes(form(x)) for x in np.split(values, cut)] for values, cut in zip(lists, cuts)]))
 
-        columns = [[key[0].as_py()] * len(parts), parts.astype(np.int32), cells(found), cells(counts)]
+        columns = [[key[0].as_py()] * len(parts), parts.astype(np.int32), cells(found, _steps), cells(counts)]
         kinds = [pa.int32(), pa.int32(), pa.list_(pa.binary()), pa.list_(pa.binary())]
         return pa.table([pa.array(c, k) for c, k in zip(columns, kinds)], names=["block", "part", "grams", "counts"])
 
@@ -143,7 +149,7 @@ def _total(table: pa.Table) -> pa.Table:
     """Adds up one range of hashes over all blocks, and gives each block the totals of its entries."""
     out, facts = [], []
     for grams, counts in zip(zip(*table["grams"].to_pylist()), zip(*table["counts"].to_pylist())):
-        entries = [_numbers(x, np.uint64) for x in grams]
+        entries = [np.cumsum(_numbers(x, np.uint64), dtype=np.uint64) for x in grams]
         _, place = np.unique(np.concatenate(entries), return_inverse=True)
         totals = np.bincount(place, np.concatenate([_numbers(x, np.uint32) for x in counts]))
         out.append([_planes(x) for x in np.split(totals[place].astype(np.uint64), np.cumsum([len(e) for e in entries])[:-1])])
