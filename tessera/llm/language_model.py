@@ -8,7 +8,7 @@ words together u, the share of training tokens that were seen once. Probabilitie
 to 1. A text is read once from left to right, from the state after an end to its own end.
 
 No task and no broadcast holds the whole model. Texts are dealt to blocks. Each block lists its
-distinct runs of each length as sorted 64-bit hashes, cut into ranges; for each range one task adds
+distinct runs of each length as sorted hashes, cut into ranges; for each range one task adds
 up the counts of all blocks and hands every block the totals of its own entries. Ranges in which a
 block has nothing take no row, so what moves grows with the tokens, however many blocks there are. A
 block so gets just the part of the automaton that its texts can reach, and reads them in one
@@ -67,6 +67,8 @@ def _hashes(joined: bytes) -> np.ndarray:
 
 
 _END_HASH = _hashes(END)[0]
+# Hashes of longer runs have 56 bits: of 10^12 different runs, about one in 70,000 shares its hash.
+_RUN_BITS = np.uint64(2**64 - 2**8)
 
 
 def tokens(texts: pa.ChunkedArray) -> np.ndarray:
@@ -95,7 +97,7 @@ def _read(table: pa.Table, order: int) -> tuple[list[np.ndarray], list[np.ndarra
     place = np.arange(len(text)) - starts[text]
     for _ in range(1, order):
         before = np.concatenate(([_END_HASH], grams[-1][:-1]))
-        grams.append(_mixed(before * np.uint64(0x9E3779B97F4A7C15) ^ grams[0]))
+        grams.append(_mixed(before * np.uint64(0x9E3779B97F4A7C15) ^ grams[0]) & _RUN_BITS)
     return grams, [place >= n - 1 for n in range(order)], text, starts
 
 
