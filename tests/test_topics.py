@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+
 from tessera.operators import topics
 
 THEMES = ["boat wave sail anchor harbour mast tide rope deck keel", "flour oven yeast crust dough butter sugar whisk bake icing",
@@ -29,3 +31,23 @@ def test_planted_topics_come_apart_again(spark):
 def test_texts_without_words_have_no_topics(spark):
     words, shares = topics.fit_topics(spark.createDataFrame([(1, [])], "id long, tokens array<string>"))
     assert words.count() == shares.count() == 0
+
+
+def test_more_starts_need_no_more_passes(spark):
+    texts = spark.createDataFrame([(i, f"{THEMES[i % 3]} {i % 7}".split()) for i in range(60)], "id long, tokens array<string>")
+    jobs = []
+    for seeds in ((1,), (1, 2, 3, 4)):
+        spark.sparkContext.setJobGroup(f"topics {len(seeds)}", "fit")
+        words, shares = topics.fit_topics(texts, topics=3, seeds=seeds, rounds=3)
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"topics {len(seeds)}")))
+        assert shares.count() == 60 and words.count() == 30
+    assert jobs[0] == jobs[1]
+
+
+def test_texts_are_cut_between_runs_of_words(spark, monkeypatch):
+    monkeypatch.setattr(topics, "WORDS_AT_ONCE", 5)
+    sizes = np.array([2, 9, 1, 3, 1, 4])
+    words = np.arange(sizes.sum())
+    runs = list(topics._slices(words, words, sizes))
+    assert [(t.start, t.stop) for t, *_ in runs] == [(0, 1), (1, 2), (2, 5), (5, 6)]
+    assert np.concatenate([w for _, w, _, _ in runs]).tolist() == words.tolist()
