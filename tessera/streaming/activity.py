@@ -16,6 +16,7 @@ from tessera.functions.columns import MICROS_PER_MINUTE, epoch_micros
 from tessera.operators import online, sessions
 from tessera.sources.tables import current_table, write_if_absent, write_table
 from tessera.streaming.changes import append_changes, latest_rows, read_changes
+from tessera.streaming.state import start_with_state
 
 ACTIVITY_FIELDS = ("total_events", "purchase_count", "add_to_cart_count", "last_event_at")
 
@@ -84,7 +85,7 @@ def start_sessions(events: DataFrame, output_path: str, checkpoint: str, trigger
         .option("path", output_path)
         .option("checkpointLocation", checkpoint)
     )
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    return start_with_state(events.sparkSession, writer.trigger(**(trigger or {"availableNow": True})))
 
 
 def open_events(events: DataFrame, gap_minutes: int = 30, lateness_days: int = 21) -> DataFrame:

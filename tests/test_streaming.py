@@ -89,3 +89,20 @@ def test_a_session_is_open_for_exactly_as_long_as_late_events_may_join_it(spark)
     ]
     kept = activity.open_events(events_frame(spark, rows).drop("event_type")).collect()
     assert sorted((r.event_id or "", r.user_id or "") for r in kept) == [("", ""), ("1", "a"), ("2", "a")]
+
+
+def test_state_is_kept_on_disk_in_a_few_partitions(spark, tmp_path):
+    landing, before = str(tmp_path / "in"), spark.conf.get("spark.sql.shuffle.partitions")
+    events = land(spark, landing)
+    spark.conf.set("spark.sql.shuffle.partitions", "1000")
+    try:
+        for name, start in (("sessions", activity.start_sessions),):
+            query = start(stream(spark, landing, events.schema), str(tmp_path / name), str(tmp_path / f"{name}-state"))
+            query.awaitTermination()
+            for operator in query.lastProgress.stateOperators:
+                assert any(metric.startswith("rocksdb") for metric in operator.customMetrics)
+                assert operator.numShufflePartitions <= 2 * spark.sparkContext.defaultParallelism
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "1000"
+        assert spark.conf.get("spark.sql.streaming.stateStore.providerClass").endswith("HDFSBackedStateStoreProvider")
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
