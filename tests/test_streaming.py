@@ -96,7 +96,13 @@ def test_state_is_kept_on_disk_in_a_few_partitions(spark, tmp_path):
     events = land(spark, landing)
     spark.conf.set("spark.sql.shuffle.partitions", "1000")
     try:
-        for name, start in (("counts", activity.start_activity_counts), ("sessions", activity.start_sessions)):
+        store = spark.createDataFrame([], "key string, field string, value string")
+        starts = {
+            "counts": activity.start_activity_counts,
+            "sessions": activity.start_sessions,
+            "sync": lambda rows, *paths: activity.start_online_sync(rows, store, *paths),
+        }
+        for name, start in starts.items():
             query = start(stream(spark, landing, events.schema), str(tmp_path / name), str(tmp_path / f"{name}-state"))
             query.awaitTermination()
             for operator in query.lastProgress.stateOperators:
