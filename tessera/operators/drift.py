@@ -31,7 +31,8 @@ def column_profiles(table: DataFrame, columns: Sequence[str]) -> DataFrame:
         sketch = F.kll_sketch_agg_double(F.col(c).cast("double"), F.lit(SKETCH_SIZE)) if c in numbers else F.lit(None).cast("binary")
         return F.struct(F.lit(c).alias("feature"), size.alias("rows"), F.count_if(F.col(c).isNull()).alias("missing"), sketch.alias("sketch"))
 
-    whole = table.agg(F.array(*map(summary, columns)).alias("all")).select(F.inline("all"))
+    # Sketches are drawn at random: kept, so that every comparison of a profile sees the same ones.
+    whole = table.agg(F.array(*map(summary, columns)).alias("all")).select(F.inline("all")).checkpoint()
     texts = [F.struct(F.lit(c).alias("feature"), F.col(c).cast("string").alias("value")) for c in columns if c not in numbers]
     if not texts:
         return whole.withColumns({"value": F.lit(None).cast("string"), "n": F.lit(None).cast("long")})

@@ -41,6 +41,17 @@ def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "feature_requests")
 
 
+def _requested_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The store as a batch of requests needs it: the table in key order if it is built and current.
+
+    Otherwise the state of the requested keys; others are dropped before the push history is aggregated."""
+    table = current_table(spark, dataset_path(spark, data_dir, "store_by_key"), input_fingerprint(spark, data_dir, ["stored_features"]))
+    if table is not None:
+        return table
+    keys = _requests(spark, data_dir).select(online.store_key().alias("key")).distinct()
+    return online.store_state(read_table(spark, data_dir, "stored_features").join(keys, "key", "left_semi"))
+
+
 def online_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Training rows as online records (key user:<id>, field, text value); label left out."""
     return online.snapshot(features.current_training_table(spark, data_dir))
@@ -61,24 +72,24 @@ def online_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def lookup_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored field for each all-feature request."""
-    return online.lookup_all(_requests(spark, data_dir), store_by_key(spark, data_dir))
+    return online.lookup_all(_requests(spark, data_dir), _requested_state(spark, data_dir))
 
 
 def lookup_single_feature(spark: SparkSession, data_dir: str) -> DataFrame:
     """One stored value for each single-feature request that finds its key and field."""
-    return online.lookup_single(_requests(spark, data_dir), store_by_key(spark, data_dir))
+    return online.lookup_single(_requests(spark, data_dir), _requested_state(spark, data_dir))
 
 
 def lookup_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Requests that find nothing in the store, with the reason."""
-    return online.lookup_misses(_requests(spark, data_dir), store_by_key(spark, data_dir))
+    return online.lookup_misses(_requests(spark, data_dir), _requested_state(spark, data_dir))
 
 
 def lookup_feature_group(spark: SparkSession, data_dir: str, group: str = "user_activity_features") -> DataFrame:
     """One feature group's stored fields for each all-feature request."""
     fields = features.group_columns(spark, data_dir, group)
     prefixes = [p for p in online.OPEN_PREFIXES if any(f.startswith(p) for f in fields)]
-    return online.lookup_group(_requests(spark, data_dir), store_by_key(spark, data_dir), fields, prefixes)
+    return online.lookup_group(_requests(spark, data_dir), _requested_state(spark, data_dir), fields, prefixes)
 
 
 def decode_snapshot(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +102,7 @@ def lookup_with_fallback(spark: SparkSession, data_dir: str) -> DataFrame:
     requests = _requests(spark, data_dir)
     users = requests.select("user_id").distinct()
     offline = features.current_training_table(spark, data_dir).join(users, "user_id", "left_semi")
-    return online.lookup_with_fallback(requests, store_by_key(spark, data_dir), offline)
+    return online.lookup_with_fallback(requests, _requested_state(spark, data_dir), offline)
 
 
 def snapshot_as_of(spark: SparkSession, data_dir: str, as_of: _dt.datetime = DEFAULT_SNAPSHOT_AS_OF) -> DataFrame:
