@@ -23,8 +23,8 @@ A file is read as one row, so FILE_BYTES bounds the memory of a task, and a docu
 
 from __future__ import annotations
 
+import codecs
 import functools
-import itertools
 import os
 import re
 import struct
@@ -46,12 +46,24 @@ END_ID = 0
 FILE_BYTES = 32_000_000
 # Memory for the pieces that a worker remembers, about; those not used again go first.
 REMEMBERED_BYTES = 100_000_000
+# What one of them takes, about, and how many characters it has at most.
+PIECE_BYTES = 180
+REMEMBERED_LENGTH = 50
 
 _LENGTH, _SUM, _KEY = struct.Struct("<Q"), struct.Struct("<I"), struct.Struct("<qHH")
 _HEAD = _LENGTH.size + _SUM.size
-# A space after one of these characters always starts a new token.
-_CUT = re.compile("(?<=[!-~À-ɏ]) ")
-_SPACES = re.compile(r"\s (?:\s|\Z)")
+# A space between one of these characters and one that is no white space always starts a new token.
+_CUT = re.compile(r" (?<=[!-~À-ɏ] )(?=\S)")
+_SPACES = re.compile(r" (?:\s|\Z)")
+# A line feed between other characters is a token of its own.
+_LINE = re.compile(r"\n(?<=\S\n)(?=\S)")
+# Latin and Cyrillic letters.
+_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ɏЀ-ҁҊ-ԯ]+").fullmatch
+# Signs behind a word are a token of their own.
+_MARKED = re.compile("([A-Za-zÀ-ÖØ-öø-ɏЀ-ҁҊ-ԯ]+)([!-/:-@[-`{-~]+)").fullmatch
+# The character by which byte-level vocabularies write each byte: itself if it can be seen.
+_SEEN = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTES = "".join(chr(b if b in _SEEN else 256 + sum(c not in _SEEN for c in range(b))) for b in range(256))
 
 
 def id_type(vocabulary_size: int) -> str:
@@ -85,10 +97,12 @@ def read_record(stream: BinaryIO, offset: int) -> tuple[int | None, np.ndarray]:
     return doc_id if known else None, np.frombuffer(data, f"<u{width}", offset=_KEY.size).astype("<u4")
 
 
-class Encoder:
+class Encoder(dict):
     """Encodes texts piece by piece; each distinct piece, mostly a word, goes through the tokenizer once.
 
-    Takes byte-level BPE vocabularies that leave text as it is and never join a space to the word before it."""
+    The dictionary holds the packed token ids of the pieces met so far. A piece stands behind a space. If it
+    begins with a line feed or a space, it stands for itself, without that space. Takes byte-level BPE
+    vocabularies that leave text as it is and never join a space to the word before it."""
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
@@ -96,53 +110,53 @@ class Encoder:
         self.tokenizer = Tokenizer.from_file(path)
         if self.tokenizer.normalizer or not re.match(r"ByteLevel\(add_prefix_space=False,.*use_regex=True", repr(self.tokenizer.pre_tokenizer)):
             raise ValueError(f"not a plain byte-level vocabulary: {path}")
-        self.model, self.kind = self.tokenizer.model, id_type(self.tokenizer.get_vocab_size())
-        self.pieces, self.older, self.held = {}, {}, 0
+        size = self.tokenizer.get_vocab_size()
+        self.tokenize, self.kind = self.tokenizer.model.tokenize, id_type(size)
+        self.packed = [self.pack([i]) for i in range(size)]
+        self.line = self._whole("\n")
+        self.older, self.held = {}, 0
 
     def pack(self, ids: list[int]) -> bytes:
         return struct.pack(f"<{len(ids)}{self.kind}", *ids)
 
-    def _whole(self, texts: list[str]) -> list[bytes]:
-        return [self.pack(e.ids) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def _learn(self, pieces: set[str]) -> None:
-        """Remembers the ids of new pieces, each with a space before it."""
-        known, tokenize, kind = self.pieces, self.model.tokenize, "<u2" if self.kind == "H" else "<u4"
-        ends = dict(zip(",.", self._whole([",", "."])))
-        # A word of ASCII letters is one token of the pattern; so is a comma or full stop behind it.
-        words, marked, others = set(), [], []
-        for piece in pieces:
-            if piece.isascii():
-                if piece.isalpha():
-                    words.add(piece)
-                    continue
-                if piece[-1:] in ends and piece[:-1].isalpha():
-                    marked.append(piece)
-                    continue
-            others.append(piece)
-        words.update({p[:-1] for p in marked}.difference(known))
-        known.update(zip(others, self._whole([" " + p for p in others])))
-        ordered = list(words)
-        found = [[t.id for t in tokenize("Ġ" + w)] for w in ordered]
-        stops = np.cumsum([len(f) for f in found], dtype=np.int64) * np.dtype(kind).itemsize
-        ids = np.fromiter(itertools.chain.from_iterable(found), kind).tobytes()
-        stops = [0, *stops.tolist()]
-        known.update(zip(ordered, [ids[a:b] for a, b in zip(stops, stops[1:])]))
-        known.update([(p, known[p[:-1]] + ends[p[-1]]) for p in marked])
-        self.held += 200 * (len(pieces) + len(words)) + 4 * sum(map(len, pieces))
+    def _whole(self, text: str) -> bytes:
+        return self.pack(self.tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids)
+
+    def _word(self, word: str, before: str = "") -> bytes:
+        """Ids of letters, with or without the sign for a space before them: one token of the pattern."""
+        spelled = word if word.isascii() else codecs.charmap_decode(word.encode(), "strict", _BYTES)[0]
+        return b"".join([self.packed[t.id] for t in self.tokenize(before + spelled)])
+
+    def __missing__(self, piece: str) -> bytes:
+        ids = self.older.get(piece)
+        if ids is None:
+            if _LETTERS(piece):
+                ids = self._word(piece, "Ġ")
+            elif piece[:1] == " ":
+                ids = self._word(piece[1:]) if _LETTERS(piece, 1) else self._whole(piece[1:])
+            elif piece[:1] == "\n":
+                ids = self.line + (self._word(piece[1:]) if _LETTERS(piece, 1) else self._whole(piece[1:]))
+            elif marked := _MARKED(piece):
+                ids = self[marked[1]] + self[" " + marked[2]]
+            else:
+                ids = self._whole(" " + piece)
+        if len(piece) <= REMEMBERED_LENGTH:
+            self[piece] = ids
+            self.held += PIECE_BYTES
+        return ids
 
     def encode(self, texts: Iterable[str | None]) -> list[bytes]:
         """Packed token ids of each text."""
-        if self.held > REMEMBERED_BYTES // 2:
-            self.pieces, self.older, self.held = {}, self.pieces, 0
-        # A space between white space may belong to the token before it.
-        cut = [_CUT.split(t) if _SPACES.search(t) else t.split(" ") for t in (t or "" for t in texts)]
-        first = self._whole([pieces.pop(0) for pieces in cut])
-        new = set().union(*cut).difference(self.pieces)
-        again = new.intersection(self.older)
-        self.pieces.update(zip(again, map(self.older.__getitem__, again)))
-        self._learn(new - again)
-        return [start + b"".join(map(self.pieces.__getitem__, pieces)) for start, pieces in zip(first, cut)]
+        found = []
+        for text in texts:
+            if self.held > REMEMBERED_BYTES // 2:
+                self.older, self.held = self.copy(), 0
+                self.clear()
+            # A space before white space may belong to the token before it.
+            pieces = _CUT.split(text or "") if _SPACES.search(text or "") else _LINE.sub(" \n", text or "").split(" ")
+            pieces[0] = " " + pieces[0]
+            found.append(b"".join(map(self.__getitem__, pieces)))
+        return found
 
 
 @functools.cache

@@ -44,6 +44,23 @@ def test_pieces_join_to_the_tokens_of_the_whole_text(tokenizer):
     assert not wrong
 
 
+def test_known_words_need_no_tokenizer_at_other_places(tokenizer):
+    encoder = token_files.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], token_files.VOCABULARY))
+    encoder.encode(["Now één два.\nThen two### één."])
+    encoder.tokenizer = encoder.tokenize = None
+    text = "Now два###\nThen één.\nThen два. two."
+    assert encoder.encode([text]) == [encoder.pack(tokenizer.encode(text, add_special_tokens=False).ids)]
+
+
+def test_letters_and_signs_join_to_the_tokens_of_the_whole_text(tokenizer):
+    letters = [chr(c) for c in range(33, 0x530) if chr(c).isprintable()]
+    texts = [f"a{c} {c}b\n{c} {c}.\n{c}{c}, \n{c} x\n\n{c}'s {c}-- '{c}" for c in letters] + ["\nA b\n", " \na", "a \n b", "\n \n", "a" * 60 + " b"]
+    encoder = token_files.Encoder(os.path.join(os.environ["TOKENIZER_DIR"], token_files.VOCABULARY))
+    want = tokenizer.encode_batch(texts + texts, add_special_tokens=False)
+    wrong = [t for t, ids, w in zip(texts + texts, encoder.encode(texts + texts), want) if ids != encoder.pack(w.ids)]
+    assert not wrong
+
+
 def test_damaged_records_are_refused(tmp_path):
     record = token_files.make_record(5, np.array([1, 2], "<u4").tobytes(), "I")
     for place in range(len(record)):
