@@ -4,6 +4,7 @@ import glob
 import json
 import math
 import os
+import threading
 
 import pytest
 from pyspark.sql import functions as F
@@ -173,6 +174,32 @@ def test_models_clear_the_auc_floor_and_reload(spark):
     assert batch.count() == current_table(spark, dataset_path(spark, folder, "model_matrix")).count()
 
 
+def test_compared_models_are_fitted_side_by_side(spark, monkeypatch):
+    from tessera.operators import ml
+
+    # Made-up rows: the first number decides the label.
+    data = [(f"u{i}", i % 2, [float(i % 2), float(i * 37 % 11)]) for i in range(60)]
+    matrix = spark.createDataFrame(data, "user_id string, label int, features array<double>")
+    boosted, begun = ml.boosted_trees(rounds=2), threading.Barrier(3, timeout=60)
+
+    def fit(estimator, train, *_):
+        begun.wait()  # until the other two fits have begun
+        return estimator.fit(ml.as_vectors(train))
+
+    monkeypatch.setattr(models, "_train_test", lambda *_: (matrix, matrix.limit(20)))
+    monkeypatch.setattr(models, "_fit", fit)
+    monkeypatch.setattr(ml, "boosted_trees", lambda: boosted)
+    got = [tuple(r) for r in models.compare_models(spark, "").collect()]
+    assert got == [(name, 1.0, 1.0, 10, 0, 10, 0) for name in ("logistic_regression", "random_forest", "boosted_trees")]
+
+
+def test_feature_groups_are_built_side_by_side(spark, monkeypatch):
+    begun = threading.Barrier(len(features.GROUPS), timeout=60)
+    for name in features.GROUPS:
+        monkeypatch.setattr(features, name, lambda _, folder, name=name: (begun.wait(), f"{folder}/{name}")[1])
+    assert features.build_groups(spark, "in") == {name: f"in/{name}" for name in features.GROUPS}
+
+
 def test_auto_encode_features(spark):
     from tessera.operators.encoding import auto_encode
 
